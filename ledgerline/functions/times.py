@@ -9,6 +9,8 @@ and formats a zone-less timestamp, so neither depends on
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,11 @@ def millis_to_instant(col: Column | str) -> Column:
     """Epoch milliseconds to an instant."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_millis(c)
+
+
+def instant_lit(value: datetime.datetime) -> Column:
+    """A timestamp literal for an instant; a naive datetime is read as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=datetime.timezone.utc)
+    micros = (value - datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)) // datetime.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
