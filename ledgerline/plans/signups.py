@@ -17,7 +17,8 @@ from ledgerline.operators.signups import decode_signup_arrays, decode_signups
 from ledgerline.session import work_dir
 from ledgerline.sources.topics import read_topic_table, stream_topic_table, table_path
 from ledgerline.streaming.runner import finish, start_each_batch, start_to_files
-from ledgerline.streaming.signups import encode_window_counts, signups_per_window, undecodable_signups
+from ledgerline.streaming.signups import (encode_window_counts, late_drops_by_batch, signups_per_window,
+                                          undecodable_signups)
 from ledgerline.functions.text import decode_utf8
 from ledgerline.functions.times import local_date
 from ledgerline.sinks.merge import KeyedMergeTable
@@ -97,6 +98,19 @@ def signup_counts_to_database(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.read()
 
 
+def late_signups_dropped(spark: SparkSession, tables_dir: str, delay: str = "2 minutes") -> DataFrame:
+    """Per broker-hour micro-batch: records with a created_time and how many the watermark drops.
+
+    Batch b is the b-th broker hour (UTC) holding such records; a record is
+    dropped when its created_time is at or before the latest created_time of
+    batches up to b-2 minus the delay, as the streaming late-row filter does.
+    """
+    rows = decode_signups(read_topic_table(spark, table_path(tables_dir, TOPIC))).where(
+        F.col("created_time").isNotNull())
+    batches = rows.select(F.window("timestamp", "1 hour").start.alias("batch_hour"), "created_time")
+    return late_drops_by_batch(batches, delay)
+
+
 def signup_records_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sign-up record decoded into typed fields, with the raw text of corrupt records.
 
@@ -181,3 +195,20 @@ FROM per_minute
 SIGNUP_TOPIC_RECORDS_SQL = r"""
 SELECT "partition", "offset", decode(value) AS value_text FROM signup_topic
 """
+
+LATE_SIGNUPS_DROPPED_SQL = r"""
+WITH texts AS (SELECT "timestamp" AS bt, decode(value) AS t FROM signup_topic WHERE value IS NOT NULL),
+objects AS (
+  SELECT bt, t ->> '$.created_time' AS ct FROM texts WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
+timed AS (
+  SELECT date_trunc('hour', bt) AS batch_hour, try_strptime(ct, '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR AS ts
+  FROM objects WHERE regexp_full_match(ct, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')),
+counted AS (SELECT * FROM timed WHERE ts IS NOT NULL),
+hours AS (SELECT batch_hour, count(*) AS records, max(ts) AS latest FROM counted GROUP BY 1),
+thresholds AS (
+  SELECT batch_hour, records,
+         max(latest) OVER (ORDER BY batch_hour ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 2 MINUTE AS th
+  FROM hours)
+SELECT t.batch_hour, t.records, count(*) FILTER (WHERE c.ts <= t.th) AS dropped
+FROM thresholds t JOIN counted c USING (batch_hour) GROUP BY 1, 2
+"""

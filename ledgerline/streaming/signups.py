@@ -7,7 +7,7 @@ kept by the quarantine job); a watermark bounds window state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import join_fields
@@ -45,3 +45,39 @@ def encode_window_counts(counts: DataFrame, offset: str = "+08:00") -> DataFrame
     key = format_local("window_start", offset)
     value = join_fields([format_local("window_end", offset), F.col("app_source"), F.col("count")], ",", "null")
     return counts.select(key.alias("key"), value.alias("value"))
+
+
+def late_drops_by_batch(batches: DataFrame, delay: str = "2 minutes") -> DataFrame:
+    """Records and watermark-dropped records per micro-batch, for batches given as a column.
+
+    ``batches`` holds ``batch_hour`` (the micro-batch a record arrives in, in
+    order) and ``created_time``. A streaming query's late-row filter in batch
+    b uses the watermark computed at the end of batch b-1, which reflects the
+    event times of batches up to b-2: a record of batch b is dropped when its
+    time is at or before ``max(created_time of batches 0..b-2) - delay``.
+
+    The per-batch table has one row per batch (bounded by the stream's time
+    span, not its volume), so its running maximum is a small window.
+    """
+    per_batch = batches.groupBy("batch_hour").agg(F.count(F.lit(1)).alias("records"),
+                                                  F.max("created_time").alias("_latest"))
+    running = F.max("_latest").over(Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -2))
+    thresholds = per_batch.select("batch_hour", "records",
+                                  (running - F.expr(f"INTERVAL {delay}")).alias("_threshold"))
+    # Rows are first reduced to (batch, time, rows), so a busy hour shuffles its
+    # distinct times, not its records.
+    times = batches.groupBy("batch_hour", "created_time").agg(F.count(F.lit(1)).alias("_rows"))
+    dropped = (times.join(thresholds.select("batch_hour", "_threshold"), "batch_hour")
+               .groupBy("batch_hour")
+               .agg(F.coalesce(F.sum(F.when(F.col("created_time") <= F.col("_threshold"), F.col("_rows"))),
+                               F.lit(0)).alias("dropped")))
+    return thresholds.join(dropped, "batch_hour").select("batch_hour", "records", "dropped")
+
+
+def watermark_drops(progress: list[dict]) -> list[tuple[int, int, int]]:
+    """``(batch_id, input rows, rows dropped by the watermark)`` from a query's progress reports."""
+    out = []
+    for report in progress:
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in report.get("stateOperators", []))
+        out.append((report["batchId"], report.get("numInputRows", 0), dropped))
+    return out
