@@ -114,7 +114,8 @@ def route(envelopes: DataFrame, partitions: int = 16) -> DataFrame:
     images = envelopes.where(row_changes(envelopes)).select(
         "partition", "offset", "database", "table", F.posexplode("data").alias("pos", "_img"))
     key = F.concat(qualified_name(), F.lit(":"), F.col("_img").getItem("id"))
-    part = F.coalesce(F.pmod(F.xxhash64(key), F.lit(partitions)), F.lit(0)).cast("int")
+    # xxhash64 of a null is the seed's hash, not null, so null keys are placed explicitly.
+    part = F.when(key.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.lit(partitions))).cast("int")
     return images.select("partition", "offset", F.col("pos").cast("int").alias("pos"), key.alias("route_key"),
                          part.alias("route_partition"))
 
