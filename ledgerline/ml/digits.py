@@ -73,7 +73,9 @@ def _decode_shard(files: pd.DataFrame) -> pd.DataFrame:
             labels = parse_labels(data)
     columns = ["split", "shard", "position", "pixels", "label"]
     if not images:
-        return pd.DataFrame({c: [] for c in columns})
+        return pd.DataFrame({"split": pd.Series([], dtype=object), "shard": pd.Series([], dtype="int32"),
+                             "position": pd.Series([], dtype="int32"), "pixels": pd.Series([], dtype=object),
+                             "label": pd.Series([], dtype="Int32")})
     pixels = np.concatenate(images).astype(np.int16)
     count = pixels.shape[0]
     position = np.arange(count, dtype=np.int32)
