@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import split_literal
@@ -10,6 +10,7 @@ from ledgerline.operators.counts import word_count as count_words
 from ledgerline.operators.ranking import top_k_array, top_k_rows
 from ledgerline.session import work_dir
 from ledgerline.sources.topics import read_table
+from ledgerline.streaming.runner import finish, start_to_files
 
 
 def two_field_lines(lines: DataFrame, column: str = "value", sep: str = " ",
@@ -43,22 +44,28 @@ def top3_score_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_total_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line count, count of all-digit scores and their total, observed while the rows are written.
 
-    The totals are collected by ``DataFrame.observe`` during the same write
-    job, so the lines are read once.
+    The score lines are streamed once from the table folder; a named
+    observation on the stream collects the totals of each micro-batch while
+    the two-field rows are written, and the result adds them up.
     """
-    rows = score_two_field_lines(spark, tables_dir)
+    run = work_dir(spark, "score_two_field_lines")
+    lines = spark.readStream.schema("value string").option("pathGlobFilter", "score_lines.parquet").parquet(tables_dir)
+    rows = two_field_lines(lines)
     digits = F.col("score").rlike("^[0-9]+$")
-    seen = Observation("score_totals")
     observed = rows.observe(
-        seen,
+        "score_totals",
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(digits, 1)).alias("scored"),
         F.coalesce(F.sum(F.when(digits, F.col("score").cast("decimal(38,0)"))), F.lit(0)).alias("total"),
     )
-    observed.write.mode("overwrite").parquet(work_dir(spark, "score_two_field_lines"))
-    totals = seen.get
-    return spark.createDataFrame([(totals["lines"], totals["scored"], int(totals["total"]))],
-                                 "lines bigint, scored bigint, total bigint")
+    (progress,) = finish(start_to_files(observed, f"{run}/rows", f"{run}/checkpoint"))
+    totals = [0, 0, 0]
+    for report in progress:
+        metrics = report.get("observedMetrics", {}).get("score_totals")
+        if metrics:
+            for i, name in enumerate(("lines", "scored", "total")):
+                totals[i] += int(metrics[name])
+    return spark.createDataFrame([tuple(totals)], "lines bigint, scored bigint, total bigint")
 
 
 WORD_COUNT_SQL = """
