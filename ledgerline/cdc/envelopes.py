@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import CORRUPT_FIELD, STRICT_JSON
+from ledgerline.functions.json import CORRUPT_FIELD, STRICT_JSON, with_parsed
 
 # Scalars are read as text and cast afterwards, so an unexpected scalar type
 # gives a null field instead of rejecting the whole envelope.
@@ -27,8 +27,8 @@ def _with_status(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     valid_utf8 = F.is_valid_utf8(text)
     parsed = F.from_json(F.when(valid_utf8, text), f"{ENVELOPE_FIELDS}, {CORRUPT_FIELD} string", STRICT_JSON)
-    staged = records.select("partition", "offset", "timestamp", "value", valid_utf8.alias("_utf8"),
-                            parsed.alias("_env"))
+    staged = with_parsed(records.select("partition", "offset", "timestamp", "value", valid_utf8.alias("_utf8")),
+                         parsed, "_env")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("invalid_utf8"))
               .when(F.col("_env").isNull() | F.col("_env").getField(CORRUPT_FIELD).isNotNull(),

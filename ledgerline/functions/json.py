@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT_FIELD = "_corrupt"
@@ -39,3 +39,15 @@ def corrupt_text(text: Column, parsed: Column) -> Column:
 def field_or_null(parsed: Column, name: str, corrupt: Column) -> Column:
     """A parsed field, forced to null when the record is corrupt."""
     return F.when(corrupt.isNull(), parsed.getField(name))
+
+
+def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add column ``name`` holding ``expr`` (a parse), evaluated exactly once per row.
+
+    Filters on columns derived from a projected parse are pushed below the
+    projection by alias substitution, which copies the parse into the filter
+    once per reference. Exploding a one-element array puts a generator between
+    the parse and later filters; filters are not pushed through it, so each
+    record is parsed once. A null parse result still gives one row.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import corrupt_text, field_or_null, parse_object
+from ledgerline.functions.json import corrupt_text, field_or_null, parse_object, with_parsed
 from ledgerline.functions.text import decode_utf8
 from ledgerline.functions.times import LOCAL_OFFSET, parse_local
 
@@ -26,8 +26,7 @@ def decode_signups(records: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     """
     text = decode_utf8("value")
     staged = records.select("partition", "offset", "timestamp", text.alias("_text"))
-    parsed = parse_object(F.col("_text"), SIGNUP_FIELDS)
-    staged = staged.select("partition", "offset", "timestamp", "_text", parsed.alias("_j"))
+    staged = with_parsed(staged, parse_object(F.col("_text"), SIGNUP_FIELDS), "_j")
     corrupt = corrupt_text(F.col("_text"), F.col("_j"))
     return staged.select(
         "partition", "offset", "timestamp",
@@ -52,11 +51,12 @@ def decode_signup_arrays(records: DataFrame, offset: str = LOCAL_OFFSET) -> Data
     The payload is parsed once into a VARIANT, so arrays of mixed elements keep
     their object elements.
     """
-    doc = F.try_parse_json(decode_utf8("value"))
+    parsed = with_parsed(records.select("partition", "offset", "value"), F.try_parse_json(decode_utf8("value")), "_doc")
+    doc = F.col("_doc")
     kind = F.schema_of_variant(doc)
     elements = (F.when(kind.startswith("OBJECT"), F.array(doc))
                 .when(kind.startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>")))
-    exploded = (records.select("partition", "offset", F.posexplode(elements).alias("pos", "_e"))
+    exploded = (parsed.select("partition", "offset", F.posexplode(elements).alias("pos", "_e"))
                 .where(F.schema_of_variant(F.col("_e")).startswith("OBJECT")))
 
     def text_field(name: str):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.functions.json import with_parsed
 from ledgerline.functions.text import split_literal
 from ledgerline.sources.topics import read_table
 
@@ -62,8 +63,7 @@ def people_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     integer (not quoted, not fractional).
     """
     lines = _lines(spark, tables_dir, "json")
-    doc = F.try_parse_json("value")
-    staged = lines.select("value", doc.alias("_v"))
+    staged = with_parsed(lines, F.try_parse_json("value"), "_v")
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     age = F.try_variant_get("_v", "$.age", "variant")
     return staged.select(
