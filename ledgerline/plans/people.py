@@ -4,29 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.json import with_parsed
-from ledgerline.functions.text import split_literal
+from ledgerline.sources.files import scan_delimited, schema_from_names
 from ledgerline.sources.topics import read_table
 
 
-def schema_from_names(names: str) -> StructType:
-    """A schema of nullable text fields from a string of space-separated names."""
-    return StructType([StructField(n, StringType(), True) for n in names.split()])
-
-
-def scan_delimited(lines: DataFrame, schema: StructType, column: str = "value", sep: str = ",") -> DataFrame:
-    """Split lines on every ``sep`` and name the pieces by position.
-
-    No quoting and no trimming; missing pieces are null and extra pieces are
-    ignored.
-    """
-    parts = lines.select(split_literal(column, sep).alias("_p"))
-    return parts.select(*[F.get(F.col("_p"), i).cast(f.dataType).alias(f.name)
-                          for i, f in enumerate(schema.fields)])
-
-
 def _lines(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
     return read_table(spark, tables_dir, "people_lines").where(F.col("fmt") == fmt).select("value")
 
