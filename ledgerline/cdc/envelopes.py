@@ -148,3 +148,38 @@ def changes_per_hour(envelopes: DataFrame) -> DataFrame:
     images = F.coalesce(F.size("data"), F.lit(0))
     return (envelopes.groupBy(hour.alias("hour_start"), "database", "table", "type")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum(images).cast("bigint").alias("row_images")))
+
+
+def capture_lag_per_hour(envelopes: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Delay from commit (``es``) to capture (``ts``) per commit hour, database and table.
+
+    ``messages``, exact ``min_lag_ms``, ``avg_lag_ms`` and ``max_lag_ms``, and an
+    approximate 95th percentile (a fixed-size sketch per group, so a busy
+    hour costs no more memory than a quiet one).
+    """
+    rows = envelopes.where(F.col("es").isNotNull() & F.col("ts").isNotNull())
+    lag = (F.col("ts") - F.col("es")).alias("lag")
+    hour = F.window(F.timestamp_millis("es"), "1 hour").start.alias("hour_start")
+    return (rows.select(hour, "database", "table", lag)
+            .groupBy("hour_start", "database", "table")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("lag").alias("min_lag_ms"),
+                 F.avg("lag").alias("avg_lag_ms"), F.max("lag").alias("max_lag_ms"),
+                 F.percentile_approx("lag", 0.95, accuracy).alias("p95_lag_ms")))
+
+
+def repeated_deliveries(records: DataFrame) -> DataFrame:
+    """Every delivery of a payload that was delivered more than once.
+
+    Payloads are compared by their SHA-256 digest, so only digests shuffle.
+    One row per delivery: ``partition, offset, digest, copies`` and the
+    first delivery's ``first_partition, first_offset``. Per-digest summaries
+    are aggregated first (one small row per repeated payload) and joined back.
+    """
+    keyed = records.where(F.col("value").isNotNull()).select(
+        "partition", "offset", F.sha2(F.col("value"), 256).alias("digest"))
+    repeated = (keyed.groupBy("digest")
+                .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset")).alias("_first"))
+                .where(F.col("copies") > 1))
+    return keyed.join(repeated, "digest").select(
+        "partition", "offset", "digest", "copies",
+        F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"))

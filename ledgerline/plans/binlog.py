@@ -85,6 +85,16 @@ def binlog_signups_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{run}/counts")
 
 
+def binlog_capture_lag_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit-to-capture delay of change messages per commit hour, database and table."""
+    return env.capture_lag_per_hour(binlog_envelopes(spark, tables_dir))
+
+
+def binlog_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change records whose exact payload was delivered more than once, with the first delivery."""
+    return env.repeated_deliveries(_records(spark, tables_dir))
+
+
 def merged_members(snapshot: DataFrame, envelopes: DataFrame, database: str = MEMBER_DATABASE) -> DataFrame:
     """The member snapshot with the database's member changes merged in by id.
 
@@ -157,3 +167,13 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, app_source,
 FROM counts
 WHERE window_start + INTERVAL 1 MINUTE <= (SELECT max(ts) FROM inserts) - INTERVAL 2 MINUTE
 """
+
+BINLOG_REPEATED_DELIVERIES_SQL = r"""
+WITH keyed AS (SELECT "partition", "offset", sha256(value) AS digest FROM binlog_topic WHERE value IS NOT NULL),
+repeated AS (
+  SELECT digest, count(*) AS copies, min({'partition': "partition", 'offset': "offset"}) AS first
+  FROM keyed GROUP BY digest HAVING count(*) > 1)
+SELECT k."partition", k."offset", k.digest, r.copies, r.first['partition'] AS first_partition,
+       r.first['offset'] AS first_offset
+FROM keyed k JOIN repeated r USING (digest)
+"""

@@ -132,3 +132,22 @@ def _member_types() -> dict[str, str]:
     kinds = {"decimal": "bigint", "string": "string", "timestamp": "timestamp", "int": "int",
              "boolean": "boolean", "enum": "string"}
     return {c: kinds[t] for c, t in MEMBER_IMAGE_TYPES.items()}
+
+
+def test_capture_lag_and_repeats(spark):
+    import numpy as np
+
+    lags = [5, 7, 9, 1000, 3, 3]
+    values = [message("INSERT", [member_image(str(i))], 1772409600000 + i * 60000, 1772409600000 + i * 60000 + lag)
+              for i, lag in enumerate(lags)]
+    values += [values[0], values[0], values[2]]   # the same payload delivered again
+    records = _records(spark, values)
+    got = env.capture_lag_per_hour(env.decode_envelopes(records)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["messages"], r["min_lag_ms"], r["max_lag_ms"]) == (9, 3, 1000)
+    all_lags = lags + [lags[0], lags[0], lags[2]]
+    assert abs(r["avg_lag_ms"] - float(np.mean(all_lags))) < 1e-9
+    assert r["p95_lag_ms"] in all_lags
+    repeats = sorted((x["offset"], x["copies"], x["first_offset"]) for x in env.repeated_deliveries(records).collect())
+    assert repeats == [(0, 3, 0), (2, 2, 2), (6, 3, 0), (7, 3, 0), (8, 2, 2)]
