@@ -92,13 +92,20 @@ def _decode_shard(files: pd.DataFrame) -> pd.DataFrame:
     })[columns]
 
 
-def decode_idx_files(files: DataFrame) -> DataFrame:
+def decode_idx_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per image: split, shard, position, pixels (784 values 0..255), label (null if unpaired).
 
     ``files`` has ``split, kind, shard, content`` (gzip bytes), as a binary
-    file listing or a table of files provides.
+    file listing or a table of files provides. The shuffle carries compressed
+    bytes only, which adaptive execution would coalesce into very few
+    partitions although decoding and everything after it expand the data many
+    times; an explicit hash partitioning by (split, shard) into ``partitions``
+    (default: the session's parallelism) keeps that work spread, and the
+    grouping reuses it without another exchange.
     """
+    n = partitions or files.sparkSession.sparkContext.defaultParallelism
     return (files.select("split", "kind", "shard", "content")
+            .repartition(n, "split", "shard")
             .groupBy("split", "shard").applyInPandas(_decode_shard, DECODED_SCHEMA))
 
 

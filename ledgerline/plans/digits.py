@@ -7,6 +7,7 @@ import math
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,11 @@ def digit_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digits.shuffle_rows(train, SEED, ["split", "shard", "position"]).select("rank", "shard", "position", "label")
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Keep decoded rows that a job reads twice (a count, then the main pass) instead of decoding twice."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _numbered_train(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     prepared = digit_prepare(spark, tables_dir).where(F.col("split") == "train")
     return global_rank(prepared.select("shard", "position", *columns), ["shard", "position"], "number")
@@ -89,7 +95,7 @@ def digit_network_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digit_network_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient of the mean softmax cross-entropy over all labelled training images."""
     params = {k: v for k, v in _stored(spark, tables_dir, STORED_MLP).items() if k[0] in "Wb"}
-    train = digit_prepare(spark, tables_dir).where((F.col("split") == "train") & F.col("label").between(0, 9))
+    train = _kept(digit_prepare(spark, tables_dir).where((F.col("split") == "train") & F.col("label").between(0, 9)))
     count = train.count()
     return network.gradient(train, params, count, hidden="sigmoid")
 
@@ -118,7 +124,7 @@ def standardize(df: DataFrame, mean: np.ndarray, variance: np.ndarray, column: s
 
 def digit_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features standardised with means and variances fitted on the training images; stats are stored."""
-    prepared = digit_prepare(spark, tables_dir)
+    prepared = _kept(digit_prepare(spark, tables_dir))
     mean, variance = fit_standardizer(prepared.where(F.col("split") == "train"))
     spark.createDataFrame([(i, float(m), float(v)) for i, (m, v) in enumerate(zip(mean, variance))],
                           "index int, mean double, variance double").write.mode("overwrite").parquet(

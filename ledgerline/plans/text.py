@@ -11,7 +11,7 @@ from ledgerline.sources.topics import read_table
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_labels")
+    return read_table(spark, tables_dir, "text_labels", spread=True)
 
 
 def text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

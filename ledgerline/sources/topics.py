@@ -15,9 +15,24 @@ TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset b
                 "timestamp timestamp, timestampType int")
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it yields fewer partitions.
+
+    A table stored as one unsplittable file (a single row group) is read by
+    one task, and so is everything fused into that task (JSON parsing,
+    typing). Such inputs are small, so a round-robin spread is cheap; scans of
+    large tables already have at least as many splits as task slots and are
+    left as they are, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """All delivered records of a topic stored as a Parquet table."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread_small(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
 def stream_topic_table(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -66,6 +81,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """A Parquet table stored as ``<folder>/<name>.parquet`` (``spread``: see ``spread_small``)."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_small(df) if spread else df
