@@ -129,13 +129,15 @@ def test_smoothing_matches_brute_force(spark):
     assert np.allclose(w, [0.11955325, 0.11624519, 0.10666080, 0.09177804, 0.07309418, 0.05244517], atol=5e-9)
     rng = np.random.default_rng(4)
     series = {"long": rng.normal(size=40), "short": rng.normal(size=7), "edge": rng.normal(size=11)}
-    rows = [(k, i * 3, float(v)) for k, xs in series.items() for i, v in enumerate(xs)] + [("long", 999, None)]
+    rows = [(k, i * 3 + (i % 3), float(v)) for k, xs in series.items() for i, v in enumerate(xs)]
+    rows += [("long", 999, None), ("long", 1000, None)]
     df = spark.createDataFrame(rows, "s string, pos int, x double")
-    got = {}
-    for r in smooth_series(df, ["s"], "pos", "x").collect():
-        got.setdefault(r["s"], []).append((r["pos"], r["smoothed"]))
-    for k, xs in series.items():
-        assert np.allclose([v for _, v in sorted(got[k])], _smooth_reference(list(xs), w))
+    for width in (1, 3, 7, 20, 1 << 16):
+        got = {}
+        for r in smooth_series(df, ["s"], "pos", "x", chunk_width=width).collect():
+            got.setdefault(r["s"], []).append((r["pos"], r["smoothed"]))
+        for k, xs in series.items():
+            assert np.allclose([v for _, v in sorted(got[k])], _smooth_reference(list(xs), w)), (width, k)
 
 
 def test_tokens_and_hashed_counts(spark, scratch):
