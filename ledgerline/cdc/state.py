@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,35 @@ def latest_state(snapshot: DataFrame, changes: DataFrame, key: str, order: Seque
     return (merged.where(F.col("_last").getField(kind) != "DELETE")
             .select(key, *[F.col("_last").getField(c).alias(c) for c in values])
             .select(*columns))
+
+
+def reduce_changes(changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The last change per key within ``changes`` (same columns), by the ``order`` columns."""
+    columns = changes.columns
+    last = F.max_by(F.struct(*[c for c in columns if c != key]), F.struct(*order)).alias("_last")
+    return changes.groupBy(key).agg(last).select(key, "_last.*").select(*columns)
+
+
+def change_log_writer(path: str, key: str, order: Sequence[str]):
+    """A ``foreachBatch`` function appending each micro-batch's last change per key to ``path``.
+
+    Each batch overwrites its own folder ``batch_id=<n>``, so a batch replayed
+    after a failure replaces its earlier write. Changes are reduced only
+    within the batch; ordering across batches is settled when the state is
+    read, so changes that arrive out of order are still applied in order.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce_changes(batch, key, order).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def state_from_change_log(snapshot: DataFrame, path: str, changes_schema, key: str, order: Sequence[str],
+                          kind: str = "type") -> DataFrame:
+    """Current rows: ``snapshot`` merged with every change written by ``change_log_writer``."""
+    spark = snapshot.sparkSession
+    try:
+        changes = spark.read.schema(changes_schema).parquet(path)
+    except AnalysisException:
+        changes = spark.createDataFrame([], changes_schema)
+    return latest_state(snapshot, changes, key, order, kind)

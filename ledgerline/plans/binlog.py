@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.cdc import envelopes as env
 from ledgerline.cdc.rows import MEMBER_IMAGE_TYPES, signup_row_images, typed_member_images
-from ledgerline.cdc.state import latest_state
+from ledgerline.cdc.state import change_log_writer, latest_state, state_from_change_log
 from ledgerline.operators.counts import group_count
 from ledgerline.session import work_dir
 from ledgerline.sources.topics import read_table, read_topic_table, stream_topic_table, table_path
-from ledgerline.streaming.runner import finish, start_to_files
+from ledgerline.streaming.runner import finish, start_each_batch, start_to_files
 from ledgerline.streaming.windows import window_count
 
 TOPIC = "binlog_topic"
@@ -95,26 +95,41 @@ def binlog_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
     return env.repeated_deliveries(_records(spark, tables_dir))
 
 
-def merged_members(snapshot: DataFrame, envelopes: DataFrame, database: str = MEMBER_DATABASE) -> DataFrame:
-    """The member snapshot with the database's member changes merged in by id.
+CHANGE_ORDER = ["es", "ts", "id_env", "pos"]
+
+
+def member_changes(envelopes: DataFrame, snapshot_schema, database: str = MEMBER_DATABASE) -> DataFrame:
+    """Typed member row images of one database, brought to the snapshot's column types.
 
-    Typed images are brought to the snapshot's column types (ids as bigint).
+    ``envelopes`` come from ``decode_envelopes(..., with_types=True)`` with the
+    envelope id renamed ``id_env``; works on batch and streaming DataFrames.
     """
-    changes = typed_member_images(envelopes.where(F.col("database") == database),
-                                  keep=["es", "ts", "id_env"])
-    columns = snapshot.columns
-    types = {f.name: f.dataType for f in snapshot.schema.fields}
-    aligned = changes.select(*[F.col(c).try_cast(types[c]).alias(c) for c in columns],
-                             "type", "es", "ts", "id_env", "pos")
-    return latest_state(snapshot, aligned, key="id", order=["es", "ts", "id_env", "pos"])
+    changes = typed_member_images(envelopes.where(F.col("database") == database), keep=["es", "ts", "id_env"])
+    return changes.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in snapshot_schema.fields],
+                          "type", *CHANGE_ORDER)
+
+
+def merged_members(snapshot: DataFrame, envelopes: DataFrame, database: str = MEMBER_DATABASE) -> DataFrame:
+    """The member snapshot with the database's member changes merged in by id (batch form)."""
+    return latest_state(snapshot, member_changes(envelopes, snapshot.schema, database), key="id", order=CHANGE_ORDER)
 
 
 def member_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current member table: snapshot plus all later inserts, updates and deletes, merged by id."""
+    """Current member table: snapshot plus all later inserts, updates and deletes, merged by id.
+
+    The change stream is consumed by a checkpointed stream that appends each
+    micro-batch's last change per id; a restart resumes from the checkpoint and
+    replayed batches overwrite their own output. The current table is the
+    snapshot merged with all appended changes in commit order.
+    """
     snapshot = read_table(spark, tables_dir, "member").select(*MEMBER_IMAGE_TYPES)
-    envelopes = (env.decode_envelopes(_records(spark, tables_dir), with_types=True)
-                 .withColumnRenamed("id", "id_env"))
-    return merged_members(snapshot, envelopes)
+    run = work_dir(spark, "member_latest_state")
+    records = stream_topic_table(spark, tables_dir, file_glob=f"{TOPIC}.parquet")
+    envelopes = env.decode_envelopes(records, with_types=True).withColumnRenamed("id", "id_env")
+    changes = member_changes(envelopes, snapshot.schema)
+    log = f"{run}/changes"
+    finish(start_each_batch(changes, change_log_writer(log, "id", CHANGE_ORDER), f"{run}/checkpoint"))
+    return state_from_change_log(snapshot, log, changes.schema, "id", CHANGE_ORDER)
 
 
 def member_profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
