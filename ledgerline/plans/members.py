@@ -128,13 +128,17 @@ def extract_lines(members: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     return rows.select(day.alias("p_day_id"), join_fields(fields, "$", "None").alias("value"))
 
 
-def day_extract_write(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def day_extract_write(spark: SparkSession, tables_dir: str, target: str | None = None,
+                      files_per_day: int = 4) -> DataFrame:
     """Write members as daily $-separated extract lines, one text folder per local creation day.
 
-    Dynamic partition overwrite replaces only the days being written.
+    Rows are spread by (day, hash of the line) into ``files_per_day`` files per
+    day, so a day holding a large share of all members is written by several
+    tasks. Dynamic partition overwrite replaces only the days being written.
     """
     lines = extract_lines(_members(spark, tables_dir).select(*EXTRACT_COLUMNS))
-    (lines.repartition("p_day_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spread = F.pmod(F.xxhash64("value"), F.lit(files_per_day))
+    (lines.repartition("p_day_id", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("p_day_id").text(target or work_dir(spark, "day_extract")))
     return lines
 
