@@ -122,14 +122,23 @@ def one_hot(label: Column, classes: int = CLASSES) -> Column:
     return F.when(label.between(0, classes - 1), vec)
 
 
-def max_pool(features: Column, side: int = SIDE, size: int = 2, stride: int = 2) -> Column:
-    """Window maximum over a square single-channel image stored row-major (no padding)."""
-    out = (side - size) // stride + 1
+def max_pool(features: Column, side: int = SIDE, size: int = 2, stride: int = 2, pad: int = 0) -> Column:
+    """Window maximum over a square single-channel image stored row-major.
+
+    The output side is ``(side + 2 * pad - size) // stride + 1``; padding cells
+    count as zeros.
+    """
+    out = (side + 2 * pad - size) // stride + 1
 
     def cell(k):
-        top = (k / out).cast("int") * stride
-        left = (k % out) * stride
-        picks = [F.get(features, (top + u) * side + left + v) for u in range(size) for v in range(size)]
+        top = (k / out).cast("int") * stride - pad
+        left = (k % out) * stride - pad
+        picks = []
+        for u in range(size):
+            for v in range(size):
+                row, col = top + u, left + v
+                inside = (row >= 0) & (row < side) & (col >= 0) & (col < side)
+                picks.append(F.when(inside, F.get(features, row * side + col)).otherwise(F.lit(0.0)))
         return F.greatest(*picks)
 
     return F.transform(F.sequence(F.lit(0), F.lit(out * out - 1)), cell)

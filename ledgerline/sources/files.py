@@ -108,3 +108,19 @@ def idx_file_table(files: DataFrame, pattern: str = r"(train|test)-(images|label
         F.regexp_extract(name, pattern, 3).cast("int").alias("shard"),
         "content",
     )
+
+
+def write_stream_batches(frames: list[DataFrame], folder: str) -> list[str]:
+    """Write each DataFrame as one Parquet file of its own, in order, for a file stream to replay.
+
+    Each frame goes to its own subfolder ``batch-<n>``. Read back with
+    ``option("recursiveFileLookup", "true")`` and
+    ``option("maxFilesPerTrigger", 1)``, each frame becomes one micro-batch
+    (files are taken oldest first).
+    """
+    paths = []
+    for i, frame in enumerate(frames):
+        path = f"{folder.rstrip('/')}/batch-{i:06d}"
+        frame.coalesce(1).write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return paths

@@ -141,3 +141,36 @@ def test_standardize_matches_numpy(spark, shards):
     for (split, shard, pos), feats in got.items():
         x = truth[(split, shard)][0][pos] / 255.0
         assert np.allclose(feats, (x - mean) / np.sqrt(var + 1e-6), atol=1e-7)
+
+
+def test_padded_strided_convolution_and_pooling(spark, shards):
+    folder, _ = shards
+    rng = np.random.default_rng(8)
+    w, b = rng.normal(size=(2, 1, 3, 3)), rng.normal(size=2)
+    prepared = plans.digit_prepare(spark, folder).limit(3)
+    feats = {(r["split"], r["shard"], r["position"]): np.asarray(r["features"]) for r in prepared.collect()}
+    conv = network.convolve(prepared, w, b, stride=2, pad=1).collect()
+    pooled = prepared.select("split", "shard", "position",
+                             digits.max_pool(F.col("features"), size=3, stride=2, pad=1).alias("v")).collect()
+    for r in conv:
+        x = np.pad(feats[(r["split"], r["shard"], r["position"])].reshape(28, 28), 1)
+        k = r["channel"]
+        expect = [[b[k] + (w[k, 0] * x[i:i + 3, j:j + 3]).sum() for j in range(0, 28, 2)] for i in range(0, 28, 2)]
+        assert np.allclose(np.asarray(r["values"]).reshape(14, 14), expect)
+    for r in pooled:
+        x = np.pad(feats[(r["split"], r["shard"], r["position"])].reshape(28, 28), 1)
+        expect = [[x[i:i + 3, j:j + 3].max() for j in range(0, 28, 2)] for i in range(0, 28, 2)]
+        assert np.allclose(np.asarray(r["v"]).reshape(14, 14), expect)
+
+
+def test_weight_decay_in_gradient_and_loss(spark):
+    rng = np.random.default_rng(9)
+    params = {"W1": rng.normal(size=(4, 3)), "b1": rng.normal(size=3), "W2": rng.normal(size=(3, 3)),
+              "b2": rng.normal(size=3), "W3": rng.normal(size=(3, 10)), "b3": rng.normal(size=10)}
+    rows = spark.createDataFrame([([float(v) for v in rng.normal(size=4)], int(rng.integers(0, 10))) for _ in range(20)],
+                                 "features array<double>, label int")
+    plain = {(r["name"], r["index"]): r["grad"] for r in network.gradient(rows, params, 20).collect()}
+    decayed = {(r["name"], r["index"]): r["grad"] for r in network.gradient(rows, params, 20, weight_decay=0.1).collect()}
+    for (name, idx), g in plain.items():
+        extra = 0.1 * params[name].ravel()[idx] if name.startswith("W") else 0.0
+        assert abs(decayed[(name, idx)] - g - extra) < 1e-12

@@ -86,3 +86,21 @@ def test_nesterov_and_adam_first_steps():
     assert np.isclose(nesterov, 0.81 * -0.1 - 1.9 * 0.1)
     adam = Optimizer("adam").update({"W1": np.array([0.0])}, g)["W1"][0]
     assert np.isclose(adam, -0.001 * np.sqrt(1 - 0.999) / (1 - 0.9) * 0.1 / (np.sqrt(0.001) + 1e-7))
+
+
+def test_queued_batches_count_remainders_per_batch(spark, scratch):
+    from ledgerline.sources.files import write_stream_batches
+    from ledgerline.streaming.logs import per_batch_bucket_count
+
+    sizes = [1000, 1100, 1200, 1000, 1100]
+    frames = [spark.range(1, n + 1).select(F.col("id").cast("int").alias("line"), F.lit("").alias("value"),
+                                           F.lit(f"batch-{i}").alias("file")) for i, n in enumerate(sizes)]
+    folder = os.path.join(scratch, "queue")
+    write_stream_batches(frames, folder)
+    stream = (spark.readStream.schema("line int, value string, file string").option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", "1").parquet(folder))
+    got = per_batch_bucket_count(stream, os.path.join(scratch, "run")).collect()
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file"], set()).add(r["count"])
+    assert by_file == {f"batch-{i}": {n // 10} for i, n in enumerate(sizes)}
