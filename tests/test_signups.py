@@ -141,3 +141,22 @@ def test_distinct_mobiles_estimate_is_close(spark, scratch):
     write(topic_rows(values), scratch, "signup_topic")
     got = plans.signup_daily_distinct_mobiles_approx(spark, scratch).collect()
     assert len(got) == 1 and abs(got[0]["distinct_mobiles"] - 500) <= 50
+
+
+def test_watermark_drops_from_progress_match_the_batch_rule(spark, scratch):
+    from ledgerline.streaming.signups import late_drops_by_batch, watermark_drops
+
+    batches = [[_at(0, 10), _at(0, 50), _at(5, 0)], [_at(0, 20), _at(6, 0)], [_at(0, 30), _at(4, 30)], [_at(10, 0)]]
+    folder = os.path.join(scratch, "topic")
+    write_in_order([topic_rows([_signup(t) for t in b]) for b in batches], folder, "part")
+    stream = stream_topic_table(spark, folder, max_files_per_trigger=1)
+    counts = signups_per_window(stream, size="1 minute", delay="2 minutes", by_source=False)
+    (progress,) = finish(start_to_files(counts, f"{scratch}/out", f"{scratch}/ck"))
+    streamed = [d for _, rows, d in watermark_drops(progress) if rows]
+    assert streamed == [0, 0, 1, 0]
+
+    stamped = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 2, b), dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S") - dt.timedelta(hours=8))
+         for b, times in enumerate(batches) for t in times], "batch_hour timestamp, created_time timestamp")
+    batch_rule = [r["dropped"] for r in late_drops_by_batch(stamped).orderBy("batch_hour").collect()]
+    assert batch_rule == streamed
