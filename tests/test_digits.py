@@ -174,3 +174,46 @@ def test_weight_decay_in_gradient_and_loss(spark):
     for (name, idx), g in plain.items():
         extra = 0.1 * params[name].ravel()[idx] if name.startswith("W") else 0.0
         assert abs(decayed[(name, idx)] - g - extra) < 1e-12
+
+
+def _block_loss(params, x, labels, rng_seed, dropout):
+    logits, _ = network.forward_blocks(params, x, "relu", batch_norm=True, dropout=dropout, train=True,
+                                       rng=np.random.default_rng(rng_seed))
+    p = network.softmax(logits)
+    # Plain cross-entropy: the analytic gradient (p - t) / N has no 1e-7 guard term.
+    return -np.mean(np.log(p[np.arange(len(labels)), labels]))
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+def test_batch_norm_and_dropout_gradients(dropout):
+    rng = np.random.default_rng(11)
+    params = network.init_params((5, 4, 3, 10), 3)
+    params.update({"gamma1": rng.normal(1, 0.1, 4), "beta1": rng.normal(0, 0.1, 4),
+                   "gamma2": rng.normal(1, 0.1, 3), "beta2": rng.normal(0, 0.1, 3)})
+    x = rng.normal(size=(16, 5))
+    labels = rng.integers(0, 10, 16)
+    logits, caches = network.forward_blocks(params, x, "relu", True, dropout, True, np.random.default_rng(5))
+    probs = network.softmax(logits)
+    probs[np.arange(16), labels] -= 1.0
+    grads = network.backward_blocks(params, caches, probs / 16, "relu", True)
+    for name, value in params.items():
+        for idx in range(value.size):
+            plus = {k: v.copy() for k, v in params.items()}
+            minus = {k: v.copy() for k, v in params.items()}
+            plus[name].ravel()[idx] += 1e-5
+            minus[name].ravel()[idx] -= 1e-5
+            numeric = (_block_loss(plus, x, labels, 5, dropout) - _block_loss(minus, x, labels, 5, dropout)) / 2e-5
+            assert abs(grads[name].ravel()[idx] - numeric) < 1e-5, (name, idx)
+
+
+def test_training_with_batch_norm_dropout_and_adam(spark, shards):
+    folder, _ = shards
+    prepared = plans.digit_prepare(spark, folder).where(F.col("label").between(0, 9))
+    numbered = global_rank(prepared.where(F.col("split") == "train").select("shard", "position", "features", "label"),
+                           ["shard", "position"], "number")
+    count = numbered.count()
+    params, history, losses = network.train(numbered, count, prepared, layers=(784, 8, 6, 10), epochs=2, batch=5,
+                                            optimizer="adam", batch_norm=True, dropout=0.2, weight_decay=0.01)
+    assert len(history) == 2 and len(losses) == 2 * int(max(1, count / 5))
+    assert all(np.isfinite(losses)) and {"gamma1", "beta2", "mean1", "var2"} <= set(params)
+    assert all(0.0 <= h[2] <= 1.0 and 0.0 <= h[3] <= 1.0 for h in history)
