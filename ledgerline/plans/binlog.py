@@ -192,3 +192,46 @@ SELECT k."partition", k."offset", k.digest, r.copies, r.first['partition'] AS fi
        r.first['offset'] AS first_offset
 FROM keyed k JOIN repeated r USING (digest)
 """
+
+# Row images of member row changes (any database), one per element of data.
+_MEMBER_IMAGES_SQL = r"""
+WITH texts AS (SELECT "partition", "offset", try(decode(value)) AS j FROM binlog_topic),
+envelopes AS (
+  SELECT "partition", "offset", j FROM texts WHERE coalesce(try(json_type(j)) = 'OBJECT', false)),
+changes AS (
+  SELECT "partition", "offset", try(j ->> '$.type') AS type, TRY_CAST(try(j ->> '$.es') AS BIGINT) AS es,
+         try(j -> '$.data') AS data, try(j -> '$.old') AS old, try(j ->> '$.table') AS "table",
+         TRY_CAST(try(j ->> '$.isDdl') AS BOOLEAN) AS is_ddl
+  FROM envelopes),
+images AS (
+  SELECT c.*, i AS pos, json_extract(data, '$[' || i || ']') AS img
+  FROM changes c, range(0, CAST(coalesce(json_array_length(data), 0) AS BIGINT)) AS r(i))"""
+
+BINLOG_ROW_IMAGES_SQL = _MEMBER_IMAGES_SQL + r"""
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, type, es,
+       CASE WHEN regexp_full_match(img ->> '$.id', '[0-9]{1,20}') THEN TRY_CAST(img ->> '$.id' AS DECIMAL(20, 0)) END AS id,
+       img ->> '$.mobile' AS mobile,
+       CASE WHEN regexp_full_match(img ->> '$.created_time', '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(img ->> '$.created_time', '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR END AS created_time,
+       img ->> '$.gender' AS gender,
+       CASE WHEN regexp_full_match(img ->> '$.person_id', '[0-9]{1,20}')
+            THEN TRY_CAST(img ->> '$.person_id' AS DECIMAL(20, 0)) END AS person_id,
+       img ->> '$.utm_source' AS utm_source,
+       CASE WHEN regexp_full_match(img ->> '$.updated_time', '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(img ->> '$.updated_time', '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR END AS updated_time,
+       img ->> '$.app_source' AS app_source
+FROM images
+WHERE "table" = 'member' AND type IN ('INSERT', 'UPDATE', 'DELETE') AND NOT coalesce(is_ddl, false)
+"""
+
+BINLOG_COLUMN_CHANGES_SQL = _MEMBER_IMAGES_SQL + r""",
+pairs AS (
+  SELECT "partition", "offset", pos, "table", img, json_extract(old, '$[' || pos || ']') AS before_image
+  FROM images WHERE type = 'UPDATE'),
+columns AS (
+  SELECT p.*, unnest(json_keys(before_image)) AS col FROM pairs p WHERE json_type(before_image) = 'OBJECT')
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, "table", img ->> '$.id' AS id, col AS "column",
+       json_extract_string(before_image, '$."' || col || '"') AS before,
+       json_extract_string(img, '$."' || col || '"') AS after
+FROM columns
+"""

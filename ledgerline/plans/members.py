@@ -191,3 +191,20 @@ DAY_EXTRACT_FIELD_COUNTS_SQL = """
 SELECT field, count(*) AS count
 FROM (SELECT unnest(string_split(value, '$')) AS field FROM day_extract WHERE p_day_id = 20260310) GROUP BY field
 """
+
+DAY_EXTRACT_RECORDS_SQL = r"""
+WITH parts AS (SELECT p_day_id, string_split(regexp_replace(value, '\r$', ''), '$') AS p FROM day_extract)
+SELECT p_day_id, nullif(p[1], 'None') AS id, nullif(p[2], 'None') AS mobile, nullif(p[3], 'None') AS name,
+       nullif(p[4], 'None') AS gender, nullif(p[5], 'None') AS app_source,
+       CASE WHEN regexp_full_match(nullif(p[6], 'None'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(p[6], '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR END AS created_time
+FROM parts WHERE len(p) = 6
+"""
+
+DAY_EXTRACT_WRITE_SQL = r"""
+SELECT CAST(strftime(created_time + INTERVAL 8 HOUR, '%Y%m%d') AS INTEGER) AS p_day_id,
+       coalesce(CAST(id AS VARCHAR), 'None') || '$' || coalesce(mobile, 'None') || '$' || coalesce(name, 'None') || '$'
+       || coalesce(gender, 'None') || '$' || coalesce(app_source, 'None') || '$'
+       || strftime(created_time + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS value
+FROM member WHERE created_time IS NOT NULL
+"""

@@ -212,3 +212,32 @@ thresholds AS (
 SELECT t.batch_hour, t.records, count(*) FILTER (WHERE c.ts <= t.th) AS dropped
 FROM thresholds t JOIN counted c USING (batch_hour) GROUP BY 1, 2
 """
+
+SIGNUP_RECORDS_PARSED_SQL = r"""
+WITH texts AS (SELECT "partition", "offset", try(decode(value)) AS t FROM signup_topic),
+checked AS (SELECT *, coalesce(try(json_type(t)) = 'OBJECT', false) AS ok FROM texts)
+SELECT "partition", "offset",
+       CASE WHEN ok THEN try(t ->> '$.mobile') END AS mobile,
+       CASE WHEN ok THEN try(t ->> '$.name') END AS name,
+       CASE WHEN ok AND regexp_full_match(try(t ->> '$.created_time'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(try(t ->> '$.created_time'), '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR END AS created_time,
+       CASE WHEN ok THEN try(t ->> '$.app_source') END AS app_source,
+       CASE WHEN t IS NOT NULL AND NOT ok THEN t END AS corrupt
+FROM checked
+"""
+
+SIGNUP_RECORD_ARRAYS_SQL = r"""
+WITH texts AS (SELECT "partition", "offset", try(decode(value)) AS t FROM signup_topic),
+docs AS (SELECT "partition", "offset", t, try(json_type(t)) AS kind FROM texts),
+elements AS (
+  SELECT "partition", "offset", 0 AS pos, t AS e FROM docs WHERE kind = 'OBJECT'
+  UNION ALL
+  SELECT "partition", "offset", i AS pos, json_extract(t, '$[' || i || ']') AS e
+  FROM docs, range(0, CAST(CASE WHEN kind = 'ARRAY' THEN json_array_length(t) ELSE 0 END AS BIGINT)) AS r(i)
+  WHERE kind = 'ARRAY')
+SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, e ->> '$.mobile' AS mobile, e ->> '$.name' AS name,
+       CASE WHEN regexp_full_match(e ->> '$.created_time', '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(e ->> '$.created_time', '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR END AS created_time,
+       e ->> '$.app_source' AS app_source
+FROM elements WHERE json_type(e) = 'OBJECT'
+"""
