@@ -235,3 +235,66 @@ SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, "table", img ->> '$.i
        json_extract_string(img, '$."' || col || '"') AS after
 FROM columns
 """
+
+
+def _typed_column_sql(column: str, target: str) -> str:
+    """DuckDB expression typing one image value by the message's carried database type."""
+    v = f"(img ->> '$.{column}')"
+    t = f"lower(coalesce(types ->> '$.{column}', ''))"
+    stamp = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'"
+    if target == "decimal":
+        return (f"CASE WHEN starts_with({t}, 'bigint') AND regexp_full_match({v}, '[0-9]{{1,20}}') "
+                f"THEN TRY_CAST({v} AS DECIMAL(20, 0)) END")
+    if target == "int":
+        return f"CASE WHEN regexp_matches({t}, '^(tiny|small|medium)?int|^int') THEN TRY_CAST({v} AS INTEGER) END"
+    if target == "boolean":
+        return f"CASE WHEN starts_with({t}, 'tinyint(1)') THEN CASE {v} WHEN '1' THEN true WHEN '0' THEN false END END"
+    if target == "enum":
+        quoted_label = "'''((?:[^'']|'''')*)'''"
+        labels = f"regexp_extract_all(types ->> '$.{column}', {quoted_label}, 1)"
+        position = f"CASE WHEN regexp_full_match({v}, '[0-9]{{1,9}}') THEN CAST({v} AS INTEGER) END"
+        return (f"CASE WHEN starts_with({t}, 'enum(') AND {position} >= 1 AND {position} <= len({labels}) "
+                f"THEN {labels}[{position}] END")
+    if target == "timestamp":
+        return (f"CASE WHEN (starts_with({t}, 'datetime') OR starts_with({t}, 'timestamp')) "
+                f"AND regexp_full_match({v}, {stamp}) "
+                f"THEN try_strptime({v}, '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR END")
+    return v
+
+
+_TYPED_COLUMNS_SQL = ",\n         ".join(f'{_typed_column_sql(c, t)} AS "{c}"' for c, t in MEMBER_IMAGE_TYPES.items())
+_MEMBER_COLUMNS_SQL = ", ".join(f'"{c}"' for c in MEMBER_IMAGE_TYPES)
+_SNAPSHOT_TYPES = {"decimal": "BIGINT", "string": "VARCHAR", "timestamp": "TIMESTAMPTZ", "int": "INTEGER",
+                   "boolean": "BOOLEAN", "enum": "VARCHAR"}
+
+# Reference SQL (DuckDB): member row images typed by the types each message carries.
+_TYPED_IMAGES_SQL = _MEMBER_IMAGES_SQL.replace(
+    """try(j ->> '$.table') AS "table",""",
+    """try(j ->> '$.table') AS "table", try(j -> '$.mysqlType') AS types, try(j ->> '$.database') AS database,
+         TRY_CAST(try(j ->> '$.ts') AS BIGINT) AS ts, TRY_CAST(try(j ->> '$.id') AS BIGINT) AS id_env,""") + f""",
+typed AS (
+  SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, type, database, es, ts, id_env,
+         {_TYPED_COLUMNS_SQL}
+  FROM images
+  WHERE "table" = 'member' AND type IN ('INSERT', 'UPDATE', 'DELETE') AND NOT coalesce(is_ddl, false))"""
+
+BINLOG_TYPED_ROWS_SQL = _TYPED_IMAGES_SQL + f"""
+SELECT "partition", "offset", pos, type, {_MEMBER_COLUMNS_SQL} FROM typed
+"""
+
+_LATEST_COLUMNS_SQL = ", ".join(f'TRY_CAST("{c}" AS {_SNAPSHOT_TYPES[t]}) AS "{c}"' for c, t in MEMBER_IMAGE_TYPES.items())
+
+MEMBER_LATEST_STATE_SQL = _TYPED_IMAGES_SQL + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY TRY_CAST(id AS BIGINT)
+                               ORDER BY es DESC NULLS LAST, ts DESC NULLS LAST, id_env DESC NULLS LAST,
+                                        pos DESC) AS rn
+  FROM typed WHERE database = 'acct_v3'),
+latest AS (SELECT type, {_LATEST_COLUMNS_SQL} FROM ranked WHERE rn = 1)
+SELECT {_MEMBER_COLUMNS_SQL} FROM member WHERE id NOT IN (SELECT id FROM latest WHERE id IS NOT NULL)
+UNION ALL
+SELECT {_MEMBER_COLUMNS_SQL} FROM latest WHERE type <> 'DELETE'
+"""
+
+MEMBER_PROFILE_COUNTS_SQL = ("WITH state AS (" + MEMBER_LATEST_STATE_SQL + ")\n"
+                             "SELECT gender, bill_status, count(*) AS members FROM state GROUP BY 1, 2")
