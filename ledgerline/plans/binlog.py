@@ -298,3 +298,13 @@ SELECT {_MEMBER_COLUMNS_SQL} FROM latest WHERE type <> 'DELETE'
 
 MEMBER_PROFILE_COUNTS_SQL = ("WITH state AS (" + MEMBER_LATEST_STATE_SQL + ")\n"
                              "SELECT gender, bill_status, count(*) AS members FROM state GROUP BY 1, 2")
+
+BINLOG_ENVELOPES_SQL = r"""
+WITH texts AS (SELECT "partition", "offset", try(decode(value)) AS j FROM binlog_topic),
+envelopes AS (SELECT "partition", "offset", j FROM texts WHERE coalesce(try(json_type(j)) = 'OBJECT', false))
+SELECT "partition", "offset", TRY_CAST(j ->> '$.id' AS BIGINT) AS id, TRY_CAST(j ->> '$.es' AS BIGINT) AS es,
+       TRY_CAST(j ->> '$.ts' AS BIGINT) AS ts, j ->> '$.database' AS database, j ->> '$.table' AS "table",
+       j ->> '$.type' AS type, TRY_CAST(j ->> '$.isDdl' AS BOOLEAN) AS is_ddl, j ->> '$.sql' AS sql,
+       CAST(j -> '$.data' AS MAP(VARCHAR, VARCHAR)[]) AS data, CAST(j -> '$.old' AS MAP(VARCHAR, VARCHAR)[]) AS old
+FROM envelopes
+"""

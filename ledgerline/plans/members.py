@@ -208,3 +208,21 @@ SELECT CAST(strftime(created_time + INTERVAL 8 HOUR, '%Y%m%d') AS INTEGER) AS p_
        || strftime(created_time + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS value
 FROM member WHERE created_time IS NOT NULL
 """
+
+MEMBER_PUBLISH_JSON_SQL = r"""
+SELECT CAST(id AS VARCHAR) AS key,
+       to_json({'id': id, 'name': name, 'password_digest': password_digest, 'mobile': mobile, 'email': email,
+                'created_time': strftime(created_time + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S'),
+                'created_ip': created_ip,
+                'last_login_time': strftime(last_login_time + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S'),
+                'last_login_ip': last_login_ip, 'old_id': old_id, 'weixin_open_id': weixin_open_id, 'gender': gender,
+                'person_id': person_id, 'utm_source': utm_source, 'order_cnt': order_cnt, 'bill_status': bill_status,
+                'console_remark': console_remark,
+                'updated_time': strftime(updated_time + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S'),
+                'app_source': app_source, 'is_get_authorize': is_get_authorize,
+                'user_address_list': user_address_list, 'bankNumber': bankNumber, 'biz_event_status': biz_event_status,
+                'biz_event_time': strftime(biz_event_time + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S'),
+                'biz_event_data': biz_event_data, 'invitation_code': invitation_code,
+                'used_invitation_code': used_invitation_code}) AS value
+FROM member
+"""
