@@ -15,7 +15,7 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -52,16 +52,20 @@ def reduce_changes(changes: DataFrame, key: str, order: Sequence[str]) -> DataFr
     return changes.groupBy(key).agg(last).select(key, "_last.*").select(*columns)
 
 
-def change_log_writer(path: str, key: str, order: Sequence[str]):
+def change_log_writer(path: str, key: str, order: Sequence[str],
+                      prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function appending each micro-batch's last change per key to ``path``.
 
-    Each batch overwrites its own folder ``batch_id=<n>``, so a batch replayed
-    after a failure replaces its earlier write. Changes are reduced only
-    within the batch; ordering across batches is settled when the state is
-    read, so changes that arrive out of order are still applied in order.
+    ``prepare`` turns a batch of raw records into change rows (decoding inside
+    the batch lets the batch be spread over all task slots first). Each batch
+    overwrites its own folder ``batch_id=<n>``, so a batch replayed after a
+    failure replaces its earlier write. Changes are reduced only within the
+    batch; ordering across batches is settled when the state is read, so
+    changes that arrive out of order are still applied in order.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduce_changes(batch, key, order).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        changes = prepare(batch) if prepare else batch
+        reduce_changes(changes, key, order).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

@@ -10,7 +10,8 @@ from ledgerline.cdc.rows import MEMBER_IMAGE_TYPES, signup_row_images, typed_mem
 from ledgerline.cdc.state import change_log_writer, latest_state, state_from_change_log
 from ledgerline.operators.counts import group_count
 from ledgerline.session import work_dir
-from ledgerline.sources.topics import read_table, read_topic_table, stream_topic_table, table_path
+from ledgerline.sources.topics import (TOPIC_SCHEMA, read_table, read_topic_table, spread_small, stream_topic_table,
+                                      table_path)
 from ledgerline.streaming.runner import finish, start_each_batch, start_to_files
 from ledgerline.streaming.windows import window_count
 
@@ -125,11 +126,15 @@ def member_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = read_table(spark, tables_dir, "member").select(*MEMBER_IMAGE_TYPES)
     run = work_dir(spark, "member_latest_state")
     records = stream_topic_table(spark, tables_dir, file_glob=f"{TOPIC}.parquet")
-    envelopes = env.decode_envelopes(records, with_types=True).withColumnRenamed("id", "id_env")
-    changes = member_changes(envelopes, snapshot.schema)
+
+    def changes_of(batch: DataFrame) -> DataFrame:
+        envelopes = env.decode_envelopes(spread_small(batch), with_types=True).withColumnRenamed("id", "id_env")
+        return member_changes(envelopes, snapshot.schema)
+
     log = f"{run}/changes"
-    finish(start_each_batch(changes, change_log_writer(log, "id", CHANGE_ORDER), f"{run}/checkpoint"))
-    return state_from_change_log(snapshot, log, changes.schema, "id", CHANGE_ORDER)
+    finish(start_each_batch(records, change_log_writer(log, "id", CHANGE_ORDER, changes_of), f"{run}/checkpoint"))
+    schema = changes_of(spark.createDataFrame([], TOPIC_SCHEMA)).schema
+    return state_from_change_log(snapshot, log, schema, "id", CHANGE_ORDER)
 
 
 def member_profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
