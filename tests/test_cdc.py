@@ -151,3 +151,44 @@ def test_capture_lag_and_repeats(spark):
     assert r["p95_lag_ms"] in all_lags
     repeats = sorted((x["offset"], x["copies"], x["first_offset"]) for x in env.repeated_deliveries(records).collect())
     assert repeats == [(0, 3, 0), (2, 2, 2), (6, 3, 0), (7, 3, 0), (8, 2, 2)]
+
+
+def test_member_merge_resumes_from_checkpoint(spark, scratch):
+    from ledgerline.plans.binlog import CHANGE_ORDER, member_changes
+    from ledgerline.cdc.state import change_log_writer, state_from_change_log
+    from ledgerline.sources.topics import TOPIC_SCHEMA, stream_topic_table
+    from ledgerline.streaming.runner import finish, start_each_batch
+    from tables import write_in_order
+
+    rng = random.Random(9)
+    changes = []
+    for i in range(60):
+        kind = rng.choice(["INSERT", "UPDATE", "DELETE"])
+        es = 1772409600000 + rng.randrange(0, 40) * 1000
+        changes.append(message(kind, [member_image(str(rng.randrange(1, 15)), name=f"v{i}")], es, env_id=i))
+    parts = [topic_rows(changes[:25]), topic_rows(changes[25:45] + changes[:5], first_offset=25),
+             topic_rows(changes[45:] + changes[30:33], first_offset=50)]
+    snapshot = spark.createDataFrame([(i, f"snap-{i}") for i in range(1, 8)], "id bigint, name string").select(
+        "id", "name", *[F.lit(None).cast(t).alias(c) for c, t in _member_types().items() if c not in ("id", "name")])
+    snapshot = snapshot.select(*MEMBER_IMAGE_TYPES)
+
+    def prepare(batch):
+        return member_changes(env.decode_envelopes(batch, with_types=True).withColumnRenamed("id", "id_env"),
+                              snapshot.schema)
+
+    schema = prepare(spark.createDataFrame([], TOPIC_SCHEMA)).schema
+
+    def run(folder, run_dir):
+        stream = stream_topic_table(spark, folder, max_files_per_trigger=1)
+        finish(start_each_batch(stream, change_log_writer(f"{run_dir}/log", "id", CHANGE_ORDER, prepare),
+                                f"{run_dir}/ck"))
+        return sorted(tuple(r) for r in state_from_change_log(snapshot, f"{run_dir}/log", schema, "id",
+                                                              CHANGE_ORDER).select("id", "name").collect())
+
+    split_folder, whole_folder = f"{scratch}/split", f"{scratch}/whole"
+    write_in_order(parts[:1], split_folder, "a")
+    run(split_folder, f"{scratch}/r1")
+    write_in_order(parts[1:], split_folder, "b")
+    resumed = run(split_folder, f"{scratch}/r1")
+    write_in_order(parts, whole_folder, "c")
+    assert resumed == run(whole_folder, f"{scratch}/r2")
