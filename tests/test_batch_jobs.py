@@ -8,7 +8,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from ledgerline.operators.series import kaiser_weights, smooth_series
 from ledgerline.plans import members, meters, people, scores, text
@@ -44,6 +43,7 @@ def test_scores_as_text(spark, scratch):
 
 
 def test_people_lines(spark, scratch):
+    # Made-up people records, including malformed lines on purpose.
     csv = ["Ana, 29", "Bo,9", "Cy,100", "Di, 19", "Ed", "", "Fa,20,extra", "Gü,21", 'He,"30"']
     js = ['{"name": "Ana", "age": 30}', '{"name": "Bo"}', '{"name": "Cy", "age": "31"}', '{"name": "Di", "age": 2.5}',
           "{'name': 'Ed', 'age': None}", '{"age": 19, "name": "Fa", "city": "x"}', "{}", '{"name": null, "age": null}']
@@ -64,6 +64,7 @@ def test_people_lines(spark, scratch):
 
 
 def test_extract_lines_and_records(spark, scratch):
+    # Made-up members and extract lines, some malformed on purpose.
     created = [dt.datetime(2026, 3, 9, 16, 30, tzinfo=UTC), dt.datetime(2026, 3, 9, 15, 59, 59, tzinfo=UTC), None]
     table = pa.table({"id": pa.array([1, 2, 3], pa.int64()), "mobile": ["138", None, "139"],
                       "name": ["A$B", "C D", ""], "gender": ["male", None, "female"],
@@ -98,6 +99,7 @@ def test_member_messages_parse_back(spark, scratch):
 
 
 def test_meter_scan(spark, scratch):
+    # Made-up meter file with missing, malformed and blank readings on purpose.
     header = "day;clock;active_kw;reactive_kw;volts;amps;sub1_wh;sub2_wh;sub3_wh\r"
     values = [header, "16/12/2006;17:24:00;4.216;0.418;234.840;18.400;000;1;017\r",
               "16/12/2006;17:25:00;?;?;?;?;?;?;?\r", "31/02/2006;17:26:00;1,5;.5;;x;2;-1;3\r", "    \r", ""]

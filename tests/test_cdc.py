@@ -45,6 +45,7 @@ def _records(spark, values):
 
 
 def test_quarantine_reasons(spark):
+    # Made up for the test: a good message, then null, invalid UTF-8, truncated, non-object and empty payloads.
     good = message("INSERT", [member_image("1")], 1772409600000)
     values = [good, None, b'{"data": [\xff]}', good[:40], b"[1, 2]", b""]
     got = {r["offset"]: r["reason"] for r in env.quarantine(_records(spark, values)).collect()}

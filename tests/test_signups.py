@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators.signups import decode_signup_arrays, decode_signups
 from ledgerline.plans import signups as plans
@@ -24,6 +23,8 @@ def _signup(ct, source="ios", **extra) -> bytes:
     return json.dumps(body, ensure_ascii=False).encode()
 
 
+# Made up for the test: payloads broken on purpose (Python-printed dict, wrong time form, truncation,
+# empty text, invalid UTF-8) next to a good one.
 ODD_VALUES = [
     _signup("2026-03-02 08:00:10"),
     "{'mobile': '1', 'name': None}".encode(),               # Python-printed dict

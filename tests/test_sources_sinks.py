@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +15,6 @@ from ledgerline.plans import members
 from ledgerline.sinks.streams import decode_count_messages, text_batches, to_messages
 from ledgerline.sources.files import (idx_file_table, read_delimited_files, scan_day_folder, schema_from_names)
 from ledgerline.streaming.signups import encode_window_counts
-from tables import write
 
 
 def test_day_folders_round_trip(spark, sf001, scratch):
