@@ -24,14 +24,26 @@ STORED_CONV = "conv_30x5x5"
 EPSILON = 1e-6
 
 
+def _decoded(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    files = read_table(spark, tables_dir, "digit_files")
+    if split:
+        # Filter the files, not the images: the filter reaches the scan and other shards are never decoded.
+        files = files.where(F.col("split") == split)
+    return digits.decode_idx_files(files)
+
+
 def digit_idx_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per image with its 784 pixels and the label at the same position of its shard."""
-    return digits.decode_idx_files(read_table(spark, tables_dir, "digit_files"))
+    return _decoded(spark, tables_dir)
+
+
+def _prepared(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    return digits.prepare(_decoded(spark, tables_dir, split))
 
 
 def digit_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pixels scaled to the unit interval as flat 784-value feature vectors."""
-    return digits.prepare(digit_idx_decode(spark, tables_dir))
+    return _prepared(spark, tables_dir)
 
 
 def digit_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,14 +54,13 @@ def digit_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def digit_first_n(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` test images in file order (shard, then position)."""
-    test = digit_idx_decode(spark, tables_dir).where(F.col("split") == "test")
+    test = _decoded(spark, tables_dir, "test")
     return test.select("shard", "position", "label").orderBy("shard", "position").limit(n)
 
 
 def digit_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded random order of the training images; each image keeps its label."""
-    train = digit_idx_decode(spark, tables_dir).where(F.col("split") == "train").select(
-        "split", "shard", "position", "label")
+    train = _decoded(spark, tables_dir, "train").select("split", "shard", "position", "label")
     return digits.shuffle_rows(train, SEED, ["split", "shard", "position"]).select("rank", "shard", "position", "label")
 
 
@@ -59,7 +70,7 @@ def _kept(df: DataFrame) -> DataFrame:
 
 
 def _numbered_train(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    prepared = digit_prepare(spark, tables_dir).where(F.col("split") == "train")
+    prepared = _prepared(spark, tables_dir, "train")
     return global_rank(prepared.select("shard", "position", *columns), ["shard", "position"], "number")
 
 
@@ -95,7 +106,7 @@ def digit_network_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digit_network_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient of the mean softmax cross-entropy over all labelled training images."""
     params = {k: v for k, v in _stored(spark, tables_dir, STORED_MLP).items() if k[0] in "Wb"}
-    train = _kept(digit_prepare(spark, tables_dir).where((F.col("split") == "train") & F.col("label").between(0, 9)))
+    train = _kept(_prepared(spark, tables_dir, "train").where(F.col("label").between(0, 9)))
     count = train.count()
     return network.gradient(train, params, count, hidden="sigmoid")
 

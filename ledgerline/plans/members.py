@@ -56,7 +56,9 @@ def extract_since(df: DataFrame, ts: str, cutoffs: list[dt.datetime], name: str
     """
     bounds = F.array(*[instant_lit(c) for c in cutoffs])
     met = F.filter(bounds, lambda c: c <= F.col(ts))
-    return df.select(F.explode(met).alias(name), *df.columns)
+    # Rows older than every cutoff meet none; this bound reaches the scan and skips their row groups.
+    recent = df.where(F.col(ts) >= instant_lit(min(cutoffs)))
+    return recent.select(F.explode(met).alias(name), *df.columns)
 
 
 def member_extract_since(spark: SparkSession, tables_dir: str) -> DataFrame:
