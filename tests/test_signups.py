@@ -161,3 +161,13 @@ def test_watermark_drops_from_progress_match_the_batch_rule(spark, scratch):
          for b, times in enumerate(batches) for t in times], "batch_hour timestamp, created_time timestamp")
     batch_rule = [r["dropped"] for r in late_drops_by_batch(stamped).orderBy("batch_hour").collect()]
     assert batch_rule == streamed
+
+
+def test_merge_table_compaction_keeps_the_state(spark, scratch):
+    table = KeyedMergeTable(spark, f"{scratch}/t", ["k"])
+    table.merge_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int"), 0)
+    table.merge_batch(spark.createDataFrame([("a", 3)], "k string, n int"), 1)
+    assert table.compact() == 1
+    table.merge_batch(spark.createDataFrame([("b", 4), ("c", 5)], "k string, n int"), 2)
+    table.merge_batch(spark.createDataFrame([("b", 4), ("c", 5)], "k string, n int"), 2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 4), ("c", 5)]
