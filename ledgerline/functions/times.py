@@ -50,12 +50,6 @@ def local_date(col: Column | str, offset: str = LOCAL_OFFSET) -> Column:
     return F.to_date(local_wallclock(col, offset))
 
 
-def millis_to_instant(col: Column | str) -> Column:
-    """Epoch milliseconds to an instant."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_millis(c)
-
-
 def instant_lit(value: datetime.datetime) -> Column:
     """A timestamp literal for an instant; a naive datetime is read as UTC."""
     if value.tzinfo is None:
