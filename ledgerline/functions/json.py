@@ -51,3 +51,19 @@ def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
     record is parsed once. A null parse result still gives one row.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def decode_json_messages(records: DataFrame, fields_ddl: str, keep: tuple[str, ...] = ("partition", "offset"),
+                         column: str = "value") -> DataFrame:
+    """Message bytes to UTF-8 to one JSON object to top-level columns, with a declared schema.
+
+    Returns ``keep`` columns, the declared fields and ``corrupt`` (the text of
+    records that are not one JSON object; their fields are null). Works on
+    batch and streaming DataFrames.
+    """
+    text = F.make_valid_utf8(F.col(column).cast("string"))
+    staged = with_parsed(records.select(*keep, text.alias("_text")), parse_object(F.col("_text"), fields_ddl), "_j")
+    corrupt = corrupt_text(F.col("_text"), F.col("_j"))
+    names = [f.split()[0].strip("`") for f in fields_ddl.split(",")]
+    return staged.select(*keep, *[field_or_null(F.col("_j"), n, corrupt).alias(n) for n in names],
+                         corrupt.alias("corrupt"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import corrupt_text, field_or_null, parse_object, with_parsed
+from ledgerline.functions.json import decode_json_messages, with_parsed
 from ledgerline.functions.text import decode_utf8
 from ledgerline.functions.times import LOCAL_OFFSET, parse_local
 
@@ -24,18 +24,8 @@ def decode_signups(records: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     (instant, null unless exactly ``yyyy-MM-dd HH:mm:ss``), app_source (exactly
     as sent), corrupt (decoded text of records that are not one JSON object).
     """
-    text = decode_utf8("value")
-    staged = records.select("partition", "offset", "timestamp", text.alias("_text"))
-    staged = with_parsed(staged, parse_object(F.col("_text"), SIGNUP_FIELDS), "_j")
-    corrupt = corrupt_text(F.col("_text"), F.col("_j"))
-    return staged.select(
-        "partition", "offset", "timestamp",
-        field_or_null(F.col("_j"), "mobile", corrupt).alias("mobile"),
-        field_or_null(F.col("_j"), "name", corrupt).alias("name"),
-        parse_local(field_or_null(F.col("_j"), "created_time", corrupt), offset).alias("created_time"),
-        field_or_null(F.col("_j"), "app_source", corrupt).alias("app_source"),
-        corrupt.alias("corrupt"),
-    )
+    decoded = decode_json_messages(records, SIGNUP_FIELDS, keep=("partition", "offset", "timestamp"))
+    return decoded.withColumn("created_time", parse_local(F.col("created_time"), offset))
 
 
 def countable_signups(records: DataFrame) -> DataFrame:

@@ -102,3 +102,14 @@ def test_queued_batches_count_remainders_per_batch(spark, scratch):
     for r in got:
         by_file.setdefault(r["file"], set()).add(r["count"])
     assert by_file == {f"batch-{i}": {n // 10} for i, n in enumerate(sizes)}
+
+
+def test_decode_json_messages_with_declared_schema(spark):
+    from ledgerline.functions.json import decode_json_messages
+
+    # Made up for the test: one good message, a Python-printed dict and a null payload.
+    records = spark.createDataFrame([(0, 1, bytearray(b'{"a": 1, "b": "x", "extra": true}')),
+                                     (0, 2, bytearray(b"{'a': 1}")), (1, 3, None)],
+                                    "partition int, offset bigint, value binary")
+    got = [tuple(r) for r in decode_json_messages(records, "a bigint, b string").orderBy("offset").collect()]
+    assert got == [(0, 1, 1, "x", None), (0, 2, None, None, "{'a': 1}"), (1, 3, None, None, None)]
