@@ -38,9 +38,13 @@ def unsigned_decimal(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{1,20}$"), text.try_cast("decimal(20,0)"))
 
 
-def enum_label(text: Column, mysql_type: Column) -> Column:
-    """The label at the 1-based position ``text`` within ``enum('a','b',...)``; null when out of range."""
-    labels = F.regexp_extract_all(mysql_type, F.lit(r"'((?:[^']|'')*)'"), F.lit(1))
+def enum_labels(mysql_type: Column) -> Column:
+    """The labels listed in an ``enum('a','b',...)`` type text, in order."""
+    return F.regexp_extract_all(mysql_type, F.lit(r"'((?:[^']|'')*)'"), F.lit(1))
+
+
+def enum_label(text: Column, labels: Column) -> Column:
+    """The label at the 1-based position ``text`` within ``labels``; null when out of range."""
     position = F.when(text.rlike(r"^[0-9]{1,9}$"), text.try_cast("int"))
     return F.when(position >= 1, F.get(labels, position - 1))
 
@@ -50,13 +54,13 @@ def tinyint_flag(text: Column) -> Column:
     return F.when(text == "1", F.lit(True)).when(text == "0", F.lit(False))
 
 
-def typed_value(text: Column, mysql_type: Column, target: str, offset: str = LOCAL_OFFSET) -> Column:
-    """Convert one image value to ``target`` as the message's database type says.
+def typed_value(text: Column, kind: Column, target: str, labels: Column | None = None,
+                offset: str = LOCAL_OFFSET) -> Column:
+    """Convert one image value to ``target`` as the message's database type ``kind`` (lower case) says.
 
     The conversion applies only when the carried type is of the expected kind;
-    otherwise the value is null.
+    otherwise the value is null. ``labels`` are the enum's labels.
     """
-    kind = F.lower(F.coalesce(mysql_type, F.lit("")))
     if target == "decimal":
         return F.when(kind.startswith("bigint"), unsigned_decimal(text))
     if target == "int":
@@ -64,7 +68,7 @@ def typed_value(text: Column, mysql_type: Column, target: str, offset: str = LOC
     if target == "boolean":
         return F.when(kind.startswith("tinyint(1)"), tinyint_flag(text))
     if target == "enum":
-        return F.when(kind.startswith("enum("), enum_label(text, mysql_type))
+        return F.when(kind.startswith("enum("), enum_label(text, labels))
     if target == "timestamp":
         return F.when(kind.startswith("datetime") | kind.startswith("timestamp"), parse_local(text, offset))
     return text
@@ -97,9 +101,18 @@ def typed_member_images(envelopes: DataFrame, offset: str = LOCAL_OFFSET, keep:
     """Every member row image with all 27 columns typed by the message's ``mysql_type``.
 
     ``envelopes`` must come from ``decode_envelopes(..., with_types=True)``.
-    ``keep`` lists extra envelope columns to carry along.
+    ``keep`` lists extra envelope columns to carry along. Type kinds and enum
+    labels are worked out once per message, before its row images are
+    exploded.
     """
-    images = member_images(envelopes)
-    img, types = F.col("_img"), F.col("mysql_type")
-    typed = [typed_value(img.getItem(c), types.getItem(c), t, offset).alias(c) for c, t in MEMBER_IMAGE_TYPES.items()]
+    enums = [c for c, t in MEMBER_IMAGE_TYPES.items() if t == "enum"]
+    changes = envelopes.where((F.col("table") == "member") & row_changes(envelopes))
+    kinds = F.transform_values("mysql_type", lambda _, v: F.lower(v))
+    per_message = changes.select(
+        "*", kinds.alias("_kinds"), *[enum_labels(F.col("mysql_type").getItem(c)).alias(f"_labels_{c}") for c in enums])
+    images = per_message.select("*", F.posexplode("data").alias("pos", "_img"))
+    img, kind = F.col("_img"), F.col("_kinds")
+    typed = [typed_value(img.getItem(c), F.coalesce(kind.getItem(c), F.lit("")), t,
+                         F.col(f"_labels_{c}") if t == "enum" else None, offset).alias(c)
+             for c, t in MEMBER_IMAGE_TYPES.items()]
     return images.select("partition", "offset", F.col("pos").cast("int").alias("pos"), "type", *(keep or []), *typed)
