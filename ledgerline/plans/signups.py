@@ -30,24 +30,37 @@ def _signup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_topic_table(spark, tables_dir, file_glob=f"{TOPIC}.parquet")
 
 
-def _run_windowed(spark: SparkSession, tables_dir: str, name: str, size: str, slide: str | None) -> DataFrame:
-    """Append-mode windowed counts by source plus a quarantine of undecodable records."""
+def _run_windowed(spark: SparkSession, tables_dir: str, name: str, size: str, slide: str | None,
+                  publish: bool = False) -> DataFrame:
+    """Append-mode windowed counts by source plus a quarantine of undecodable records.
+
+    With ``publish``, every micro-batch's closed windows are also written as
+    count-topic messages; both outputs of a batch go to folders named by its
+    batch id, so a replayed batch overwrites its own output.
+    """
     run = work_dir(spark, name)
     counts = signups_per_window(_signup_stream(spark, tables_dir), size=size, slide=slide, delay="2 minutes")
-    q_counts = start_to_files(counts, f"{run}/counts", f"{run}/checkpoints/counts", mode="append")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{run}/counts/batch_id={batch_id}")
+        if publish:
+            encode_window_counts(batch).write.mode("overwrite").parquet(f"{run}/count_topic/batch_id={batch_id}")
+
+    q_counts = start_each_batch(counts, write_batch, f"{run}/checkpoints/counts")
     q_bad = start_to_files(undecodable_signups(_signup_stream(spark, tables_dir)), f"{run}/quarantine",
                            f"{run}/checkpoints/quarantine", mode="append")
     finish(q_counts, q_bad)
-    return spark.read.parquet(f"{run}/counts")
+    return spark.read.schema(counts.schema).parquet(f"{run}/counts").select(*counts.columns)
 
 
 def signups_per_minute_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New users per one-minute event-time window and app source (2-minute watermark, append).
 
-    Each closed window is emitted once; undecodable records are written to a
-    quarantine table beside the counts.
+    Each closed window is emitted once and also published as a count-topic
+    message; undecodable records are written to a quarantine table beside the
+    counts.
     """
-    return _run_windowed(spark, tables_dir, "signups_per_minute_by_source", "1 minute", None)
+    return _run_windowed(spark, tables_dir, "signups_per_minute_by_source", "1 minute", None, publish=True)
 
 
 def signups_sliding_hourly_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
