@@ -254,3 +254,40 @@ SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, e ->> '$.mobile' AS m
        e ->> '$.app_source' AS app_source
 FROM elements WHERE json_type(e) = 'OBJECT'
 """
+
+
+def signup_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-up records whose exact payload was delivered more than once, with the first delivery."""
+    from ledgerline.cdc.envelopes import repeated_deliveries
+
+    return repeated_deliveries(read_topic_table(spark, table_path(tables_dir, TOPIC)))
+
+
+def signup_daily_by_normalized_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-ups per local day and app source after trimming and lower-casing it, with the exact sources seen.
+
+    ``source`` is the trimmed, lower-cased app source (null stays null);
+    ``signups`` counts records with a valid created_time, repeats included;
+    ``variants`` is how many distinct exact spellings fed the group.
+    """
+    rows = decode_signups(read_topic_table(spark, table_path(tables_dir, TOPIC))).where(
+        F.col("created_time").isNotNull())
+    return (rows.groupBy(local_date("created_time").alias("day"), F.lower(F.trim("app_source")).alias("source"))
+            .agg(F.count(F.lit(1)).alias("signups"), F.countDistinct("app_source").alias("variants")))
+
+
+SIGNUP_REPEATED_DELIVERIES_SQL = r"""
+WITH keyed AS (SELECT "partition", "offset", sha256(value) AS digest FROM signup_topic WHERE value IS NOT NULL),
+repeated AS (
+  SELECT digest, count(*) AS copies, min({'partition': "partition", 'offset': "offset"}) AS first
+  FROM keyed GROUP BY digest HAVING count(*) > 1)
+SELECT k."partition", k."offset", k.digest, r.copies, r.first['partition'] AS first_partition,
+       r.first['offset'] AS first_offset
+FROM keyed k JOIN repeated r USING (digest)
+"""
+
+SIGNUP_DAILY_BY_NORMALIZED_SOURCE_SQL = _COUNTABLE_SIGNUPS_SQL + r"""
+SELECT CAST(ts + INTERVAL 8 HOUR AS DATE) AS day, lower(trim(app_source)) AS source, count(*) AS signups,
+       count(DISTINCT app_source) AS variants
+FROM countable WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
