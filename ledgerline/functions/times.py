@@ -3,7 +3,7 @@
 Times inside messages and extracts are local text ``yyyy-MM-dd HH:mm:ss`` at a
 fixed offset (the app's region is UTC+08:00). Parsing appends the offset to
 the text and reads it with an offset pattern; rendering shifts epoch seconds
-and formats a zone-less timestamp, so neither depends on
+and splits them into a date and a second of the day, so neither depends on
 ``spark.sql.session.timeZone``.
 """
 
@@ -33,21 +33,35 @@ def parse_local(col: Column | str, offset: str = LOCAL_OFFSET) -> Column:
     return F.when(c.rlike(TEXT_SHAPE), parsed)
 
 
-def local_wallclock(col: Column | str, offset: str = LOCAL_OFFSET) -> Column:
-    """An instant as a zone-less wall-clock timestamp at ``offset`` (whole seconds)."""
+def _local_day_and_second(col: Column | str, offset: str) -> tuple[Column, Column]:
+    """Local calendar date and second of the day of an instant at ``offset``, by integer arithmetic."""
     c = F.col(col) if isinstance(col, str) else col
     secs = F.unix_seconds(c) + F.lit(_offset_seconds(offset))
-    return F.timestamp_add("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    days = F.floor(secs / F.lit(86400))
+    return F.date_from_unix_date(days.cast("int")), secs - days * F.lit(86400)
 
 
-def format_local(col: Column | str, offset: str = LOCAL_OFFSET, pattern: str = TEXT_PATTERN) -> Column:
-    """An instant as local text at ``offset``."""
-    return F.date_format(local_wallclock(col, offset), pattern)
+def format_local(col: Column | str, offset: str = LOCAL_OFFSET) -> Column:
+    """An instant as local text ``yyyy-MM-dd HH:mm:ss`` at ``offset`` (whole seconds).
+
+    Built from epoch seconds with integer arithmetic and a date, so no
+    session time zone (and no daylight-saving gap in it) can shift the text.
+    """
+    day, second = _local_day_and_second(col, offset)
+    text = F.format_string("%s %02d:%02d:%02d", day.cast("string"), (second / 3600).cast("int"),
+                           ((second % 3600) / 60).cast("int"), (second % 60).cast("int"))
+    return F.when(day.isNotNull(), text)
 
 
 def local_date(col: Column | str, offset: str = LOCAL_OFFSET) -> Column:
     """The calendar date of an instant at ``offset``."""
-    return F.to_date(local_wallclock(col, offset))
+    return _local_day_and_second(col, offset)[0]
+
+
+def local_day_number(col: Column | str, offset: str = LOCAL_OFFSET) -> Column:
+    """The local date of an instant as the number ``yyyymmdd``."""
+    day = local_date(col, offset)
+    return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
 def instant_lit(value: datetime.datetime) -> Column:

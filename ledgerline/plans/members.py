@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from ledgerline.functions.text import join_fields, none_to_null, split_literal, strip_one_cr
-from ledgerline.functions.times import LOCAL_OFFSET, format_local, instant_lit, local_wallclock, parse_local
+from ledgerline.functions.times import LOCAL_OFFSET, format_local, instant_lit, local_day_number, parse_local
 from ledgerline.operators.counts import bucket_count, field_value_count, group_count
 from ledgerline.session import work_dir
 from ledgerline.sources.topics import read_table
@@ -126,7 +126,7 @@ def extract_lines(members: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     """Members with a created_time as ``$``-joined extract lines with their local day ``p_day_id``."""
     rows = members.where(F.col("created_time").isNotNull())
     fields = [F.col(c) if c != "created_time" else format_local(c, offset) for c in EXTRACT_COLUMNS]
-    day = F.date_format(local_wallclock("created_time", offset), "yyyyMMdd").cast("int")
+    day = local_day_number("created_time", offset)
     return rows.select(day.alias("p_day_id"), join_fields(fields, "$", "None").alias("value"))
 
 
