@@ -24,10 +24,13 @@ def spread_small(df: DataFrame) -> DataFrame:
     large tables already have at least as many splits as task slots and are
     left as they are, with no extra shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying context (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
