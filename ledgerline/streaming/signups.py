@@ -81,3 +81,17 @@ def watermark_drops(progress: list[dict]) -> list[tuple[int, int, int]]:
         dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in report.get("stateOperators", []))
         out.append((report["batchId"], report.get("numInputRows", 0), dropped))
     return out
+
+
+def run_with_drop_report(counts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Run a watermarked count stream to files and report each micro-batch's late drops.
+
+    Returns one row per micro-batch: ``batch_id``, ``records`` (input rows) and
+    ``dropped`` (rows the watermark discarded), taken from the query's
+    progress reports (a few numbers per batch).
+    """
+    from ledgerline.streaming.runner import finish, start_to_files
+
+    (progress,) = finish(start_to_files(counts, out, checkpoint, trigger=trigger))
+    rows = [(int(b), int(n), int(d)) for b, n, d in watermark_drops(progress)]
+    return counts.sparkSession.createDataFrame(rows, "batch_id bigint, records bigint, dropped bigint")

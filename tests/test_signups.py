@@ -145,15 +145,15 @@ def test_distinct_mobiles_estimate_is_close(spark, scratch):
 
 
 def test_watermark_drops_from_progress_match_the_batch_rule(spark, scratch):
-    from ledgerline.streaming.signups import late_drops_by_batch, watermark_drops
+    from ledgerline.streaming.signups import late_drops_by_batch, run_with_drop_report
 
     batches = [[_at(0, 10), _at(0, 50), _at(5, 0)], [_at(0, 20), _at(6, 0)], [_at(0, 30), _at(4, 30)], [_at(10, 0)]]
     folder = os.path.join(scratch, "topic")
     write_in_order([topic_rows([_signup(t) for t in b]) for b in batches], folder, "part")
     stream = stream_topic_table(spark, folder, max_files_per_trigger=1)
     counts = signups_per_window(stream, size="1 minute", delay="2 minutes", by_source=False)
-    (progress,) = finish(start_to_files(counts, f"{scratch}/out", f"{scratch}/ck"))
-    streamed = [d for _, rows, d in watermark_drops(progress) if rows]
+    report = run_with_drop_report(counts, f"{scratch}/out", f"{scratch}/ck")
+    streamed = [r["dropped"] for r in report.where("records > 0").orderBy("batch_id").collect()]
     assert streamed == [0, 0, 1, 0]
 
     stamped = spark.createDataFrame(
