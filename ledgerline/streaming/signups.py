@@ -88,7 +88,9 @@ def run_with_drop_report(counts: DataFrame, out: str, checkpoint: str, trigger:
 
     Returns one row per micro-batch: ``batch_id``, ``records`` (input rows) and
     ``dropped`` (rows the watermark discarded), taken from the query's
-    progress reports (a few numbers per batch).
+    progress reports (a few numbers per batch). Spark keeps the latest
+    ``spark.sql.streaming.numRecentProgressUpdates`` reports (100 by default);
+    raise it for runs with more micro-batches.
     """
     from ledgerline.streaming.runner import finish, start_to_files
 
