@@ -113,3 +113,29 @@ def test_decode_json_messages_with_declared_schema(spark):
                                     "partition int, offset bigint, value binary")
     got = [tuple(r) for r in decode_json_messages(records, "a bigint, b string").orderBy("offset").collect()]
     assert got == [(0, 1, 1, "x", None), (0, 2, None, None, "{'a': 1}"), (1, 3, None, None, None)]
+
+
+def test_text_folder_stream_counts_words_per_file(spark, scratch):
+    import time
+
+    from ledgerline.sources.files import stream_text_folder
+    from ledgerline.streaming.runner import finish, start_each_batch
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    # Made-up log files; the second is newer, so it is read second.
+    for i, text in enumerate(["I love Spark\nI love Hadoop\nSpark is fast\n", "fast, fast to\n"]):
+        path = os.path.join(folder, f"log{i}.txt")
+        with open(path, "w") as fh:
+            fh.write(text)
+        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
+    batches = []
+
+    def collect(batch, batch_id):
+        words = batch.selectExpr("explode(split(value, ' ')) AS word").groupBy("word").count()
+        batches.append((sorted({os.path.basename(r["file"]) for r in batch.select("file").collect()}),
+                        {r["word"]: r["count"] for r in words.collect()}))
+
+    finish(start_each_batch(stream_text_folder(spark, folder, files_per_batch=1), collect, f"{scratch}/ck"))
+    assert batches == [(["log0.txt"], {"I": 2, "love": 2, "Spark": 2, "Hadoop": 1, "is": 1, "fast": 1}),
+                       (["log1.txt"], {"fast,": 1, "fast": 1, "to": 1})]
