@@ -70,12 +70,42 @@ def change_log_writer(path: str, key: str, order: Sequence[str],
     return write
 
 
+def _read_change_log(spark, path: str, changes_schema, key: str, order: Sequence[str]) -> DataFrame:
+    """Changes of the newest base (if any) and of every batch folder written after it."""
+    batch_of = F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long")
+    try:
+        bases = spark.read.schema(changes_schema).parquet(f"{path}/base/upto=*").withColumn(
+            "_upto", F.regexp_extract(F.input_file_name(), r"upto=(\d+)", 1).cast("long"))
+        upto = bases.agg(F.max("_upto")).first()[0]
+    except AnalysisException:
+        bases, upto = None, None
+    try:
+        changes = spark.read.schema(changes_schema).parquet(f"{path}/batch_id=*").withColumn("_batch", batch_of)
+    except AnalysisException:
+        return spark.createDataFrame([], changes_schema)
+    if upto is None:
+        return changes.drop("_batch")
+    later = changes.where(F.col("_batch") > upto).drop("_batch")
+    return bases.where(F.col("_upto") == upto).drop("_upto").unionByName(later)
+
+
+def compact_change_log(spark, path: str, changes_schema, key: str, order: Sequence[str]) -> int:
+    """Reduce every change written so far to the last one per key and store it as a new base.
+
+    The base keeps each key's last change with its order values, deletes
+    included, so a later batch holding an older change is still ordered
+    against it. Nothing is deleted; returns the last batch id covered.
+    """
+    batches = spark.read.schema(changes_schema).parquet(f"{path}/batch_id=*").select(
+        F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long").alias("b"))
+    upto = batches.agg(F.max("b")).first()[0]
+    reduced = reduce_changes(_read_change_log(spark, path, changes_schema, key, order), key, order)
+    reduced.write.mode("overwrite").parquet(f"{path}/base/upto={upto}")
+    return upto
+
+
 def state_from_change_log(snapshot: DataFrame, path: str, changes_schema, key: str, order: Sequence[str],
                           kind: str = "type") -> DataFrame:
     """Current rows: ``snapshot`` merged with every change written by ``change_log_writer``."""
-    spark = snapshot.sparkSession
-    try:
-        changes = spark.read.schema(changes_schema).parquet(path)
-    except AnalysisException:
-        changes = spark.createDataFrame([], changes_schema)
+    changes = _read_change_log(snapshot.sparkSession, path, changes_schema, key, order)
     return latest_state(snapshot, changes, key, order, kind)

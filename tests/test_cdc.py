@@ -156,7 +156,7 @@ def test_capture_lag_and_repeats(spark):
 
 def test_member_merge_resumes_from_checkpoint(spark, scratch):
     from ledgerline.plans.binlog import CHANGE_ORDER, member_changes
-    from ledgerline.cdc.state import change_log_writer, state_from_change_log
+    from ledgerline.cdc.state import change_log_writer, compact_change_log, state_from_change_log
     from ledgerline.sources.topics import TOPIC_SCHEMA, stream_topic_table
     from ledgerline.streaming.runner import finish, start_each_batch
     from tables import write_in_order
@@ -189,7 +189,11 @@ def test_member_merge_resumes_from_checkpoint(spark, scratch):
     split_folder, whole_folder = f"{scratch}/split", f"{scratch}/whole"
     write_in_order(parts[:1], split_folder, "a")
     run(split_folder, f"{scratch}/r1")
-    write_in_order(parts[1:], split_folder, "b")
+    write_in_order(parts[1:2], split_folder, "b")
+    run(split_folder, f"{scratch}/r1")
+    # Compact, then keep consuming: later batches (with older, repeated changes) still order correctly.
+    assert compact_change_log(spark, f"{scratch}/r1/log", schema, "id", CHANGE_ORDER) >= 0
+    write_in_order(parts[2:], split_folder, "c")
     resumed = run(split_folder, f"{scratch}/r1")
-    write_in_order(parts, whole_folder, "c")
+    write_in_order(parts, whole_folder, "d")
     assert resumed == run(whole_folder, f"{scratch}/r2")
