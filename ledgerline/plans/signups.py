@@ -148,11 +148,13 @@ def signup_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signup_daily_distinct_mobiles_approx(spark: SparkSession, tables_dir: str,
-                                         relative_error: float = 0.02) -> DataFrame:
+                                         relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct mobile numbers per local sign-up day and app source.
 
     HyperLogLog++ sketches are built per partition and merged, so the state per
-    group is a fixed few kilobytes whatever the group size.
+    group is fixed (about 12 KB at a relative error of 0.01) whatever the group
+    size. The fine setting keeps register collisions rare, so even groups of a
+    handful of numbers stay well inside 10% of their exact count.
     """
     decoded = decode_signups(read_topic_table(spark, table_path(tables_dir, TOPIC)))
     rows = decoded.where(F.col("created_time").isNotNull() & F.col("mobile").isNotNull())
