@@ -171,3 +171,20 @@ def test_merge_table_compaction_keeps_the_state(spark, scratch):
     table.merge_batch(spark.createDataFrame([("b", 4), ("c", 5)], "k string, n int"), 2)
     table.merge_batch(spark.createDataFrame([("b", 4), ("c", 5)], "k string, n int"), 2)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 4), ("c", 5)]
+
+
+def test_distinct_mobiles_within_ten_percent_on_the_table(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.times import local_date
+    from ledgerline.sources.topics import read_topic_table, table_path
+
+    approx = plans.signup_daily_distinct_mobiles_approx(spark, sf01)
+    rows = decode_signups(read_topic_table(spark, table_path(sf01, "signup_topic"))).where(
+        F.col("created_time").isNotNull() & F.col("mobile").isNotNull())
+    exact = rows.groupBy(local_date("created_time").alias("day"), "app_source").agg(
+        F.countDistinct("mobile").alias("exact"))
+    joined = approx.join(exact, (approx.day == exact.day) & approx.app_source.eqNullSafe(exact.app_source), "full_outer")
+    assert joined.where(F.col("exact").isNull() | F.col("distinct_mobiles").isNull()).count() == 0
+    worst = joined.agg(F.max(F.abs(F.col("distinct_mobiles") - F.col("exact")) / F.col("exact"))).first()[0]
+    assert worst <= 0.1
