@@ -175,3 +175,16 @@ def test_classifier_learns_billing_words(spark, scratch):
     assert len(scored) == 40 and all(abs(sum(r["probability"]) - 1) < 1e-9 for r in scored)
     acc = text.text_classifier_accuracy(spark, scratch).collect()[0]
     assert acc["train_rows"] + acc["test_rows"] == 360 and acc["accuracy"] >= 0.9
+
+
+def test_classifier_laws_on_the_table(spark, sf01):
+    from pyspark.sql import functions as F
+
+    fit = text.text_classifier_fit(spark, sf01)
+    assert fit.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] >= 0.9
+    scored = text.text_classifier_score(spark, sf01)
+    billing = F.lower("text").rlike("refund|charge|fee|overdue|bill")
+    share = {r["b"]: r["p"] for r in scored.groupBy(billing.alias("b")).agg(
+        F.avg((F.col("prediction") == 1.0).cast("double")).alias("p")).collect()}
+    assert share[True] > 0.8 and share[False] < 0.2
+    assert text.text_classifier_accuracy(spark, sf01).first()["accuracy"] >= 0.9
