@@ -28,11 +28,6 @@ MEMBER_IMAGE_TYPES = {
     "invitation_code": "string", "used_invitation_code": "string",
 }
 
-# The eight columns the sign-up counter reads from member images.
-SIGNUP_IMAGE_COLUMNS = ["id", "mobile", "created_time", "gender", "person_id", "utm_source", "updated_time",
-                        "app_source"]
-
-
 def unsigned_decimal(text: Column) -> Column:
     """Unsigned decimal digits to decimal(20,0); anything else (signs, fractions, overflow) is null."""
     return F.when(text.rlike(r"^[0-9]{1,20}$"), text.try_cast("decimal(20,0)"))

@@ -188,3 +188,16 @@ def test_classifier_laws_on_the_table(spark, sf01):
         F.avg((F.col("prediction") == 1.0).cast("double")).alias("p")).collect()}
     assert share[True] > 0.8 and share[False] < 0.2
     assert text.text_classifier_accuracy(spark, sf01).first()["accuracy"] >= 0.9
+
+
+def test_single_extract_run_equals_its_slice(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources.topics import read_table
+
+    slices = members.member_extract_recent(spark, sf01)
+    as_of = slices.agg(F.max("slice_end")).first()[0].replace(tzinfo=UTC)
+    one_run = members.extract_recent(read_table(spark, sf01, "member").select("id", "app_source", "created_time"),
+                                     "created_time", as_of)
+    want = sorted(r["id"] for r in slices.where(F.col("slice_end") == F.lit(as_of.replace(tzinfo=None))).collect())
+    assert sorted(r["id"] for r in one_run.collect()) == want and want
