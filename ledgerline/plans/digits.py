@@ -7,14 +7,13 @@ import math
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.ml import digits, network
 from ledgerline.operators.ranking import global_rank
 from ledgerline.operators.series import smooth_series
-from ledgerline.session import work_dir
+from ledgerline.session import cut_lineage, work_dir
 from ledgerline.sources.topics import read_table
 
 SEED = 7
@@ -65,8 +64,12 @@ def digit_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _kept(df: DataFrame) -> DataFrame:
-    """Keep decoded rows that a job reads twice (a count, then the main pass) instead of decoding twice."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Materialise decoded rows that a job reads twice (a count, then the main pass) instead of decoding twice.
+
+    A reliable checkpoint in the shared checkpoint folder: it survives lost
+    executors and holds no memory after the job.
+    """
+    return cut_lineage(df)
 
 
 def _numbered_train(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
