@@ -109,10 +109,18 @@ def decode_idx_files(files: DataFrame, partitions: int | None = None) -> DataFra
             .groupBy("split", "shard").applyInPandas(_decode_shard, DECODED_SCHEMA))
 
 
-def prepare(images: DataFrame) -> DataFrame:
-    """Pixels scaled to [0, 1] as ``features`` (flat, row-major 1x28x28)."""
-    return images.select("split", "shard", "position",
-                         F.transform("pixels", lambda p: p.cast("double") / 255.0).alias("features"), "label")
+def prepare(images: DataFrame, normalize: bool = True, flatten: bool = True) -> DataFrame:
+    """Pixels as ``features``: scaled to [0, 1] unless ``normalize`` is off.
+
+    Flat row-major 784 values by default; with ``flatten`` off, a nested
+    ``1 x 28 x 28`` array (one channel of 28 rows of 28 values).
+    """
+    scale = 255.0 if normalize else 1.0
+    flat = F.transform("pixels", lambda p: p.cast("double") / F.lit(scale))
+    if not flatten:
+        rows = F.transform(F.sequence(F.lit(0), F.lit(SIDE - 1)), lambda r: F.slice(flat, r * SIDE + 1, SIDE))
+        flat = F.array(rows)
+    return images.select("split", "shard", "position", flat.alias("features"), "label")
 
 
 def one_hot(label: Column, classes: int = CLASSES) -> Column:

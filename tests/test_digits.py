@@ -217,3 +217,13 @@ def test_training_with_batch_norm_dropout_and_adam(spark, shards):
     assert len(history) == 2 and len(losses) == 2 * int(max(1, count / 5))
     assert all(np.isfinite(losses)) and {"gamma1", "beta2", "mean1", "var2"} <= set(params)
     assert all(0.0 <= h[2] <= 1.0 and 0.0 <= h[3] <= 1.0 for h in history)
+
+
+def test_prepare_layouts(spark, shards):
+    folder, truth = shards
+    decoded = plans.digit_idx_decode(spark, folder)
+    raw = {(r["split"], r["shard"], r["position"]): r["features"]
+           for r in digits.prepare(decoded, normalize=False, flatten=False).collect()}
+    for key, nested in raw.items():
+        assert len(nested) == 1 and len(nested[0]) == 28
+        assert np.array_equal(np.asarray(nested[0]), truth[key[:2]][0][key[2]].reshape(28, 28))
