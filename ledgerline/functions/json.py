@@ -67,3 +67,24 @@ def decode_json_messages(records: DataFrame, fields_ddl: str, keep: tuple[str, .
     names = [f.split()[0].strip("`") for f in fields_ddl.split(",")]
     return staged.select(*keep, *[field_or_null(F.col("_j"), n, corrupt).alias(n) for n in names],
                          corrupt.alias("corrupt"))
+
+
+def explode_json_objects(records: DataFrame, fields: list[str], keep: tuple[str, ...] = ("partition", "offset"),
+                         column: str = "value") -> DataFrame:
+    """One row per JSON object of payloads holding one object or an array of them.
+
+    ``pos`` is the 0-based index in the array (0 for a lone object); ``fields``
+    are read as text (a non-string scalar gives its JSON text). Text that is
+    not valid JSON and array elements that are not objects give no row. Each
+    payload is parsed once into a VARIANT, so arrays of mixed elements keep
+    their object elements.
+    """
+    text = F.make_valid_utf8(F.col(column).cast("string"))
+    parsed = with_parsed(records.select(*keep, text.alias("_text")), F.try_parse_json("_text"), "_doc")
+    kind = F.schema_of_variant("_doc")
+    elements = (F.when(kind.startswith("OBJECT"), F.array(F.col("_doc")))
+                .when(kind.startswith("ARRAY"), F.try_variant_get("_doc", "$", "array<variant>")))
+    exploded = (parsed.select(*keep, F.posexplode(elements).alias("pos", "_e"))
+                .where(F.schema_of_variant(F.col("_e")).startswith("OBJECT")))
+    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
+                           *[F.try_variant_get(F.col("_e"), f"$.{name}", "string").alias(name) for name in fields])

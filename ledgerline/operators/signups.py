@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import decode_json_messages, with_parsed
-from ledgerline.functions.text import decode_utf8
+from ledgerline.functions.json import decode_json_messages, explode_json_objects
 from ledgerline.functions.times import LOCAL_OFFSET, parse_local
 
 SIGNUP_FIELDS = "mobile string, name string, created_time string, app_source string"
@@ -38,24 +37,6 @@ def decode_signup_arrays(records: DataFrame, offset: str = LOCAL_OFFSET) -> Data
 
     ``pos`` is the 0-based index in the array (0 for a lone object). Text that
     is not valid JSON, and array elements that are not objects, give no row.
-    The payload is parsed once into a VARIANT, so arrays of mixed elements keep
-    their object elements.
     """
-    parsed = with_parsed(records.select("partition", "offset", "value"), F.try_parse_json(decode_utf8("value")), "_doc")
-    doc = F.col("_doc")
-    kind = F.schema_of_variant(doc)
-    elements = (F.when(kind.startswith("OBJECT"), F.array(doc))
-                .when(kind.startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>")))
-    exploded = (parsed.select("partition", "offset", F.posexplode(elements).alias("pos", "_e"))
-                .where(F.schema_of_variant(F.col("_e")).startswith("OBJECT")))
-
-    def text_field(name: str):
-        return F.try_variant_get(F.col("_e"), f"$.{name}", "string")
-
-    return exploded.select(
-        "partition", "offset", F.col("pos").cast("int").alias("pos"),
-        text_field("mobile").alias("mobile"),
-        text_field("name").alias("name"),
-        parse_local(text_field("created_time"), offset).alias("created_time"),
-        text_field("app_source").alias("app_source"),
-    )
+    rows = explode_json_objects(records, ["mobile", "name", "created_time", "app_source"])
+    return rows.withColumn("created_time", parse_local(F.col("created_time"), offset))
