@@ -130,26 +130,30 @@ def one_hot(label: Column, classes: int = CLASSES) -> Column:
     return F.when(label.between(0, classes - 1), vec)
 
 
-def max_pool(features: Column, side: int = SIDE, size: int = 2, stride: int = 2, pad: int = 0) -> Column:
+def max_pool(features: Column, side: int = SIDE, size: int = 2, stride: int = 2, pad: int = 0,
+             width: int | None = None) -> Column:
     """Window maximum over a square single-channel image stored row-major.
 
-    The output side is ``(side + 2 * pad - size) // stride + 1``; padding cells
-    count as zeros.
+    The window is ``size`` rows by ``width`` columns (``width`` defaults to
+    ``size``); each output side is ``(side + 2 * pad - window) // stride + 1``;
+    padding cells count as zeros.
     """
-    out = (side + 2 * pad - size) // stride + 1
+    height, width = size, width or size
+    out_h = (side + 2 * pad - height) // stride + 1
+    out_w = (side + 2 * pad - width) // stride + 1
 
     def cell(k):
-        top = (k / out).cast("int") * stride - pad
-        left = (k % out) * stride - pad
+        top = (k / out_w).cast("int") * stride - pad
+        left = (k % out_w) * stride - pad
         picks = []
-        for u in range(size):
-            for v in range(size):
+        for u in range(height):
+            for v in range(width):
                 row, col = top + u, left + v
                 inside = (row >= 0) & (row < side) & (col >= 0) & (col < side)
                 picks.append(F.when(inside, F.get(features, row * side + col)).otherwise(F.lit(0.0)))
         return F.greatest(*picks)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(out * out - 1)), cell)
+    return F.transform(F.sequence(F.lit(0), F.lit(out_h * out_w - 1)), cell)
 
 
 def seeded_order_key(seed: int, *columns: str) -> Column:

@@ -227,3 +227,15 @@ def test_prepare_layouts(spark, shards):
     for key, nested in raw.items():
         assert len(nested) == 1 and len(nested[0]) == 28
         assert np.array_equal(np.asarray(nested[0]), truth[key[:2]][0][key[2]].reshape(28, 28))
+
+
+def test_rectangular_pooling(spark, shards):
+    folder, _ = shards
+    prepared = plans.digit_prepare(spark, folder).limit(2)
+    feats = {(r["split"], r["shard"], r["position"]): np.asarray(r["features"]) for r in prepared.collect()}
+    pooled = prepared.select("split", "shard", "position",
+                             digits.max_pool(F.col("features"), size=2, width=3, stride=3).alias("v")).collect()
+    for r in pooled:
+        x = feats[(r["split"], r["shard"], r["position"])].reshape(28, 28)
+        expect = [[x[i:i + 2, j:j + 3].max() for j in range(0, 26, 3)] for i in range(0, 27, 3)]
+        assert np.allclose(np.asarray(r["v"]).reshape(9, 9), expect)
