@@ -25,14 +25,19 @@ def parse_object(text: Column, fields_ddl: str) -> Column:
     return F.from_json(text, f"{fields_ddl}, {CORRUPT_FIELD} string", STRICT_JSON)
 
 
+# Shape of text holding one object: "{" first and "}" last, apart from white space.
+OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+
+
 def corrupt_text(text: Column, parsed: Column) -> Column:
     """The raw text of records that are not one JSON object, else null.
 
     ``from_json`` returns a null struct (and no corrupt text) for empty or
-    blank input, so that case is handled here.
+    blank input, and stops after the first object when text follows it, so
+    both cases are caught here as well.
     """
     return (F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(parsed.isNull(), text)
+            .when(parsed.isNull() | ~text.rlike(OBJECT_SHAPE), text)
             .otherwise(parsed.getField(CORRUPT_FIELD)))
 
 

@@ -188,3 +188,10 @@ def test_distinct_mobiles_within_ten_percent_on_the_table(spark, sf01):
     assert joined.where(F.col("exact").isNull() | F.col("distinct_mobiles").isNull()).count() == 0
     worst = joined.agg(F.max(F.abs(F.col("distinct_mobiles") - F.col("exact")) / F.col("exact"))).first()[0]
     assert worst <= 0.1
+
+
+def test_text_after_an_object_is_corrupt(spark):
+    # Made up for the test: an object followed by more text, and one with trailing white space.
+    rows = spark.createDataFrame(topic_rows([b'{"mobile": "1"} junk', b'{"mobile": "2"}\n ']).to_pandas())
+    got = {r["offset"]: (r["mobile"], r["corrupt"]) for r in decode_signups(rows).collect()}
+    assert got == {0: (None, '{"mobile": "1"} junk'), 1: ("2", None)}
