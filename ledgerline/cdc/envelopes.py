@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import CORRUPT_FIELD, OBJECT_SHAPE, STRICT_JSON, with_parsed
+from ledgerline.functions.json import CORRUPT_FIELD, STRICT_JSON, object_shaped, with_parsed
 
 # Scalars are read as text and cast afterwards, so an unexpected scalar type
 # gives a null field instead of rejecting the whole envelope.
@@ -32,7 +32,7 @@ def _with_status(records: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("invalid_utf8"))
               .when(F.col("_env").isNull() | F.col("_env").getField(CORRUPT_FIELD).isNotNull()
-                    | ~F.col("value").cast("string").rlike(OBJECT_SHAPE), F.lit("invalid_json")))
+                    | ~object_shaped(F.col("value").cast("string")), F.lit("invalid_json")))
     return staged.withColumn("_reason", reason)
 
 

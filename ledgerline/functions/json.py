@@ -25,8 +25,13 @@ def parse_object(text: Column, fields_ddl: str) -> Column:
     return F.from_json(text, f"{fields_ddl}, {CORRUPT_FIELD} string", STRICT_JSON)
 
 
-# Shape of text holding one object: "{" first and "}" last, apart from white space.
-OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+def object_shaped(text: Column) -> Column:
+    """True when the text starts with "{" and ends with "}", apart from surrounding white space.
+
+    A trim and two one-character tests: no pass over the characters in between.
+    """
+    bare = F.btrim(text, F.lit(" \t\n\r"))
+    return bare.startswith("{") & bare.endswith("}")
 
 
 def corrupt_text(text: Column, parsed: Column) -> Column:
@@ -37,7 +42,7 @@ def corrupt_text(text: Column, parsed: Column) -> Column:
     both cases are caught here as well.
     """
     return (F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(parsed.isNull() | ~text.rlike(OBJECT_SHAPE), text)
+            .when(parsed.isNull() | ~object_shaped(text), text)
             .otherwise(parsed.getField(CORRUPT_FIELD)))
 
 
