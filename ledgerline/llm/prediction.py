@@ -183,12 +183,12 @@ def score(texts: DataFrame, model: Model, keep: tuple[str, ...]) -> DataFrame:
                 total += math.log10(own * before / t) if before else math.log10(1 - own)
         return len(found), n_known, base, total, [*rare], [*rare.values()]
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rare array<binary>, uses array<int>")
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([one(t, shipped.value) for t in batch], columns=["n_tokens", "n_known", "base_score", "score", "rare", "uses"])
 
-    described = F.pandas_udf(run, "n_tokens long, n_known long, base_score double, score double, rare array<binary>, uses array<int>", F.PandasUDFType.SCALAR_ITER)
-    rows = _stored(texts.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("item"), described("text").alias("is")))
+    rows = _stored(texts.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("item"), describe("text").alias("is")))
     rare = rows.select("item", F.explode(F.arrays_zip(F.col("is.rare").alias("word"), F.col("is.uses").alias("uses"))).alias("r")).select("item", "r.*")
     found = rare.join(model.words, "word").groupBy("item").agg(
         F.sum(F.when(F.col("count") > 0, F.col("uses")).otherwise(0)).alias("n_known"),
