@@ -34,7 +34,7 @@ from ledgerline.session import work_dir
 
 CONTEXT = 4
 NODES = 1 << 18
-FREQUENT = 200_000
+FREQUENT = 50_000
 #: The end sign; no word is empty.
 END = b""
 #: How much of a prediction comes from the document so far: at most, and half of that after so many words.
