@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import CORRUPT_FIELD, STRICT_JSON, object_shaped, with_parsed
+from ledgerline.functions.json import one_object, parse_object, with_parsed
 
 # Scalars are read as text and cast afterwards, so an unexpected scalar type
 # gives a null field instead of rejecting the whole envelope.
@@ -26,13 +26,12 @@ ROW_CHANGES = ["INSERT", "UPDATE", "DELETE"]
 def _with_status(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     valid_utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(F.when(valid_utf8, text), f"{ENVELOPE_FIELDS}, {CORRUPT_FIELD} string", STRICT_JSON)
+    parsed = parse_object(F.when(valid_utf8, text), ENVELOPE_FIELDS)
     staged = with_parsed(records.select("partition", "offset", "timestamp", "value", valid_utf8.alias("_utf8")),
-                         parsed, "_env")
+                         parsed, "_parsed").withColumn("_env", one_object(F.col("_parsed")))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("_utf8"), F.lit("invalid_utf8"))
-              .when(F.col("_env").isNull() | F.col("_env").getField(CORRUPT_FIELD).isNotNull()
-                    | ~object_shaped(F.col("value").cast("string")), F.lit("invalid_json")))
+              .when(F.col("_env").isNull(), F.lit("invalid_json")))
     return staged.withColumn("_reason", reason)
 
 
@@ -75,8 +74,8 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 
 def row_changes(envelopes: DataFrame) -> Column:
-    """Predicate of row-change messages (INSERT, UPDATE, DELETE that are not DDL)."""
-    return F.col("type").isin(*ROW_CHANGES) & ~F.coalesce(F.col("is_ddl"), F.lit(False))
+    """Predicate of row-change messages: INSERT, UPDATE and DELETE."""
+    return F.col("type").isin(*ROW_CHANGES)
 
 
 def qualified_name(database: Column | str = "database", table: Column | str = "table") -> Column:
@@ -144,7 +143,7 @@ def ddl_log(envelopes: DataFrame) -> DataFrame:
 
 def changes_per_hour(envelopes: DataFrame) -> DataFrame:
     """Messages and row images per commit hour (UTC), database, table and type."""
-    hour = F.window(F.timestamp_millis("es"), "1 hour").start
+    hour = F.timestamp_millis(F.col("es") - F.pmod(F.col("es"), F.lit(3_600_000)))  # null for a message without es
     images = F.coalesce(F.size("data"), F.lit(0))
     return (envelopes.groupBy(hour.alias("hour_start"), "database", "table", "type")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum(images).cast("bigint").alias("row_images")))

@@ -30,17 +30,18 @@ MEMBER_IMAGE_TYPES = {
 
 def unsigned_decimal(text: Column) -> Column:
     """Unsigned decimal digits to decimal(20,0); anything else (signs, fractions, overflow) is null."""
-    return F.when(text.rlike(r"^[0-9]{1,20}$"), text.try_cast("decimal(20,0)"))
+    return F.when(text.rlike(r"\A[0-9]{1,20}\z"), text.try_cast("decimal(20,0)"))
 
 
 def enum_labels(mysql_type: Column) -> Column:
     """The labels listed in an ``enum('a','b',...)`` type text, in order."""
-    return F.regexp_extract_all(mysql_type, F.lit(r"'((?:[^']|'')*)'"), F.lit(1))
+    quoted = F.regexp_extract_all(mysql_type, F.lit(r"'((?:[^']|'')*)'"), F.lit(1))
+    return F.transform(quoted, lambda label: F.replace(label, F.lit("''"), F.lit("'")))
 
 
 def enum_label(text: Column, labels: Column) -> Column:
     """The label at the 1-based position ``text`` within ``labels``; null when out of range."""
-    position = F.when(text.rlike(r"^[0-9]{1,9}$"), text.try_cast("int"))
+    position = F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
     return F.when(position >= 1, F.get(labels, position - 1))
 
 

@@ -16,39 +16,33 @@ STRICT_JSON = {
 }
 
 
+def _enclosed(text: Column) -> Column:
+    """``text`` as the first of two fields: unless it is one whole JSON value, the second isn't reached."""
+    return F.concat(F.lit('{"v":'), text, F.lit(',"_end":1}'))
+
+
 def parse_object(text: Column, fields_ddl: str) -> Column:
-    """Parse ``text`` as one JSON object with the declared fields plus ``_corrupt``.
+    """Parse ``text`` as one JSON object with the declared fields; take the result with ``one_object``.
 
     Missing fields are null, extra fields are ignored, and a non-string value
     in a string field gives its JSON text.
     """
-    return F.from_json(text, f"{fields_ddl}, {CORRUPT_FIELD} string", STRICT_JSON)
-
+    return F.from_json(_enclosed(text), f"v struct<{fields_ddl}>, _end int, {CORRUPT_FIELD} string", STRICT_JSON)
 
-def object_shaped(text: Column) -> Column:
-    """True when the text starts with "{" and ends with "}", apart from surrounding white space.
-
-    A trim and two one-character tests: no pass over the characters in between.
-    """
-    bare = F.btrim(text, F.lit(" \t\n\r"))
-    return bare.startswith("{") & bare.endswith("}")
 
+def one_object(parsed: Column) -> Column:
+    """What ``parse_object`` read, or null if the text was not exactly one JSON object."""
+    return F.when((parsed.getField("_end") == 1) & parsed.getField(CORRUPT_FIELD).isNull(), parsed.getField("v"))
 
-def corrupt_text(text: Column, parsed: Column) -> Column:
-    """The raw text of records that are not one JSON object, else null.
 
-    ``from_json`` returns a null struct (and no corrupt text) for empty or
-    blank input, and stops after the first object when text follows it, so
-    both cases are caught here as well.
-    """
-    return (F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(parsed.isNull() | ~object_shaped(text), text)
-            .otherwise(parsed.getField(CORRUPT_FIELD)))
+def parse_value(text: Column) -> Column:
+    """Parse ``text`` as one JSON value of any kind; take the result with ``one_value``."""
+    return F.try_parse_json(_enclosed(text))
 
 
-def field_or_null(parsed: Column, name: str, corrupt: Column) -> Column:
-    """A parsed field, forced to null when the record is corrupt."""
-    return F.when(corrupt.isNull(), parsed.getField(name))
+def one_value(parsed: Column) -> Column:
+    """What ``parse_value`` read, or null if the text was not exactly one JSON value."""
+    return F.when(F.try_variant_get(parsed, "$._end", "int") == 1, F.try_variant_get(parsed, "$.v", "variant"))
 
 
 def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -73,9 +67,10 @@ def decode_json_messages(records: DataFrame, fields_ddl: str, keep: tuple[str, .
     """
     text = F.make_valid_utf8(F.col(column).cast("string"))
     staged = with_parsed(records.select(*keep, text.alias("_text")), parse_object(F.col("_text"), fields_ddl), "_j")
-    corrupt = corrupt_text(F.col("_text"), F.col("_j"))
+    staged = staged.withColumn("_object", one_object(F.col("_j")))
+    corrupt = F.when(F.col("_object").isNull(), F.col("_text"))
     names = [f.split()[0].strip("`") for f in fields_ddl.split(",")]
-    return staged.select(*keep, *[field_or_null(F.col("_j"), n, corrupt).alias(n) for n in names],
+    return staged.select(*keep, *[F.col("_object").getField(n).alias(n) for n in names],
                          corrupt.alias("corrupt"))
 
 
@@ -90,7 +85,8 @@ def explode_json_objects(records: DataFrame, fields: list[str], keep: tuple[str,
     their object elements.
     """
     text = F.make_valid_utf8(F.col(column).cast("string"))
-    parsed = with_parsed(records.select(*keep, text.alias("_text")), F.try_parse_json("_text"), "_doc")
+    parsed = with_parsed(records.select(*keep, text.alias("_text")), parse_value(F.col("_text")), "_parsed")
+    parsed = parsed.withColumn("_doc", one_value(F.col("_parsed")))
     kind = F.schema_of_variant("_doc")
     elements = (F.when(kind.startswith("OBJECT"), F.array(F.col("_doc")))
                 .when(kind.startswith("ARRAY"), F.try_variant_get("_doc", "$", "array<variant>")))

@@ -22,7 +22,7 @@ def split_literal(col: Column | str, sep: str, limit: int = -1) -> Column:
 def strip_one_cr(col: Column | str) -> Column:
     """Remove exactly one trailing carriage return."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def none_to_null(col: Column | str, token: str = "None") -> Column:

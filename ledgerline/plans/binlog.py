@@ -10,7 +10,7 @@ from ledgerline.cdc.rows import MEMBER_IMAGE_TYPES, signup_row_images, typed_mem
 from ledgerline.cdc.state import change_log_writer, latest_state, state_from_change_log
 from ledgerline.operators.counts import group_count
 from ledgerline.session import work_dir
-from ledgerline.sources.topics import (TOPIC_SCHEMA, read_table, read_topic_table, spread_small, stream_topic_table,
+from ledgerline.sources.topics import (TOPIC_SCHEMA, read_table, read_topic_table, stream_table,
                                       table_path)
 from ledgerline.streaming.runner import finish, start_each_batch, start_to_files
 from ledgerline.streaming.windows import window_count
@@ -77,7 +77,7 @@ def binlog_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def binlog_signups_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New members per minute and app source from INSERT images, streamed with a 2-minute watermark."""
     run = work_dir(spark, "binlog_signups_per_minute")
-    records = stream_topic_table(spark, tables_dir, file_glob=f"{TOPIC}.parquet")
+    records = stream_table(spark, tables_dir, TOPIC)
     inserts = (signup_row_images(env.decode_envelopes(records))
                .where((F.col("type") == "INSERT") & F.col("created_time").isNotNull())
                .select("created_time", "app_source"))
@@ -125,10 +125,10 @@ def member_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     snapshot = read_table(spark, tables_dir, "member").select(*MEMBER_IMAGE_TYPES)
     run = work_dir(spark, "member_latest_state")
-    records = stream_topic_table(spark, tables_dir, file_glob=f"{TOPIC}.parquet")
+    records = stream_table(spark, tables_dir, TOPIC)
 
     def changes_of(batch: DataFrame) -> DataFrame:
-        envelopes = env.decode_envelopes(spread_small(batch), with_types=True).withColumnRenamed("id", "id_env")
+        envelopes = env.decode_envelopes(batch, with_types=True).withColumnRenamed("id", "id_env")
         return member_changes(envelopes, snapshot.schema)
 
     log = f"{run}/changes"

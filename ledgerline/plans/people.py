@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import with_parsed
+from ledgerline.functions.json import one_value, parse_value, with_parsed
 from ledgerline.sources.files import scan_delimited, schema_from_names
 from ledgerline.sources.topics import read_table
 
@@ -46,7 +46,7 @@ def people_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     integer (not quoted, not fractional).
     """
     lines = _lines(spark, tables_dir, "json")
-    staged = with_parsed(lines, F.try_parse_json("value"), "_v")
+    staged = with_parsed(lines, parse_value(F.col("value")), "_p").withColumn("_v", one_value(F.col("_p")))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     age = F.try_variant_get("_v", "$.age", "variant")
     return staged.select(
@@ -65,7 +65,7 @@ def people_json_dynamic(spark: SparkSession, tables_dir: str) -> DataFrame:
     object.
     """
     lines = _lines(spark, tables_dir, "json")
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("value")).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(one_value(parse_value(F.col("value")))).startswith("OBJECT"), F.lit(False))
     fields = F.when(is_object, F.array_join(F.array_sort(F.json_object_keys("value")), ","))
     return lines.groupBy(fields.alias("fields")).agg(F.count(F.lit(1)).alias("lines"))
 

@@ -9,8 +9,8 @@ from ledgerline.functions.text import split_literal
 from ledgerline.operators.counts import word_count as count_words
 from ledgerline.operators.ranking import top_k_array, top_k_rows
 from ledgerline.session import work_dir
-from ledgerline.sources.topics import read_table
-from ledgerline.streaming.runner import finish, start_to_files
+from ledgerline.sources.topics import read_table, stream_table
+from ledgerline.streaming.runner import finish_reported, start_to_files
 
 
 def two_field_lines(lines: DataFrame, column: str = "value", sep: str = " ",
@@ -49,16 +49,16 @@ def score_total_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     the two-field rows are written, and the result adds them up.
     """
     run = work_dir(spark, "score_two_field_lines")
-    lines = spark.readStream.schema("value string").option("pathGlobFilter", "score_lines.parquet").parquet(tables_dir)
+    lines = stream_table(spark, tables_dir, "score_lines", "value string")
     rows = two_field_lines(lines)
-    digits = F.col("score").rlike("^[0-9]+$")
+    digits = F.col("score").rlike(r"\A[0-9]+\z")
     observed = rows.observe(
         "score_totals",
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(digits, 1)).alias("scored"),
         F.coalesce(F.sum(F.when(digits, F.col("score").cast("decimal(38,0)"))), F.lit(0)).alias("total"),
     )
-    (progress,) = finish(start_to_files(observed, f"{run}/rows", f"{run}/checkpoint"))
+    progress = finish_reported(spark, lambda: start_to_files(observed, f"{run}/rows", f"{run}/checkpoint"))
     totals = [0, 0, 0]
     for report in progress:
         metrics = report.get("observedMetrics", {}).get("score_totals")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.signups import decode_signup_arrays, decode_signups
 from ledgerline.session import work_dir
-from ledgerline.sources.topics import read_topic_table, stream_topic_table, table_path
+from ledgerline.sources.topics import read_topic_table, stream_table, table_path
 from ledgerline.streaming.runner import finish, start_each_batch, start_to_files
 from ledgerline.streaming.signups import (encode_window_counts, late_drops_by_batch, signups_per_window,
                                           undecodable_signups)
@@ -27,7 +27,7 @@ TOPIC = "signup_topic"
 
 
 def _signup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_topic_table(spark, tables_dir, file_glob=f"{TOPIC}.parquet")
+    return stream_table(spark, tables_dir, TOPIC)
 
 
 def _run_windowed(spark: SparkSession, tables_dir: str, name: str, size: str, slide: str | None,

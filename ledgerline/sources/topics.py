@@ -15,42 +15,22 @@ TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset b
                 "timestamp timestamp, timestampType int")
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it yields fewer partitions.
-
-    A table stored as one unsplittable file (a single row group) is read by
-    one task, and so is everything fused into that task (JSON parsing,
-    typing). Such inputs are small, so a round-robin spread is cheap; scans of
-    large tables already have at least as many splits as task slots and are
-    left as they are, with no extra shuffle.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying context (remote clients) keep the scan as it is.
-        return df
-    return df.repartition(slots) if partitions < slots else df
-
-
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """All delivered records of a topic stored as a Parquet table."""
-    return spread_small(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
-def stream_topic_table(spark: SparkSession, folder: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records of a topic table folder as a stream (new files become new micro-batches).
+def stream_table(spark: SparkSession, folder: str, name: str, schema: str = TOPIC_SCHEMA,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream; new files become new micro-batches.
 
-    ``file_glob`` keeps only matching file names, so one folder can hold
-    several tables; ``max_files_per_trigger`` bounds each micro-batch.
+    The table may be one file or a folder of files. A file stream takes a
+    single file only through a pattern, hence the one-letter character class.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
@@ -84,7 +64,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """A Parquet table stored as ``<folder>/<name>.parquet`` (``spread``: see ``spread_small``)."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread_small(df) if spread else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A Parquet table stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(table_path(folder, name))

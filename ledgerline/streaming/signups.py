@@ -92,8 +92,8 @@ def run_with_drop_report(counts: DataFrame, out: str, checkpoint: str, trigger:
     ``spark.sql.streaming.numRecentProgressUpdates`` reports (100 by default);
     raise it for runs with more micro-batches.
     """
-    from ledgerline.streaming.runner import finish, start_to_files
+    from ledgerline.streaming.runner import finish_reported, start_to_files
 
-    (progress,) = finish(start_to_files(counts, out, checkpoint, trigger=trigger))
+    progress = finish_reported(counts.sparkSession, lambda: start_to_files(counts, out, checkpoint, trigger=trigger))
     rows = [(int(b), int(n), int(d)) for b, n, d in watermark_drops(progress)]
     return counts.sparkSession.createDataFrame(rows, "batch_id bigint, records bigint, dropped bigint")

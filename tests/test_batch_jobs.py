@@ -17,7 +17,7 @@ UTC = dt.timezone.utc
 
 
 def test_word_count_keeps_empty_and_glued_words(spark, scratch):
-    lines = ["I love Spark", "I  love Hadoop ", "", "Spark is fast, fast\tto"]
+    lines = ["job 7 started", "job  7 waits ", "", "disk is full, full\tagain"]
     write(pa.table({"file": ["a"] * 4, "line": pa.array(range(1, 5), pa.int32()), "value": lines}),
           scratch, "log_lines")
     got = {r["word"]: r["count"] for r in scores.word_count(spark, scratch).collect()}
@@ -25,7 +25,7 @@ def test_word_count_keeps_empty_and_glued_words(spark, scratch):
     for line in lines:
         for w in line.split(" "):
             expected[w] = expected.get(w, 0) + 1
-    assert got == expected and got[""] == 3 and got["fast,"] == 1 and got["fast\tto"] == 1
+    assert got == expected and got[""] == 3 and got["full,"] == 1 and got["full\tagain"] == 1
 
 
 def test_scores_as_text(spark, scratch):

@@ -157,7 +157,7 @@ def test_capture_lag_and_repeats(spark):
 def test_member_merge_resumes_from_checkpoint(spark, scratch):
     from ledgerline.plans.binlog import CHANGE_ORDER, member_changes
     from ledgerline.cdc.state import change_log_writer, compact_change_log, state_from_change_log
-    from ledgerline.sources.topics import TOPIC_SCHEMA, stream_topic_table
+    from ledgerline.sources.topics import TOPIC_SCHEMA, stream_table
     from ledgerline.streaming.runner import finish, start_each_batch
     from tables import write_in_order
 
@@ -180,7 +180,7 @@ def test_member_merge_resumes_from_checkpoint(spark, scratch):
     schema = prepare(spark.createDataFrame([], TOPIC_SCHEMA)).schema
 
     def run(folder, run_dir):
-        stream = stream_topic_table(spark, folder, max_files_per_trigger=1)
+        stream = stream_table(spark, folder, "*", max_files_per_trigger=1)
         finish(start_each_batch(stream, change_log_writer(f"{run_dir}/log", "id", CHANGE_ORDER, prepare),
                                 f"{run_dir}/ck"))
         return sorted(tuple(r) for r in state_from_change_log(snapshot, f"{run_dir}/log", schema, "id",

@@ -10,7 +10,7 @@ import os
 from ledgerline.operators.signups import decode_signup_arrays, decode_signups
 from ledgerline.plans import signups as plans
 from ledgerline.sinks.merge import KeyedMergeTable
-from ledgerline.sources.topics import stream_topic_table
+from ledgerline.sources.topics import stream_table
 from ledgerline.streaming.runner import finish, start_to_files
 from ledgerline.streaming.signups import encode_window_counts, signups_per_window
 from tables import topic_rows, write, write_in_order
@@ -73,7 +73,7 @@ def test_late_rows_across_micro_batches(spark, scratch):
     batches = [[_at(0, 10), _at(0, 50), _at(5, 0)], [_at(0, 20), _at(6, 0)], [_at(0, 30), _at(4, 30)], [_at(10, 0)]]
     folder = os.path.join(scratch, "topic")
     write_in_order([topic_rows([_signup(t) for t in b]) for b in batches], folder, "part")
-    stream = stream_topic_table(spark, folder, max_files_per_trigger=1)
+    stream = stream_table(spark, folder, "*", max_files_per_trigger=1)
     counts = signups_per_window(stream, size="1 minute", delay="2 minutes", by_source=False)
     q = start_to_files(counts, f"{scratch}/out", f"{scratch}/ck")
     finish(q)
@@ -87,16 +87,16 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, scratch):
               for i in range(0, len(times), 8)]
     folder = os.path.join(scratch, "topic")
     write_in_order(tables[:2], folder, "a")
-    counts = signups_per_window(stream_topic_table(spark, folder, max_files_per_trigger=1))
+    counts = signups_per_window(stream_table(spark, folder, "*", max_files_per_trigger=1))
     finish(start_to_files(counts, f"{scratch}/out", f"{scratch}/ck"))
     write_in_order(tables[2:], folder, "b")
-    counts = signups_per_window(stream_topic_table(spark, folder, max_files_per_trigger=1))
+    counts = signups_per_window(stream_table(spark, folder, "*", max_files_per_trigger=1))
     finish(start_to_files(counts, f"{scratch}/out", f"{scratch}/ck"))
     restarted = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
 
     one_pass = os.path.join(scratch, "one")
     write_in_order(tables, one_pass, "c")
-    counts = signups_per_window(stream_topic_table(spark, one_pass, max_files_per_trigger=1))
+    counts = signups_per_window(stream_table(spark, one_pass, "*", max_files_per_trigger=1))
     finish(start_to_files(counts, f"{scratch}/out1", f"{scratch}/ck1"))
     assert restarted == sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out1").collect())
 
@@ -150,7 +150,7 @@ def test_watermark_drops_from_progress_match_the_batch_rule(spark, scratch):
     batches = [[_at(0, 10), _at(0, 50), _at(5, 0)], [_at(0, 20), _at(6, 0)], [_at(0, 30), _at(4, 30)], [_at(10, 0)]]
     folder = os.path.join(scratch, "topic")
     write_in_order([topic_rows([_signup(t) for t in b]) for b in batches], folder, "part")
-    stream = stream_topic_table(spark, folder, max_files_per_trigger=1)
+    stream = stream_table(spark, folder, "*", max_files_per_trigger=1)
     counts = signups_per_window(stream, size="1 minute", delay="2 minutes", by_source=False)
     report = run_with_drop_report(counts, f"{scratch}/out", f"{scratch}/ck")
     streamed = [r["dropped"] for r in report.where("records > 0").orderBy("batch_id").collect()]

@@ -124,7 +124,7 @@ def test_text_folder_stream_counts_words_per_file(spark, scratch):
     folder = os.path.join(scratch, "logs")
     os.makedirs(folder)
     # Made-up log files; the second is newer, so it is read second.
-    for i, text in enumerate(["I love Spark\nI love Hadoop\nSpark is fast\n", "fast, fast to\n"]):
+    for i, text in enumerate(["worker 3 joined\nworker 4 joined\n", "queue, queue empty\n"]):
         path = os.path.join(folder, f"log{i}.txt")
         with open(path, "w") as fh:
             fh.write(text)
@@ -137,5 +137,5 @@ def test_text_folder_stream_counts_words_per_file(spark, scratch):
                         {r["word"]: r["count"] for r in words.collect()}))
 
     finish(start_each_batch(stream_text_folder(spark, folder, files_per_batch=1), collect, f"{scratch}/ck"))
-    assert batches == [(["log0.txt"], {"I": 2, "love": 2, "Spark": 2, "Hadoop": 1, "is": 1, "fast": 1}),
-                       (["log1.txt"], {"fast,": 1, "fast": 1, "to": 1})]
+    assert batches == [(["log0.txt"], {"worker": 2, "3": 1, "4": 1, "joined": 2}),
+                       (["log1.txt"], {"queue,": 1, "queue": 1, "empty": 1})]
