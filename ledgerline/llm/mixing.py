@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ledgerline.session import cut_lineage, work_dir
 
@@ -131,7 +132,7 @@ def number_documents(docs: DataFrame, source: str = "source", text: str = "text"
     return docs.sparkSession.read.parquet(path)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _cut(texts: pd.Series, firsts: pd.Series) -> pd.Series:
     """Each text cut before the words of these numbers; its start and end go with the outer pieces."""
     def cut(text: str, words: np.ndarray) -> list[str]:
