@@ -95,6 +95,18 @@ def merge_rare(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     pieces = [word[i : i + 1] for i in range(len(word))]
+    if len(pieces) <= 64:  # one merge at a time, which changes only the pairs beside it
+        none = len(ranks)
+        pairs = [ranks.get(a + b, none) for a, b in zip(pieces, pieces[1:])]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
+            pieces[i : i + 2] = [pieces[i] + pieces[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = ranks.get(pieces[i - 1] + pieces[i], none)
+            if i < len(pairs):
+                pairs[i] = ranks.get(pieces[i] + pieces[i + 1], none)
+        return [ranks[piece] for piece in pieces]
     while len(pieces) > 1:
         pairs = [ranks.get(a + b, len(ranks)) for a, b in zip(pieces, pieces[1:])]
         lowest = min(pairs)
