@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 #: How the vocabulary's authors split a text before they merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words merged beforehand, and the texts they are taken from. They save time and change no result.
-FREQUENT, FREQUENT_FROM = 20_000, 2_000
+FREQUENT, FREQUENT_FROM = 5_000, 2_000
 #: Words that a Python worker remembers at a time.
 REMEMBERED = 1_000_000
-BUCKETS = 1 << 15
+BUCKETS = 1 << 12
 #: Stand around each piece while it is merged; bytes are the characters below 256.
 OPEN, CLOSE = "\u0101", "\u0102"
 
@@ -83,10 +83,18 @@ def merge_word(word: Column, ranks: Column) -> Column:
 
 
 def frequent_words(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> dict[str, bytes]:
-    """Ids, as bytes, of words that are frequent in the first texts of ``docs``."""
+    """Ids, as bytes, of words that are frequent in the first texts of ``docs``.
+
+    The literal holds only the ranks of pieces that occur in these words, so that the plan stays small.
+    """
+    spark = docs.sparkSession
     words = docs.select(text).limit(FREQUENT_FROM).select(F.explode(F.regexp_extract_all(text, F.lit(f"(?U){PATTERN}"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT).select("word").repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    merged = top.select("word", merge_word(F.encode("word", "UTF-8"), rank_literal(ranks)).alias("pieces")).collect()
+    top = [row.word for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
+    longest = max(map(len, ranks), default=0)
+    inside = {w[i:j] for w in map(str.encode, top) for i in range(len(w)) for j in range(i + 1, min(len(w), i + longest) + 1)}
+    literal = rank_literal({piece: ranks[piece] for piece in inside if piece in ranks})
+    table = spark.createDataFrame([(word,) for word in top], "word string").repartition(spark.sparkContext.defaultParallelism)
+    merged = table.select("word", merge_word(F.encode("word", "UTF-8"), literal).alias("pieces")).collect()
     return {word: np.array([ranks[piece.encode("latin-1")] for piece in pieces], "<u4").tobytes() for word, pieces in merged}
 
 
