@@ -32,6 +32,7 @@ LABELS_MAGIC = 2049
 CLASSES = 10
 
 DECODED_SCHEMA = "split string, shard int, position int, pixels array<smallint>, label int"
+LABELS_SCHEMA = "split string, shard int, position int, label int"
 
 
 def _gunzip(content: bytes) -> bytes | None:
@@ -61,7 +62,7 @@ def parse_labels(data: bytes | None) -> np.ndarray | None:
     return np.frombuffer(data, dtype=np.uint8, offset=8)
 
 
-def _decode_shard(files: pd.DataFrame) -> pd.DataFrame:
+def _decode_shard(files: pd.DataFrame, with_pixels: bool = True) -> pd.DataFrame:
     images, labels = [], None
     for kind, content in zip(files["kind"], files["content"]):
         data = _gunzip(bytes(content))
@@ -71,11 +72,11 @@ def _decode_shard(files: pd.DataFrame) -> pd.DataFrame:
                 images.append(parsed)
         elif kind == "labels" and labels is None:
             labels = parse_labels(data)
-    columns = ["split", "shard", "position", "pixels", "label"]
+    columns = ["split", "shard", "position", *(["pixels"] if with_pixels else []), "label"]
     if not images:
         return pd.DataFrame({"split": pd.Series([], dtype=object), "shard": pd.Series([], dtype="int32"),
                              "position": pd.Series([], dtype="int32"), "pixels": pd.Series([], dtype=object),
-                             "label": pd.Series([], dtype="Int32")})
+                             "label": pd.Series([], dtype="Int32")})[columns]
     pixels = np.concatenate(images).astype(np.int16)
     count = pixels.shape[0]
     position = np.arange(count, dtype=np.int32)
@@ -87,14 +88,16 @@ def _decode_shard(files: pd.DataFrame) -> pd.DataFrame:
         "split": files["split"].iloc[0],
         "shard": np.int32(files["shard"].iloc[0]),
         "position": position,
-        "pixels": list(pixels),
+        "pixels": list(pixels) if with_pixels else None,
         "label": label,
     })[columns]
 
 
-def decode_idx_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
+def decode_idx_files(files: DataFrame, partitions: int | None = None, with_pixels: bool = True) -> DataFrame:
     """One row per image: split, shard, position, pixels (784 values 0..255), label (null if unpaired).
 
+    Jobs that need only labels leave the pixels out, so that these never leave the decoding task.
+
     ``files`` has ``split, kind, shard, content`` (gzip bytes), as a binary
     file listing or a table of files provides. The shuffle carries compressed
     bytes only, which adaptive execution would coalesce into very few
@@ -106,7 +109,8 @@ def decode_idx_files(files: DataFrame, partitions: int | None = None) -> DataFra
     n = partitions or files.sparkSession.sparkContext.defaultParallelism
     return (files.select("split", "kind", "shard", "content")
             .repartition(n, "split", "shard")
-            .groupBy("split", "shard").applyInPandas(_decode_shard, DECODED_SCHEMA))
+            .groupBy("split", "shard").applyInPandas(lambda group: _decode_shard(group, with_pixels),
+                                                      DECODED_SCHEMA if with_pixels else LABELS_SCHEMA))
 
 
 def prepare(images: DataFrame, normalize: bool = True, flatten: bool = True) -> DataFrame:

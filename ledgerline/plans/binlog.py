@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.cdc import envelopes as env
+from ledgerline.cdc.history import row_versions
 from ledgerline.cdc.rows import MEMBER_IMAGE_TYPES, signup_row_images, typed_member_images
 from ledgerline.cdc.state import change_log_writer, latest_state, state_from_change_log
 from ledgerline.operators.counts import group_count
@@ -35,8 +36,9 @@ def binlog_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def binlog_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable change records with the reason, also written to a quarantine table for replay."""
     bad = env.quarantine(_records(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(work_dir(spark, "binlog_quarantine"))
-    return bad
+    folder = work_dir(spark, "binlog_quarantine")
+    bad.write.parquet(folder)
+    return spark.read.schema(bad.schema).parquet(folder)
 
 
 def binlog_ddl_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def binlog_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
 CHANGE_ORDER = ["es", "ts", "id_env", "pos"]
 
 
-def member_changes(envelopes: DataFrame, snapshot_schema, database: str = MEMBER_DATABASE) -> DataFrame:
+def member_changes(envelopes: DataFrame, snapshot_schema, database: str = MEMBER_DATABASE,
+                   order: list[str] = CHANGE_ORDER) -> DataFrame:
     """Typed member row images of one database, brought to the snapshot's column types.
 
     ``envelopes`` come from ``decode_envelopes(..., with_types=True)`` with the
@@ -107,7 +110,7 @@ def member_changes(envelopes: DataFrame, snapshot_schema, database: str = MEMBER
     """
     changes = typed_member_images(envelopes.where(F.col("database") == database), keep=["es", "ts", "id_env"])
     return changes.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in snapshot_schema.fields],
-                          "type", *CHANGE_ORDER)
+                          "type", *order)
 
 
 def merged_members(snapshot: DataFrame, envelopes: DataFrame, database: str = MEMBER_DATABASE) -> DataFrame:
@@ -137,6 +140,19 @@ def member_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_from_change_log(snapshot, log, schema, "id", CHANGE_ORDER)
 
 
+def member_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each member row, with the commit times between which it was valid.
+
+    A message that was delivered more than once counts at its first delivery.
+    """
+    snapshot = read_table(spark, tables_dir, "member").select(*MEMBER_IMAGE_TYPES)
+    first = F.min(F.struct("partition", "offset", "timestamp")).alias("first")
+    records = _records(spark, tables_dir).groupBy("value").agg(first).select("value", "first.*")
+    envelopes = env.decode_envelopes(records, with_types=True).withColumnRenamed("id", "id_env")
+    changes = member_changes(envelopes, snapshot.schema, order=[*CHANGE_ORDER, "partition", "offset"])
+    return row_versions(snapshot, changes, "id", [*CHANGE_ORDER, "partition", "offset"])
+
+
 def member_profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current members per (gender, bill_status) after merging the change stream."""
     state = member_latest_state(spark, tables_dir).select("gender", "bill_status")

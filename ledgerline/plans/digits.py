@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.ml import digits, network
 from ledgerline.operators.ranking import global_rank
 from ledgerline.operators.series import smooth_series
-from ledgerline.session import cut_lineage, work_dir
+from ledgerline.session import work_dir
 from ledgerline.sources.topics import read_table
 
 SEED = 7
@@ -23,12 +23,12 @@ STORED_CONV = "conv_30x5x5"
 EPSILON = 1e-6
 
 
-def _decoded(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+def _decoded(spark: SparkSession, tables_dir: str, split: str | None = None, with_pixels: bool = True) -> DataFrame:
     files = read_table(spark, tables_dir, "digit_files")
     if split:
         # Filter the files, not the images: the filter reaches the scan and other shards are never decoded.
         files = files.where(F.col("split") == split)
-    return digits.decode_idx_files(files)
+    return digits.decode_idx_files(files, with_pixels=with_pixels)
 
 
 def digit_idx_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,39 +47,26 @@ def digit_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def digit_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each image label as a ten-value indicator vector."""
-    decoded = digit_idx_decode(spark, tables_dir)
+    decoded = _decoded(spark, tables_dir, with_pixels=False)
     return decoded.select("split", "shard", "position", "label", digits.one_hot(F.col("label")).alias("one_hot"))
 
 
 def digit_first_n(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` test images in file order (shard, then position)."""
-    test = _decoded(spark, tables_dir, "test")
+    test = _decoded(spark, tables_dir, "test", with_pixels=False)
     return test.select("shard", "position", "label").orderBy("shard", "position").limit(n)
 
 
 def digit_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded random order of the training images; each image keeps its label."""
-    train = _decoded(spark, tables_dir, "train").select("split", "shard", "position", "label")
+    train = _decoded(spark, tables_dir, "train", with_pixels=False)
     return digits.shuffle_rows(train, SEED, ["split", "shard", "position"]).select("rank", "shard", "position", "label")
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """Materialise decoded rows that a job reads twice (a count, then the main pass) instead of decoding twice.
-
-    A reliable checkpoint in the shared checkpoint folder: it survives lost
-    executors and holds no memory after the job.
-    """
-    return cut_lineage(df)
-
-
-def _numbered_train(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    prepared = _prepared(spark, tables_dir, "train")
-    return global_rank(prepared.select("shard", "position", *columns), ["shard", "position"], "number")
-
-
 def digit_sample_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One epoch of mini-batches of 100 training images drawn with replacement (seed 7)."""
-    numbered = _numbered_train(spark, tables_dir, ["label"])
+    train = _decoded(spark, tables_dir, "train", with_pixels=False).select("shard", "position", "label")
+    numbered = global_rank(train, ["shard", "position"], "number")
     count = numbered.count()
     steps = max(1, math.ceil(count / BATCH))
     drawn = digits.sample_batches(numbered, count, steps, BATCH, SEED)
@@ -109,9 +96,8 @@ def digit_network_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digit_network_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient of the mean softmax cross-entropy over all labelled training images."""
     params = {k: v for k, v in _stored(spark, tables_dir, STORED_MLP).items() if k[0] in "Wb"}
-    train = _kept(_prepared(spark, tables_dir, "train").where(F.col("label").between(0, 9)))
-    count = train.count()
-    return network.gradient(train, params, count, hidden="sigmoid")
+    train = _prepared(spark, tables_dir, "train").where(F.col("label").between(0, 9))
+    return network.gradient(train, params, hidden="sigmoid")
 
 
 def fit_standardizer(features: DataFrame, column: str = "features") -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +123,15 @@ def standardize(df: DataFrame, mean: np.ndarray, variance: np.ndarray, column: s
 
 
 def digit_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features standardised with means and variances fitted on the training images; stats are stored."""
-    prepared = _kept(digit_prepare(spark, tables_dir))
-    mean, variance = fit_standardizer(prepared.where(F.col("split") == "train"))
+    """Features standardised with means and variances fitted on the training images; stats are stored.
+
+    The images are decoded twice, which costs less than storing their features as doubles.
+    """
+    mean, variance = fit_standardizer(_prepared(spark, tables_dir, "train"))
     spark.createDataFrame([(i, float(m), float(v)) for i, (m, v) in enumerate(zip(mean, variance))],
                           "index int, mean double, variance double").write.mode("overwrite").parquet(
         work_dir(spark, "digit_standardizer"))
-    return standardize(prepared, mean, variance).select("split", "shard", "position", "features")
+    return standardize(digit_prepare(spark, tables_dir), mean, variance).select("split", "shard", "position", "features")
 
 
 def digit_convolve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +152,7 @@ def _train_run(spark: SparkSession, tables_dir: str, epochs: int = 20):
                            ["shard", "position"], "number")
     count = numbered.count()
     params, history, step_losses = network.train(numbered, count, prepared, epochs=epochs, batch=BATCH,
-                                                 lr=0.01, seed=SEED, hidden="relu")
+                                                 lr=0.01, seed=SEED)
     run = work_dir(spark, "digit_network_train")
     network.params_table(spark, params, "mlp_784_50_100_10_trained").write.mode("overwrite").parquet(f"{run}/model")
     spark.createDataFrame([("train", i, float(v)) for i, v in enumerate(step_losses)],

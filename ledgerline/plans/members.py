@@ -110,16 +110,15 @@ def member_json_messages(members: DataFrame, offset: str = LOCAL_OFFSET) -> Data
     return members.select(F.col("id").cast("string").alias("key"), value.alias("value"))
 
 
-def member_publish_json(spark: SparkSession, tables_dir: str, partitions: int = 16) -> DataFrame:
+def member_publish_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member row as one JSON message keyed by id, written to the member topic table.
 
     Messages are hash-partitioned by key, as a keyed topic producer places them.
     """
     messages = member_json_messages(_members(spark, tables_dir).select(*MEMBER_COLUMNS))
-    (messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
-     .repartition(partitions, "partition").write.mode("overwrite")
-     .parquet(work_dir(spark, "member_topic")))
-    return messages
+    topic = work_dir(spark, "member_topic")
+    messages.repartition("key").write.parquet(topic)
+    return spark.read.schema(messages.schema).parquet(topic)
 
 
 def extract_lines(members: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
@@ -130,17 +129,16 @@ def extract_lines(members: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     return rows.select(day.alias("p_day_id"), join_fields(fields, "$", "None").alias("value"))
 
 
-def day_extract_write(spark: SparkSession, tables_dir: str, target: str | None = None,
-                      files_per_day: int = 4) -> DataFrame:
+def day_extract_write(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write members as daily $-separated extract lines, one text folder per local creation day.
 
-    Rows are spread by (day, hash of the line) into ``files_per_day`` files per
-    day, so a day holding a large share of all members is written by several
-    tasks. Dynamic partition overwrite replaces only the days being written.
+    Rows are gathered by day, and a large day is split among several tasks by
+    its size. Dynamic partition overwrite replaces only the days being written.
+    The lines returned come from the members, because a line break inside a
+    name would split its line when read back.
     """
     lines = extract_lines(_members(spark, tables_dir).select(*EXTRACT_COLUMNS))
-    spread = F.pmod(F.xxhash64("value"), F.lit(files_per_day))
-    (lines.repartition("p_day_id", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (lines.hint("rebalance", "p_day_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("p_day_id").text(target or work_dir(spark, "day_extract")))
     return lines
 

@@ -22,6 +22,7 @@ from ledgerline.streaming.signups import (encode_window_counts, late_drops_by_ba
 from ledgerline.functions.text import decode_utf8
 from ledgerline.functions.times import local_date
 from ledgerline.sinks.merge import KeyedMergeTable
+from ledgerline.sinks.streams import decode_count_messages
 
 TOPIC = "signup_topic"
 
@@ -85,17 +86,38 @@ def signups_per_five_minutes(spark: SparkSession, tables_dir: str,
     return table.read()
 
 
-def signup_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute counts by source as count-topic messages (key, value), written to a topic table.
+def _publish_counts(spark: SparkSession, tables_dir: str) -> str:
+    """Write the count topic and return its folder.
 
-    The messages are appended to ``<run>/count_topic`` by the same exactly-once
-    file stream that closes the windows.
+    The messages are appended by the same exactly-once file stream that closes the windows.
     """
     run = work_dir(spark, "signup_count_messages")
     counts = signups_per_window(_signup_stream(spark, tables_dir))
     messages = encode_window_counts(counts)
     finish(start_to_files(messages, f"{run}/count_topic", f"{run}/checkpoint", mode="append"))
-    return spark.read.parquet(f"{run}/count_topic")
+    return f"{run}/count_topic"
+
+
+def signup_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute counts by source as count-topic messages (key, value), written to a topic table."""
+    return spark.read.parquet(_publish_counts(spark, tables_dir))
+
+
+def load_count_messages(messages: DataFrame, run_dir: str) -> DataFrame:
+    """Merge a stream of count messages into a table with one row per window start and source.
+
+    A window's count only grows, so its greatest count stands: neither the
+    order of the messages nor repeats change the table.
+    """
+    table = KeyedMergeTable(messages.sparkSession, f"{run_dir}/table", keys=["window_start", "app_source"], order="count")
+    finish(start_each_batch(decode_count_messages(messages), table.merge_batch, f"{run_dir}/checkpoint"))
+    return table.read()
+
+
+def signup_count_messages_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count topic's messages, loaded into a keyed table of typed counts."""
+    topic = spark.readStream.schema("key string, value string").parquet(_publish_counts(spark, tables_dir))
+    return load_count_messages(topic, work_dir(spark, "signup_count_messages_load"))
 
 
 def signup_counts_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Each micro-batch is written to its own folder ``batch_id=<n>`` with overwrite,
 so a batch that is replayed after a failure replaces its earlier write instead
 of adding to it. Reading takes, per key, the row of the highest batch id: the
-state after merging every batch in order. Null key values form their own key
+state after merging every batch in order. With an ``order`` column, the row of
+its greatest value stands instead, whichever batch brought it. Null key values form their own key
 (null matches only null), as ``GROUP BY`` treats them.
 
 A long-running stream accumulates batch folders; ``compact`` writes the
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 class KeyedMergeTable:
     """Upsert target for ``foreachBatch``: ``merge_batch`` per batch, ``read`` for the current table."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str = "batch_id"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.order = order
         self.columns: list[str] | None = None
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +56,7 @@ class KeyedMergeTable:
         if base is not None:
             written = written.unionByName(base.withColumn("batch_id", F.lit(upto).cast("long")))
         values = [c for c in columns if c not in self.keys]
-        latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
+        latest = F.max_by(F.struct(*values), F.col(self.order)).alias("_row")
         return (written.groupBy(*self.keys).agg(latest)
                 .select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values])
                 .select(*columns))

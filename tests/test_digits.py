@@ -100,7 +100,7 @@ def test_gradient_matches_central_differences(spark):
                                  "features array<double>, label int")
     for parts in (1, 5):
         got = {(r["name"], r["index"]): r["grad"]
-               for r in network.gradient(rows.repartition(parts), params, len(x)).collect()}
+               for r in network.gradient(rows.repartition(parts), params).collect()}
         for name, value in params.items():
             for idx in range(value.size):
                 plus = {k: v.copy() for k, v in params.items()}
@@ -163,60 +163,57 @@ def test_padded_strided_convolution_and_pooling(spark, shards):
         assert np.allclose(np.asarray(r["v"]).reshape(14, 14), expect)
 
 
-def test_weight_decay_in_gradient_and_loss(spark):
-    rng = np.random.default_rng(9)
-    params = {"W1": rng.normal(size=(4, 3)), "b1": rng.normal(size=3), "W2": rng.normal(size=(3, 3)),
-              "b2": rng.normal(size=3), "W3": rng.normal(size=(3, 10)), "b3": rng.normal(size=10)}
-    rows = spark.createDataFrame([([float(v) for v in rng.normal(size=4)], int(rng.integers(0, 10))) for _ in range(20)],
-                                 "features array<double>, label int")
-    plain = {(r["name"], r["index"]): r["grad"] for r in network.gradient(rows, params, 20).collect()}
-    decayed = {(r["name"], r["index"]): r["grad"] for r in network.gradient(rows, params, 20, weight_decay=0.1).collect()}
-    for (name, idx), g in plain.items():
-        extra = 0.1 * params[name].ravel()[idx] if name.startswith("W") else 0.0
-        assert abs(decayed[(name, idx)] - g - extra) < 1e-12
-
-
-def _block_loss(params, x, labels, rng_seed, dropout):
-    logits, _ = network.forward_blocks(params, x, "relu", batch_norm=True, dropout=dropout, train=True,
-                                       rng=np.random.default_rng(rng_seed))
-    p = network.softmax(logits)
-    # Plain cross-entropy: the analytic gradient (p - t) / N has no 1e-7 guard term.
-    return -np.mean(np.log(p[np.arange(len(labels)), labels]))
-
-
-@pytest.mark.parametrize("dropout", [0.0, 0.3])
-def test_batch_norm_and_dropout_gradients(dropout):
-    rng = np.random.default_rng(11)
-    params = network.init_params((5, 4, 3, 10), 3)
-    params.update({"gamma1": rng.normal(1, 0.1, 4), "beta1": rng.normal(0, 0.1, 4),
-                   "gamma2": rng.normal(1, 0.1, 3), "beta2": rng.normal(0, 0.1, 3)})
-    x = rng.normal(size=(16, 5))
-    labels = rng.integers(0, 10, 16)
-    logits, caches = network.forward_blocks(params, x, "relu", True, dropout, True, np.random.default_rng(5))
-    probs = network.softmax(logits)
-    probs[np.arange(16), labels] -= 1.0
-    grads = network.backward_blocks(params, caches, probs / 16, "relu", True)
-    for name, value in params.items():
-        for idx in range(value.size):
-            plus = {k: v.copy() for k, v in params.items()}
-            minus = {k: v.copy() for k, v in params.items()}
-            plus[name].ravel()[idx] += 1e-5
-            minus[name].ravel()[idx] -= 1e-5
-            numeric = (_block_loss(plus, x, labels, 5, dropout) - _block_loss(minus, x, labels, 5, dropout)) / 2e-5
-            assert abs(grads[name].ravel()[idx] - numeric) < 1e-5, (name, idx)
-
-
-def test_training_with_batch_norm_dropout_and_adam(spark, shards):
-    folder, _ = shards
+def test_training_matches_numpy(spark, shards):
+    """Twenty epochs of steps, replayed with the same draws."""
+    folder, truth = shards
     prepared = plans.digit_prepare(spark, folder).where(F.col("label").between(0, 9))
-    numbered = global_rank(prepared.where(F.col("split") == "train").select("shard", "position", "features", "label"),
-                           ["shard", "position"], "number")
-    count = numbered.count()
-    params, history, losses = network.train(numbered, count, prepared, layers=(784, 8, 6, 10), epochs=2, batch=5,
-                                            optimizer="adam", batch_norm=True, dropout=0.2, weight_decay=0.01)
-    assert len(history) == 2 and len(losses) == 2 * int(max(1, count / 5))
-    assert all(np.isfinite(losses)) and {"gamma1", "beta2", "mean1", "var2"} <= set(params)
-    assert all(0.0 <= h[2] <= 1.0 and 0.0 <= h[3] <= 1.0 for h in history)
+    train = prepared.where(F.col("split") == "train")
+    numbered = global_rank(train.select("shard", "position", "features", "label"), ["shard", "position"], "number")
+    rows = numbered.orderBy("number").collect()
+    x, labels = np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows])
+    got, history, losses = network.train(numbered, len(rows), prepared, layers=(784, 6, 5, 10), batch=5, lr=0.05)
+
+    params, expected = network.init_params((784, 6, 5, 10), 7), []
+    for step in range(20 * max(1, len(rows) // 5)):
+        at = digits.draw_numbers(7, step, 5, len(rows))
+        outs = network.forward(params, x[at], "relu")
+        probs = np.exp(outs[-1] - outs[-1].max(axis=1, keepdims=True))
+        probs /= probs.sum(axis=1, keepdims=True)
+        expected.append(-np.log(probs[range(5), labels[at]] + 1e-7).mean())
+        grads = network.backward(params, outs, (probs - np.eye(10)[labels[at]]) / 5, "relu")
+        params = {n: v - 0.05 * grads[n] for n, v in params.items()}
+    assert np.allclose(losses, expected) and all(np.allclose(got[n], v) for n, v in params.items())
+    assert [h[0] for h in history] == list(range(1, 21))
+    right = (network.forward(params, x, "relu")[-1].argmax(axis=1) == labels).mean()
+    assert abs(history[-1][2] - right) < 1e-9
+
+
+def test_scores_accuracy_and_losses_match_numpy(spark, shards):
+    folder, _ = shards
+    images = plans.digit_prepare(spark, folder).collect()
+    params = network.init_params((784, 6, 5, 10), 3)
+    scored = network.score(plans.digit_prepare(spark, folder), params)
+    got = {(r["split"], r["shard"], r["position"]): (r["scores"], r["top_class"]) for r in scored.collect()}
+
+    def sigmoid(v):
+        return 1 / (1 + np.exp(-v))
+
+    splits = {}
+    for r in images:
+        h = np.array(r["features"])
+        for i in (1, 2, 3):
+            h = sigmoid(h @ params[f"W{i}"] + params[f"b{i}"])
+        scores, top = got[(r["split"], r["shard"], r["position"])]
+        assert np.allclose(scores, h) and top == h.argmax()
+        if r["label"] is not None:
+            splits.setdefault(r["split"], []).append((h, r["label"]))
+    accuracy = {r["split"]: (r["rows"], r["accuracy"]) for r in network.accuracy(scored).collect()}
+    losses = {r["split"]: (r["cross_entropy"], r["squared_error"]) for r in network.loss(scored).collect()}
+    for split, rows in splits.items():
+        assert accuracy[split] == (len(rows), pytest.approx(np.mean([h.argmax() == t for h, t in rows])))
+        entropy = -np.mean([np.log(h[t] + 1e-7) for h, t in rows])
+        squares = 0.5 * sum(((h - np.eye(10)[t]) ** 2).sum() for h, t in rows)
+        assert losses[split] == pytest.approx((entropy, squares))
 
 
 def test_prepare_layouts(spark, shards):

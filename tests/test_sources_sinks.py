@@ -1,15 +1,12 @@
-"""Readers and writers: day folders, positional files, count messages, optimizers, text batches."""
+"""Readers and writers: day folders, positional files, count messages, text batches."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.ml.network import Optimizer
 from ledgerline.operators.counts import field_value_count
 from ledgerline.plans import members
 from ledgerline.sinks.streams import decode_count_messages, text_batches, to_messages
@@ -68,24 +65,6 @@ def test_idx_names(spark):
     assert got == [("test", "labels", 0), ("train", "images", 3)]
 
 
-@pytest.mark.parametrize("kind", Optimizer.KINDS)
-def test_optimizers_descend_a_bowl(kind):
-    rule = Optimizer(kind, lr=0.1)
-    params = {"W1": np.array([[3.0, -2.0]])}
-    start = float((params["W1"] ** 2).sum())
-    for _ in range(50):
-        params = rule.update(params, {"W1": 2 * params["W1"]})
-    assert float((params["W1"] ** 2).sum()) < start
-
-
-def test_nesterov_and_adam_first_steps():
-    g = {"W1": np.array([1.0])}
-    nesterov = Optimizer("nesterov", lr=0.1).update({"W1": np.array([0.0])}, g)["W1"][0]
-    assert np.isclose(nesterov, 0.81 * -0.1 - 1.9 * 0.1)
-    adam = Optimizer("adam").update({"W1": np.array([0.0])}, g)["W1"][0]
-    assert np.isclose(adam, -0.001 * np.sqrt(1 - 0.999) / (1 - 0.9) * 0.1 / (np.sqrt(0.001) + 1e-7))
-
-
 def test_queued_batches_count_remainders_per_batch(spark, scratch):
     from ledgerline.sources.files import write_stream_batches
     from ledgerline.streaming.logs import per_batch_bucket_count
