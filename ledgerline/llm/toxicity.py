@@ -82,16 +82,12 @@ def kneser_ney_ratios(counts: list[tuple[str, int, int]]) -> Model:
                 kinds[c][window[:-1]] += 1
 
     # Shared orders below: in how many ways a window continues something longer.
-    before: list[Counter] = []
-    level = {window for window, *_ in counts}
-    for _ in range(HISTORY + 1):
-        level_counts = Counter(w[1:] for w in level if len(w) > 1)
-        before.append(level_counts)
-        level = set(level_counts)
-    continued: Counter = Counter()
-    for level_counts in before:
-        for w, n in level_counts.items():
-            continued[w] = max(continued[w], n)
+    continued: dict[str, int] = {}
+    level = Counter(window[1:] for window, *_ in counts if len(window) > 1)
+    while level:
+        for w, n in level.items():
+            continued[w] = max(continued.get(w, 0), n)
+        level = Counter(w[1:] for w in level if len(w) > 1)
     below_total, below_kinds = Counter(), Counter()
     for w, n in continued.items():
         below_total[w[:-1]] += n
@@ -105,7 +101,7 @@ def kneser_ney_ratios(counts: list[tuple[str, int, int]]) -> Model:
             history = window[:-1]
             lower = shared(window[1:]) if history else 1 / letters
             total = below_total[history]
-            known[window] = (max(continued[window] - DISCOUNT, 0) + DISCOUNT * below_kinds[history] * lower) / total if total else lower
+            known[window] = (max(continued.get(window, 0) - DISCOUNT, 0) + DISCOUNT * below_kinds[history] * lower) / total if total else lower
         return known[window]
 
     def left(c: int, history: str) -> float:
