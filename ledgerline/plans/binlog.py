@@ -9,6 +9,7 @@ from ledgerline.cdc import envelopes as env
 from ledgerline.cdc.history import row_versions
 from ledgerline.cdc.rows import MEMBER_IMAGE_TYPES, signup_row_images, typed_member_images
 from ledgerline.cdc.state import change_log_writer, latest_state, state_from_change_log
+from ledgerline.functions.times import local_date
 from ledgerline.operators.counts import group_count
 from ledgerline.session import work_dir
 from ledgerline.sources.topics import (TOPIC_SCHEMA, read_table, read_topic_table, stream_table,
@@ -153,6 +154,21 @@ def member_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_versions(snapshot, changes, "id", [*CHANGE_ORDER, "partition", "offset"])
 
 
+def member_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members per sign-up week and week of login, beside the size of the whole sign-up week.
+
+    Logins come from every version of a member's row, also of members deleted
+    later. Weeks start on Monday, local time.
+    """
+    history = member_change_history(spark, tables_dir).where(F.col("created_time").isNotNull())
+    weeks = history.select("id", F.trunc(local_date("created_time"), "week").alias("cohort_week"),
+                           F.trunc(local_date("last_login_time"), "week").alias("login_week")).distinct()
+    cohorts = weeks.groupBy("cohort_week").agg(F.count_distinct("id").alias("cohort_members"))
+    active = weeks.where(F.col("login_week").isNotNull()).groupBy("cohort_week", "login_week").agg(
+        F.count("*").alias("active_members"))
+    return active.join(cohorts, "cohort_week").select("cohort_week", "login_week", "cohort_members", "active_members")
+
+
 def member_profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current members per (gender, bill_status) after merging the change stream."""
     state = member_latest_state(spark, tables_dir).select("gender", "bill_status")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from helpers import as_bag
@@ -73,3 +73,22 @@ def test_running_count_restarts(spark, sf001):
     folder, run = logs.stage_log_folder(spark, sf001), logs.work_dir(spark, "restart")
     first = streams.running_word_count(streams.stream_log_folder(spark, folder), run).collect()
     assert first and as_bag(first) == as_bag(streams.running_word_count(streams.stream_log_folder(spark, folder), run).collect())
+
+
+def test_weekly_retention(spark, sf001):
+    cohorts, pairs = {}, {}
+
+    def monday(at):
+        day = (at + timedelta(hours=8)).date()
+        return day - timedelta(days=day.weekday())
+
+    # Seconds since 1970 keep the comparison free of this machine's time zone.
+    history = binlog.member_change_history(spark, sf001).selectExpr("id", "unix_seconds(created_time) c", "unix_seconds(last_login_time) l")
+    for member, created, login in history.collect():
+        if created is not None:
+            week = monday(datetime(1970, 1, 1) + timedelta(seconds=created))
+            cohorts.setdefault(week, set()).add(member)
+            if login is not None:
+                pairs.setdefault((week, monday(datetime(1970, 1, 1) + timedelta(seconds=login))), set()).add(member)
+    expected = [(*weeks, len(cohorts[weeks[0]]), len(members)) for weeks, members in pairs.items()]
+    assert expected and as_bag(binlog.member_weekly_retention(spark, sf001).collect()) == as_bag(expected)
