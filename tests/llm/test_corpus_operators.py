@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -192,3 +193,11 @@ def test_every_template_is_found_and_nothing_else(spark, docs):
     table = docs.select("doc_id", "text").union(spark.createDataFrame([*notices, (2000, "Their permission to license plates was copyright news.")], "doc_id long, text string"))
     found = {r.row.doc_id: (r.paragraph, r.family) for r in licences.find_notices(table).collect()}
     assert found == {1000 + i: (1, family) for i, (family, _) in enumerate(licences.TEMPLATES)}
+
+
+def test_wrapped_notices_are_found(spark, docs):
+    # Each template as it stands in a made-up source file: wrapped, behind comment signs.
+    wrapped = ["\n".join(f" * {line}" for line in textwrap.wrap(text, width)) for width in (72, 30) for _, text in licences.TEMPLATES]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, f"Some words before.\n{text}\nAnd after.") for i, text in enumerate(wrapped)], "doc_id long, text string"))
+    found = sorted((r.row.doc_id, r.family) for r in licences.find_notices(table).collect())
+    assert found == [(1000 + i, family) for i, (family, _) in enumerate(licences.TEMPLATES * 2)]
