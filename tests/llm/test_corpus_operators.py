@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -118,9 +119,12 @@ def test_similar_texts_equal_all_pairs_compared(docs, nothing):
 
 
 def test_partial_matching_is_a_distribution_and_adapts(docs, nothing):
-    trie = prediction.build_trie(Counter(w[-n:] for word in (b"abba", b"abab", b"ba") for w in prediction.windows(word) for n in range(1, len(w) + 1)).items())
-    for context in (b"", b"a", b" ab", b"zz"):
-        assert sum(10 ** trie.last_byte(context + bytes([b])) for b in range(256)) == pytest.approx(1, abs=1e-6)
+    counts = Counter(n for text in ("abba abab ba", "ab") for n in prediction.windows(prediction.tokens(text)).tolist())
+    contexts = [int.from_bytes(c, "big") for c in (b"\n\n\n\n", b" aba", b"zzab", b"zzzz")]
+    every = {context << 8 | byte: 0 for context in contexts for byte in range(256)} | counts
+    chances = {r.node: r.chance for r in prediction.window_chances(docs.sparkSession.createDataFrame([*every.items()], "node long, count long")).collect()}
+    for context in contexts:
+        assert sum(10 ** chances[context << 8 | byte] for byte in range(256)) == pytest.approx(1, abs=1e-6)
     texts = docs.withColumn("training", F.col("doc_id") % 2 == 0)
     scored = {r.doc_id: r for r in prediction.score(texts, prediction.fit(texts), ("doc_id", "text")).collect()}
     assert len(scored) == docs.count() - 1 and all(r.score < 0 for r in scored.values())
@@ -130,6 +134,41 @@ def test_partial_matching_is_a_distribution_and_adapts(docs, nothing):
     assert prediction.score(none, prediction.fit(none), ("doc_id",)).count() == 0
 
 
+def test_scores_come_from_running_text_however_little_is_at_hand(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "the dog sat on the cat", "a cat the mat sat on", "x" * 900, "the the the quokka the quokka"]
+    counts: Counter = Counter()
+    for text in texts[:3]:
+        marked = b"\n\n\n\n" + text.encode() + b" \n"
+        counts.update(marked[i - n : i + 1] for i in range(4, len(marked)) for n in range(5))
+
+    def chance(context, byte):
+        shorter = (lambda b: chance(context[1:], b)) if context else (lambda b: 1 / 256)
+        after = {n[-1]: c for n, c in counts.items() if n[:-1] == context}
+        if byte in after:
+            return after[byte] / (sum(after.values()) + len(after))
+        return shorter(byte) * (len(after) / (sum(after.values()) + len(after)) / (1 - sum(map(shorter, after))) if after else 1)
+
+    def plain(text):
+        marked, total, seen = b"\n\n\n\n", 0.0, []
+        for word in [*text.encode().split(), b""]:
+            spelled = 0.0
+            for byte in word + (b" " if word else b"\n"):
+                spelled += math.log10(chance(marked[-4:], byte))
+                marked += bytes([byte])
+            own = prediction.ADAPT * len(seen) / (len(seen) + prediction.ADAPT_WORDS)
+            share = own * seen.count(word) / max(len(seen), 1)
+            total += math.log10(share + (1 - own) * 10**spelled) if share else math.log10(1 - own) + spelled
+            seen.append(word)
+        return total
+
+    table = spark.createDataFrame([(i, t, i < 3) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")
+    model = prediction.fit(table)
+    for at_hand in (1 << 18,):
+        monkeypatch.setattr(prediction, "FREQUENT_WINDOWS", at_hand)
+        found = {r.doc_id: r.score for r in prediction.score(table, model, ("doc_id",)).collect()}
+        assert found == pytest.approx({i: plain(t) for i, t in enumerate(texts)})
+
+
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(docs, nothing):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
