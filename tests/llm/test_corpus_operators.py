@@ -163,7 +163,7 @@ def test_scores_come_from_running_text_however_little_is_at_hand(spark, monkeypa
 
     table = spark.createDataFrame([(i, t, i < 3) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")
     model = prediction.fit(table)
-    for at_hand in (1 << 18,):
+    for at_hand in (1 << 18, 5):
         monkeypatch.setattr(prediction, "FREQUENT_WINDOWS", at_hand)
         found = {r.doc_id: r.score for r in prediction.score(table, model, ("doc_id",)).collect()}
         assert found == pytest.approx({i: plain(t) for i, t in enumerate(texts)})
