@@ -165,6 +165,7 @@ def test_scores_come_from_running_text_however_little_is_at_hand(spark, monkeypa
     model = prediction.fit(table)
     for at_hand in (1 << 18, 5):
         monkeypatch.setattr(prediction, "FREQUENT_WINDOWS", at_hand)
+        monkeypatch.setattr(prediction, "FREQUENT", at_hand)
         found = {r.doc_id: r.score for r in prediction.score(table, model, ("doc_id",)).collect()}
         assert found == pytest.approx({i: plain(t) for i, t in enumerate(texts)})
 
