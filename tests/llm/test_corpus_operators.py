@@ -241,3 +241,24 @@ def test_wrapped_notices_are_found(spark, docs):
     table = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, f"Some words before.\n{text}\nAnd after.") for i, text in enumerate(wrapped)], "doc_id long, text string"))
     found = sorted((r.row.doc_id, r.family) for r in licences.find_notices(table).collect())
     assert found == [(1000 + i, family) for i, (family, _) in enumerate(licences.TEMPLATES * 2)]
+
+
+def test_large_token_files_are_read_in_parts(spark, scratch):
+    ids = np.arange(1000) % 10
+    with open(os.path.join(scratch, "a b%20c"), "wb") as file:
+        file.write(ids.astype("<u2").tobytes())
+    limit = "spark.sql.sources.binaryFile.maxLength"  # of a file that is read as one row
+    spark.conf.set(limit, "100")
+    try:
+        found = token_files.count_tokens(spark, scratch, separator=9, block_tokens=7).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sorted(r[1:] for r in found) == [(i, 10 * i, 9, True) for i in range(100)]
+
+
+def test_files_of_a_store_that_only_spark_reads_are_counted(spark, scratch, monkeypatch):
+    with open(os.path.join(scratch, "a"), "wb") as file:
+        file.write((np.arange(100) % 10).astype("<u2").tobytes())
+    monkeypatch.setattr(token_files, "_readable", lambda file: False)
+    found = token_files.count_tokens(spark, scratch, separator=9, block_tokens=7).collect()
+    assert sorted(r[1:] for r in found) == [(i, 10 * i, 9, True) for i in range(10)]
