@@ -1,11 +1,12 @@
 """Derived records of a web archive: metadata and plain text for every response.
 
 The input is one WARC record for each row. A response gives two records that refer to it: a metadata record
-with the headers that came with the page, its title and a digest of its body, and a conversion record with the
-text a reader sees. Their identifiers are made from the response's own, so a rerun gives the same records.
+with all headers that came with the page, the archive's own fields about it, its title and a digest of its body,
+and a conversion record with the text a reader sees. Bodies sent in chunks or compressed are decoded first. Their identifiers are made from the response's own, so a rerun gives the same records.
 
 Odd input: records of other types, null, and bytes that are no WARC record give nothing. A body that isn't
-valid in its character set is decoded with replacement characters. A response without a body gives an
+valid in its character set is decoded with replacement characters. A body that isn't coded as its headers say
+(many archives store it decoded) is taken as it is, and of a damaged one what can be read. A response without a body gives an
 empty text. Repeated responses give repeated records. An empty table gives an empty result.
 """
 
@@ -15,10 +16,12 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 RECORD = "record_type string, record_id string, refers_to string, target_uri string, record_date string, content_type string, source_digest string, block_digest string, block string"
@@ -30,10 +33,74 @@ _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 
-def headers(block: bytes) -> dict[str, str]:
-    """Header fields by their names in lower case; lines that continue a field belong to it."""
+#: Fields of a response that its derived records hold in columns of their own, or that describe its block alone.
+_OWN = {"warc-type", "warc-record-id", "warc-target-uri", "warc-date", "content-type", "content-length"}
+
+
+def headers(block: bytes) -> list[tuple[str, str]]:
+    """Header fields in order, with their names in lower case; lines that continue a field belong to it."""
     lines = re.sub(rb"\r?\n[ \t]+", b" ", block).decode("utf-8", "replace").splitlines()
-    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines[1:]) if colon}
+    return [(name.strip().lower(), value.strip()) for name, colon, value in (line.partition(":") for line in lines[1:]) if colon]
+
+
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+
+
+def join_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks, each behind its size."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        n = int(size[1], 16)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n
+        at += 2 if body[at : at + 2] == b"\r\n" else 1
+        if not n:
+            break
+    return b"".join(parts) if parts else body
+
+
+def inflate(body: bytes) -> bytes:
+    """The content of a gzip or deflate body, with or without a header, in one or more members."""
+    for bits in (47, -15):
+        out, rest = [], body
+        try:
+            while rest:
+                member = zlib.decompressobj(bits)
+                # Small pieces, so that what stands before damaged bytes is kept.
+                for at in range(0, len(rest), 1024):
+                    out.append(member.decompress(rest[at : at + 1024]))
+                    if member.eof:
+                        break
+                rest = member.unused_data + rest[at + 1024 :]
+        except zlib.error:
+            pass
+        if any(out):
+            return b"".join(out)
+    return body
+
+
+def _unpack(body: bytes, kind: str) -> bytes:
+    out = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(body), kind) as stream:
+            while part := stream.read(1 << 16):
+                out.append(part)
+    except (pa.ArrowException, OSError):
+        pass
+    return b"".join(out) or body
+
+
+_DECODERS = {
+    "chunked": join_chunks, "gzip": inflate, "x-gzip": inflate, "deflate": inflate,
+    "br": lambda body: _unpack(body, "brotli"), "zstd": lambda body: _unpack(body, "zstd"),
+}
+
+
+def decode(body: bytes, sent: list[tuple[str, str]], field: str) -> bytes:
+    """``body`` without the codings that the header ``field`` lists, the last one undone first."""
+    for coding in reversed([c.strip().lower() for name, value in sent if name == field for c in value.split(",")]):
+        body = _DECODERS.get(coding, bytes)(body)
+    return body
 
 
 def visible_text(html: str) -> str:
@@ -49,29 +116,35 @@ def digest(block: bytes) -> str:
 def derive(record: bytes | None) -> list[tuple]:
     """The metadata and the conversion record of one response, as rows of ``RECORD``."""
     head, _, rest = (record or b"").partition(b"\r\n\r\n")
-    source = headers(head)
+    told = headers(head)
+    source = dict(told)
     if not head.startswith(b"WARC/") or source.get("warc-type") != "response" or "warc-record-id" not in source:
         return []
     if source.get("content-length", "").isdigit():
         rest = rest[: int(source["content-length"])]
     http, _, body = rest.partition(b"\r\n\r\n")
     sent, status = headers(http), http.split(b"\r\n", 1)[0].decode("latin-1")
-    charset = _CHARSET.search(sent.get("content-type", ""))
+    body = decode(body, sent, "transfer-encoding")
+    content = decode(body, sent, "content-encoding")
+    charset = _CHARSET.search(dict(sent).get("content-type", ""))
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
 
     title, body_digest = _TITLE.search(page), source.get("warc-payload-digest") or digest(body)
-    fields = {"http-status": status, **{f"http-{k}": v for k, v in sent.items()}, "title": " ".join(unescape(title[1]).split()) if title else ""}
+    fields = [
+        *((k, v) for k, v in told if k not in _OWN), ("http-status", status), *((f"http-{k}", v) for k, v in sent),
+        ("title", " ".join(unescape(title[1]).split()) if title else ""),
+    ]
     blocks = (
-        ("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields.items())),
+        ("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields)),
         ("conversion", "text/plain", visible_text(page)),
     )
     response = source["warc-record-id"]
     return [
-        (kind, f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{response} {kind}')}>", response, source.get("warc-target-uri"), source.get("warc-date"), content, body_digest, digest(block.encode()), block)
-        for kind, content, block in blocks
+        (kind, f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{response} {kind}')}>", response, source.get("warc-target-uri"), source.get("warc-date"), media_type, body_digest, digest(block.encode()), block)
+        for kind, media_type, block in blocks
     ]
 
 

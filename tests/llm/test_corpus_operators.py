@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 import os
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -204,7 +207,7 @@ def test_archive_records_refer_to_their_response(spark):
     assert {metadata.refers_to, text.refers_to} == {"<urn:x:1>"} and "title: A & B" in metadata.block and "http-server: s" in metadata.block
     assert text.block == "Café\ntwo words" and text.source_digest == archive.digest(body)
     head, _, block = archive.to_warc(text).partition(b"\r\n\r\n")
-    fields = archive.headers(head)
+    fields = dict(archive.headers(head))
     assert block[: int(fields["content-length"])].decode() == text.block and fields["warc-block-digest"] == archive.digest(text.block.encode())
     assert hashlib.sha1(body).digest_size == 20
 
@@ -262,3 +265,24 @@ def test_files_of_a_store_that_only_spark_reads_are_counted(spark, scratch, monk
     monkeypatch.setattr(token_files, "_readable", lambda file: False)
     found = token_files.count_tokens(spark, scratch, separator=9, block_tokens=7).collect()
     assert sorted(r[1:] for r in found) == [(i, 10 * i, 9, True) for i in range(10)]
+
+
+def test_archive_keeps_all_headers_and_decodes_bodies():
+    page = "<title>T</title><p>Caf\u00e9 and more".encode() * 50
+    text = archive.visible_text(page.decode())
+
+    def chunked(body):
+        return b"".join(b"%x;a=b\r\n%b\r\n" % (len(p), p) for p in (body[:9], body[9:])) + b"0\r\n\r\n"
+
+    packed, raw = gzip.compress(page), zlib.compress(page)[2:-4]
+    brotli = pa.compress(page, "brotli", asbytes=True)
+    # Made-up responses: coded in several ways, and one that is stored decoded.
+    for coding, body in (
+        (b"Transfer-Encoding: chunked", chunked(page)), (b"Content-Encoding: gzip", packed), (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(packed)),
+        (b"Content-Encoding: deflate", raw), (b"Content-Encoding: br", brotli), (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),
+    ):
+        http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n%b\r\n\r\n%b" % (coding, body)
+        record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-IP-Address: 192.0.2.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(http), http)
+        metadata, conversion = (row[-1] for row in archive.derive(record))
+        assert conversion == text
+        assert {"http-set-cookie: a=1", "http-set-cookie: b=2", "warc-ip-address: 192.0.2.1", "title: T"} <= {*metadata.split("\r\n")}
