@@ -165,7 +165,9 @@ def nearest(graphs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     size = F.size("vector")
     blocks = queries.withColumn("block", F.floor(F.row_number().over(Window.partitionBy(size, F.pmod(F.xxhash64("vec_id"), F.lit(64))).orderBy("vec_id")) / TOGETHER))
     blocks = blocks.groupBy(size.alias("width"), F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("lane"), "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    met = graphs.join(blocks.select("width", "queries"), "width")
+    # One row for each block and shard, so that a shuffle spreads them by shard.
+    shards = F.broadcast(graphs.select("width", "shard"))
+    met = graphs.join(blocks.select("width", "queries").join(shards, "width"), ["width", "shard"])
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

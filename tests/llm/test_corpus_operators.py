@@ -286,3 +286,15 @@ def test_archive_keeps_all_headers_and_decodes_bodies():
         metadata, conversion = (row[-1] for row in archive.derive(record))
         assert conversion == text
         assert {"http-set-cookie: a=1", "http-set-cookie: b=2", "warc-ip-address: 192.0.2.1", "title: T"} <= {*metadata.split("\r\n")}
+
+
+def test_neighbour_search_is_spread_by_shard(spark):
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(np.random.default_rng(5).normal(size=(60, 4)))]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    graphs = neighbours.index(vectors, shard_size=20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = neighbours.nearest(graphs, vectors)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"hashpartitioning\(width#\d+L?, shard#\d+L?,", plan)) == 2
