@@ -298,3 +298,16 @@ def test_neighbour_search_is_spread_by_shard(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(re.findall(r"hashpartitioning\(width#\d+L?, shard#\d+L?,", plan)) == 2
+
+
+def test_unlisted_licences_are_unknown(spark, docs):
+    # Made-up files with notices of licences that have no template, a whole known text, and ordinary sentences.
+    texts = [
+        "This program and the accompanying materials are made available under the terms\nof the Eclipse Public License v1.0 which accompanies this distribution.",
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:",
+        f"{textwrap.fill(licences.TEMPLATES[2][1] + ' (the Software), ' + licences.FURTHER[0].split(':')[0], 72)}:\n\nThe above copyright notice and this permission notice shall be included in\nall copies or substantial portions of the Software.",
+        "The museum needs permission from the owner to show the painting.", "Fishing without a licence is a crime here.",
+    ]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, f"Some words before.\n\n{text}\n\nAnd after.") for i, text in enumerate(texts)], "doc_id long, text string"))
+    found = sorted((r.row.doc_id, r.family) for r in licences.find_notices(table).collect())
+    assert found == [(1000, "unknown"), (1001, "unknown"), (1002, "MIT")]
