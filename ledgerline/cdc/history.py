@@ -1,4 +1,4 @@
-"""Every version of each row of a table, from a snapshot and the changes after it."""
+"""Every version of each row of a table, from a snapshot and the changes after it, and changes that got lost."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from ledgerline.session import cut_lineage
 
 
+def _in_order(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Snapshot rows and changes, range-partitioned by key and order, with ``_part`` and ``_kept`` (1 unless deleted)."""
+    never = [F.lit(None).cast(changes.schema[o].dataType).alias(o) for o in order]
+    rows = snapshot.select("*", F.lit("SNAPSHOT").alias("type"), *never).unionByName(
+        changes.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull()), allowMissingColumns=True)
+    rows = rows.withColumn("_kept", (F.col("type") != "DELETE").cast("int"))
+    return cut_lineage(rows.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
+
+
 def row_versions(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """``key``, ``version`` (from 1), ``valid_from``, ``valid_to`` and the snapshot's other columns.
 
@@ -24,12 +33,7 @@ def row_versions(snapshot: DataFrame, changes: DataFrame, key: str, order: Seque
     that lie in several, at most two rows for each partition.
     """
     at = order[0]
-    never = [F.lit(None).cast(changes.schema[o].dataType).alias(o) for o in order]
-    rows = snapshot.select("*", F.lit("SNAPSHOT").alias("type"), *never).unionByName(
-        changes.where(F.col(key).isNotNull() & F.col(at).isNotNull()))
-    rows = rows.withColumn("_kept", (F.col("type") != "DELETE").cast("int"))
-    rows = cut_lineage(rows.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
-
+    rows = _in_order(snapshot, changes, key, order)
     parts = rows.groupBy(key, "_part").agg(F.sum("_kept").alias("_rows"), F.min(at).alias("_first"))
     of_key = Window.partitionBy(key).orderBy("_part")
     across = parts.select(
@@ -51,3 +55,41 @@ def row_versions(snapshot: DataFrame, changes: DataFrame, key: str, order: Seque
         F.timestamp_millis(F.coalesce("_until", "_after")).alias("valid_to"),
         *[c for c in snapshot.columns if c != key],
     )
+
+
+def lost_changes(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Updates whose reported earlier values don't match the row before them: ``key``, ``version``, ``committed_at``,
+    ``column`` and ``before``, one row for each column that differs.
+
+    ``changes`` are those of ``row_versions`` with ``old`` (column name to earlier value, as sent) and ``earlier``
+    (the same values as a struct typed like the snapshot). An update with no row before it, or a deleted one, gives
+    one row with a null ``column``: the row's creation was lost. ``version`` is that of ``row_versions``.
+
+    Only the last key of a partition can go on in the next one, so what crosses is one row for each partition.
+    """
+    at, columns = order[0], snapshot.columns
+    rows = _in_order(snapshot, changes, key, order).withColumn("_row", F.struct("type", *columns))
+    tails = rows.groupBy("_part").agg(F.max_by(F.struct("_row", F.col(key).alias("key")), F.struct(key, *order)).alias("_tail"))
+    counts = rows.groupBy("_part", F.col(key).alias("_key")).agg(F.sum("_kept").alias("_rows"))
+    tails = tails.join(counts, "_part").where("_tail.key = _key")
+    in_turn = Window.orderBy("_part")  # one row for each partition
+    so_far = F.sum("_rows").over(Window.partitionBy("_tail.key").orderBy("_part"))
+    carried = tails.withColumn("_rows", so_far).select(
+        "_part", F.lag("_tail._row").over(in_turn).alias("_carried"), F.lag("_rows").over(in_turn).alias("_before"))
+
+    here = Window.partitionBy(key, "_part").orderBy(*order)
+    number = F.sum("_kept").over(here.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    updates = rows.select("*", number.alias("_number"), F.lag("_row").over(here).alias("_previous")).where("type = 'UPDATE'")
+    updates = updates.join(F.broadcast(carried), "_part", "left")
+    goes_on = F.coalesce(F.col("_carried").getField(key) == F.col(key), F.lit(False))
+    previous = F.coalesce("_previous", F.when(goes_on, F.col("_carried")))
+    updates = updates.withColumn("_previous", previous).withColumn("_number", F.col("_number") + F.when(goes_on, F.col("_before")).otherwise(0))
+
+    def difference(name: str):
+        differs = F.map_contains_key("old", name) & ~F.col("earlier").getField(name).eqNullSafe(F.col("_previous").getField(name))
+        return F.when(differs, F.struct(F.lit(name).alias("column"), F.col("old").getItem(name).alias("before")))
+
+    unborn = F.coalesce(F.col("_previous.type") == "DELETE", F.lit(True))
+    nothing = F.struct(F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("before"))
+    found = F.when(unborn, F.array(nothing)).otherwise(F.filter(F.array(*map(difference, columns)), lambda d: d.isNotNull()))
+    return updates.select(key, F.col("_number").cast("int").alias("version"), F.timestamp_millis(at).alias("committed_at"), F.inline(found))

@@ -93,13 +93,15 @@ def signup_row_images(envelopes: DataFrame, offset: str = LOCAL_OFFSET) -> DataF
     )
 
 
-def typed_member_images(envelopes: DataFrame, offset: str = LOCAL_OFFSET, keep: list[str] | None = None) -> DataFrame:
+def typed_member_images(envelopes: DataFrame, offset: str = LOCAL_OFFSET, keep: list[str] | None = None,
+                        earlier: bool = False) -> DataFrame:
     """Every member row image with all 27 columns typed by the message's ``mysql_type``.
 
     ``envelopes`` must come from ``decode_envelopes(..., with_types=True)``.
     ``keep`` lists extra envelope columns to carry along. Type kinds and enum
     labels are worked out once per message, before its row images are
-    exploded.
+    exploded. With ``earlier``, ``old`` holds the image's earlier values as
+    sent, and ``earlier`` the same values typed like the columns.
     """
     enums = [c for c, t in MEMBER_IMAGE_TYPES.items() if t == "enum"]
     changes = envelopes.where((F.col("table") == "member") & row_changes(envelopes))
@@ -107,8 +109,14 @@ def typed_member_images(envelopes: DataFrame, offset: str = LOCAL_OFFSET, keep:
     per_message = changes.select(
         "*", kinds.alias("_kinds"), *[enum_labels(F.col("mysql_type").getItem(c)).alias(f"_labels_{c}") for c in enums])
     images = per_message.select("*", F.posexplode("data").alias("pos", "_img"))
-    img, kind = F.col("_img"), F.col("_kinds")
-    typed = [typed_value(img.getItem(c), F.coalesce(kind.getItem(c), F.lit("")), t,
-                         F.col(f"_labels_{c}") if t == "enum" else None, offset).alias(c)
-             for c, t in MEMBER_IMAGE_TYPES.items()]
-    return images.select("partition", "offset", F.col("pos").cast("int").alias("pos"), "type", *(keep or []), *typed)
+    kind = F.col("_kinds")
+
+    def typed(image: Column) -> list[Column]:
+        return [typed_value(image.getItem(c), F.coalesce(kind.getItem(c), F.lit("")), t,
+                            F.col(f"_labels_{c}") if t == "enum" else None, offset).alias(c)
+                for c, t in MEMBER_IMAGE_TYPES.items()]
+
+    old = F.get("old", F.col("pos"))
+    before = [old.alias("old"), F.struct(*typed(old)).alias("earlier")] if earlier else []
+    return images.select("partition", "offset", F.col("pos").cast("int").alias("pos"), "type", *(keep or []),
+                         *typed(F.col("_img")), *before)

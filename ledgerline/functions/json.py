@@ -17,22 +17,28 @@ STRICT_JSON = {
 
 
 def _enclosed(text: Column) -> Column:
-    """``text`` as the first of two fields: unless it is one whole JSON value, the second isn't reached."""
-    return F.concat(F.lit('{"v":'), text, F.lit(',"_end":1}'))
+    """``text`` as the first of two fields: unless it is one whole JSON value, the second isn't reached.
+
+    Text that closes the object itself doesn't also make an array of one
+    element, and is null here.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.concat(F.lit('{"v":'), text, F.lit(',"_end":1}')))
 
 
 def parse_object(text: Column, fields_ddl: str) -> Column:
     """Parse ``text`` as one JSON object with the declared fields; take the result with ``one_object``.
 
-    Missing fields are null, extra fields are ignored, and a non-string value
-    in a string field gives its JSON text.
+    Missing fields are null, as are those whose value doesn't fit their type;
+    extra fields are ignored, and a non-string value in a string field gives
+    its JSON text.
     """
     return F.from_json(_enclosed(text), f"v struct<{fields_ddl}>, _end int, {CORRUPT_FIELD} string", STRICT_JSON)
 
 
 def one_object(parsed: Column) -> Column:
     """What ``parse_object`` read, or null if the text was not exactly one JSON object."""
-    return F.when((parsed.getField("_end") == 1) & parsed.getField(CORRUPT_FIELD).isNull(), parsed.getField("v"))
+    return F.when(parsed.getField("_end") == 1, parsed.getField("v"))
 
 
 def parse_value(text: Column) -> Column:

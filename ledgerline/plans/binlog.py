@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.cdc import envelopes as env
-from ledgerline.cdc.history import row_versions
+from ledgerline.cdc.history import lost_changes, row_versions
 from ledgerline.cdc.rows import MEMBER_IMAGE_TYPES, signup_row_images, typed_member_images
 from ledgerline.cdc.state import change_log_writer, latest_state, state_from_change_log
 from ledgerline.functions.times import local_date
@@ -103,15 +103,20 @@ CHANGE_ORDER = ["es", "ts", "id_env", "pos"]
 
 
 def member_changes(envelopes: DataFrame, snapshot_schema, database: str = MEMBER_DATABASE,
-                   order: list[str] = CHANGE_ORDER) -> DataFrame:
+                   order: list[str] = CHANGE_ORDER, earlier: bool = False) -> DataFrame:
     """Typed member row images of one database, brought to the snapshot's column types.
 
     ``envelopes`` come from ``decode_envelopes(..., with_types=True)`` with the
     envelope id renamed ``id_env``; works on batch and streaming DataFrames.
+    ``earlier`` adds the values that updates report as replaced.
     """
-    changes = typed_member_images(envelopes.where(F.col("database") == database), keep=["es", "ts", "id_env"])
-    return changes.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in snapshot_schema.fields],
-                          "type", *order)
+    changes = typed_member_images(envelopes.where(F.col("database") == database), keep=["es", "ts", "id_env"], earlier=earlier)
+
+    def like_snapshot(prefix: str = "") -> list[Column]:
+        return [F.col(prefix + f.name).try_cast(f.dataType).alias(f.name) for f in snapshot_schema.fields]
+
+    before = ["old", F.struct(*like_snapshot("earlier.")).alias("earlier")] if earlier else []
+    return changes.select(*like_snapshot(), "type", *order, *before)
 
 
 def merged_members(snapshot: DataFrame, envelopes: DataFrame, database: str = MEMBER_DATABASE) -> DataFrame:
@@ -141,17 +146,26 @@ def member_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_from_change_log(snapshot, log, schema, "id", CHANGE_ORDER)
 
 
-def member_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of each member row, with the commit times between which it was valid.
+DELIVERY_ORDER = [*CHANGE_ORDER, "partition", "offset"]
 
-    A message that was delivered more than once counts at its first delivery.
-    """
+
+def _snapshot_and_changes(spark: SparkSession, tables_dir: str, earlier: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The member snapshot and its changes; a message that was delivered more than once counts at its first delivery."""
     snapshot = read_table(spark, tables_dir, "member").select(*MEMBER_IMAGE_TYPES)
     first = F.min(F.struct("partition", "offset", "timestamp")).alias("first")
     records = _records(spark, tables_dir).groupBy("value").agg(first).select("value", "first.*")
     envelopes = env.decode_envelopes(records, with_types=True).withColumnRenamed("id", "id_env")
-    changes = member_changes(envelopes, snapshot.schema, order=[*CHANGE_ORDER, "partition", "offset"])
-    return row_versions(snapshot, changes, "id", [*CHANGE_ORDER, "partition", "offset"])
+    return snapshot, member_changes(envelopes, snapshot.schema, order=DELIVERY_ORDER, earlier=earlier)
+
+
+def member_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each member row, with the commit times between which it was valid."""
+    return row_versions(*_snapshot_and_changes(spark, tables_dir), "id", DELIVERY_ORDER)
+
+
+def member_lost_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the change stream: member updates whose reported earlier values aren't those of the version before."""
+    return lost_changes(*_snapshot_and_changes(spark, tables_dir, earlier=True), "id", DELIVERY_ORDER)
 
 
 def member_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from helpers import as_bag
 
-from ledgerline.cdc.history import row_versions
+from ledgerline.cdc.history import lost_changes, row_versions
 from ledgerline.plans import binlog, logs, signups
 from ledgerline.streaming import logs as streams
 
@@ -44,6 +44,43 @@ def test_versions_of_a_busy_row(spark, many_partitions):
     assert as_bag(rows) == as_bag(expected)
 
 
+def test_lost_changes_of_a_busy_row(spark, many_partitions):
+    """Made-up changes of which key 1 has most, so that it lies in several partitions; earlier values are often wrong."""
+    draw = random.Random(7)
+    snapshot = [(k, draw.choice("ab"), draw.choice([None, 1, 2])) for k in range(6)]
+    changes = []
+    for i in range(400):
+        old = draw.choice([None, {}, {"v": draw.choice(["a", "b", "A", None])}, {"n": draw.choice([None, "1", "2", "x"]), "v": "a", "other": "1"}])
+        kind = draw.choice(["INSERT", "UPDATE", "UPDATE", "UPDATE", "DELETE"])
+        number = {"1": 1, "2": 2}.get((old or {}).get("n"))
+        changes.append((draw.choice([1, 1, 1, 1, 2, 3, 9]), draw.choice("ab"), draw.choice([None, 1, 2]), kind, draw.randrange(1, 90) * 1000, i,
+                        old if kind == "UPDATE" else None, (None, (old or {}).get("v"), number)))
+    expected = []
+    for key in {k for k, *_ in snapshot + changes}:
+        before = next(((v, n) for k, v, n in snapshot if k == key), None)
+        version = int(before is not None)
+        for _, v, n, kind, es, _, old, _ in sorted((c for c in changes if c[0] == key), key=lambda c: c[4:6]):
+            version += kind != "DELETE"
+            if kind == "UPDATE" and before is None:
+                expected.append((key, version, es, None, None))
+            elif kind == "UPDATE" and old:
+                typed = {"v": old["v"]} if "n" not in old else {"v": old["v"], "n": {"1": 1, "2": 2}.get(old["n"])}
+                expected += [(key, version, es, c, old[c]) for c, x in typed.items() if x != before["vn".index(c)]]
+            before = None if kind == "DELETE" else (v, n)
+    got = lost_changes(
+        spark.createDataFrame(snapshot, "id long, v string, n int"),
+        spark.createDataFrame(changes, "id long, v string, n int, type string, es long, pos long, old map<string,string>, earlier struct<id: long, v: string, n: int>"),
+        "id", ["es", "pos"])
+    assert len(expected) > 50
+    assert as_bag(got.selectExpr("id", "version", "unix_millis(committed_at)", "column", "before").collect()) == as_bag(expected)
+
+
+def test_lost_changes_are_versions(spark, sf001):
+    lost, history = binlog.member_lost_changes(spark, sf001), binlog.member_change_history(spark, sf001)
+    found = lost.select("id", "version", "committed_at").distinct()
+    assert 0 < found.count() == found.join(history.withColumnRenamed("valid_from", "committed_at"), ["id", "version", "committed_at"]).count()
+
+
 def test_open_versions_are_the_latest_state(spark, sf001):
     history = binlog.member_change_history(spark, sf001)
     state = binlog.member_latest_state(spark, sf001)
