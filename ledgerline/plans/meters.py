@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import split_literal, strip_one_cr
+from ledgerline.ml.regression import fit_linear, predicted
 from ledgerline.operators.series import smooth_series
 from ledgerline.sources.topics import read_table
 
@@ -58,6 +59,14 @@ def meter_smoothed_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     return smooth_series(readings, ["file"], "line", "active_kw").select("file", "line", "active_kw", "smoothed")
 
 
+def meter_expected_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's current beside the one expected from its active and reactive power, by one linear model for all meters."""
+    power = ["active_kw", "reactive_kw"]
+    readings = meter_feature_scan(spark, tables_dir).select("file", "line", "amps", *power)
+    expected = predicted(fit_linear(readings, "amps", power), power)
+    return readings.dropna(subset=power).select("file", "line", "amps", expected.alias("expected_amps"))
+
+
 METER_FEATURE_SCAN_SQL = r"""
 WITH body AS (
   SELECT file, line, regexp_replace(value, '\r$', '') AS v FROM meter_lines WHERE line <> 1),
@@ -75,6 +84,15 @@ SELECT file, CAST(line AS BIGINT) AS line,
 FROM parts
 """
 
+METER_EXPECTED_CURRENT_SQL = """
+WITH readings AS (""" + METER_FEATURE_SCAN_SQL + """),
+complete AS (SELECT amps AS y, active_kw AS p, reactive_kw AS q FROM readings WHERE amps IS NOT NULL AND active_kw IS NOT NULL AND reactive_kw IS NOT NULL),
+m AS (SELECT avg(y) AS y, avg(p) AS p, avg(q) AS q, var_pop(p) AS pp, var_pop(q) AS qq, covar_pop(p, q) AS pq, covar_pop(p, y) AS py, covar_pop(q, y) AS qy FROM complete),
+w AS (SELECT *, (py * qq - qy * pq) / (pp * qq - pq * pq) AS b, (qy * pp - py * pq) / (pp * qq - pq * pq) AS c FROM m)
+SELECT file, line, amps, w.y + b * (active_kw - w.p) + c * (reactive_kw - w.q) AS expected_amps
+FROM readings, w WHERE active_kw IS NOT NULL AND reactive_kw IS NOT NULL
+"""
+
 METER_SMOOTHED_POWER_SQL = """
 WITH readings AS (""" + METER_FEATURE_SCAN_SQL + """),
 s AS (
