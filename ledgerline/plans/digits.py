@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.ml import digits, network
+from ledgerline.ml import digits, network, normalized
 from ledgerline.operators.ranking import global_rank
 from ledgerline.operators.series import smooth_series
 from ledgerline.session import work_dir
@@ -146,11 +146,16 @@ def digit_max_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared.select("split", "shard", "position", digits.max_pool(F.col("features")).alias("values"))
 
 
-def _train_run(spark: SparkSession, tables_dir: str, epochs: int = 20):
+def _training_images(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """All labelled images, and the training ones numbered from 0, with their number."""
     prepared = digit_prepare(spark, tables_dir).where(F.col("label").between(0, 9))
     numbered = global_rank(prepared.where(F.col("split") == "train").select("shard", "position", "features", "label"),
                            ["shard", "position"], "number")
-    count = numbered.count()
+    return prepared, numbered, numbered.count()
+
+
+def _train_run(spark: SparkSession, tables_dir: str, epochs: int = 20):
+    prepared, numbered, count = _training_images(spark, tables_dir)
     params, history, step_losses = network.train(numbered, count, prepared, epochs=epochs, batch=BATCH,
                                                  lr=0.01, seed=SEED)
     run = work_dir(spark, "digit_network_train")
@@ -166,6 +171,25 @@ def digit_network_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(history, "epoch int, train_loss double, train_accuracy double, test_accuracy double")
 
 
+NETWORK_OPTIMIZERS = (normalized.Optimizer("momentum", 0.01), normalized.Optimizer("adam", 0.001))
+
+
+def digit_normalized_network_train(spark: SparkSession, tables_dir: str, run: str | None = None, epochs: int = 20) -> DataFrame:
+    """A network with batch normalisation and dropout, trained with momentum and with Adam; loss and accuracy per epoch.
+
+    ``run`` names the folder of an interrupted run to go on with.
+    """
+    run = run or work_dir(spark, "digit_normalized_network_train")
+    prepared, numbered, count = _training_images(spark, tables_dir)
+    numbered, prepared = numbered.select("number", "features", "label").persist(), prepared.select("split", "features", "label").persist()
+    try:
+        history = normalized.train(numbered, count, prepared, NETWORK_OPTIMIZERS, run, epochs=epochs, batch=BATCH, seed=SEED)
+    finally:
+        numbered.unpersist()
+        prepared.unpersist()
+    return spark.createDataFrame(history, "optimizer string, epoch int, train_loss double, train_accuracy double, test_accuracy double")
+
+
 def digit_train_loss_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-step training loss smoothed by the 11-point Kaiser moving average with mirrored ends."""
     run, _ = _train_run(spark, tables_dir)
