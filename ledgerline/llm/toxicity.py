@@ -1,12 +1,12 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
 
-Both models predict the letters of a word from up to five letters before them, so that they also know
-a rare expression by its stem. A class uses its own counts as far as they go and falls back to one
+Both models predict the bytes of a word from up to five bytes before them, so that they also know a rare
+expression by its stem. A class uses its own counts as far as they go and falls back to one
 shared distribution, built from continuation counts of both classes. What is unseen in both classes
 therefore cancels out, and the ratio of the two likelihoods of a word is a product of table entries.
 Most words of a toxic text are ordinary ones, so its words are drawn from both models, a few from the
-toxic one. The difference of the two log-likelihoods is divided by the number of words. A logistic curve fitted on labelled documents that the counts have not seen
-turns it into a probability.
+toxic one. The difference of the two log-likelihoods is divided by the number of words. A logistic curve
+fitted on labelled documents that the counts have not seen turns it into a probability.
 
 Odd input: a null or empty text has no words and gets the curve's value for no evidence. Rows without a
 label are never learned from; a document with several labels counts as toxic if one says so. Repeated
@@ -17,9 +17,8 @@ all scores are the smoothed share of toxic labels (a quarter without any labels)
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,89 +32,84 @@ TOXIC_SHARE = 0.02
 #: Labelled documents to learn from at most; which ones depends on a hash of their ids.
 MOST_LABELLED = 50_000
 #: Word scores that a Python worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+WINDOW = "window long, toxic long, ordinary long"
 
 
-def letter_windows(word: str) -> list[str]:
-    """Each letter of ``word`` (and its end) behind its history; a space stands for either end."""
-    marked = f" {word} "
-    return [marked[max(0, i - HISTORY) : i + 1] for i in range(1, len(marked))]
+def byte_windows(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each word, and its end, behind its history, packed into a number, and the word's place in ``words``.
+
+    A space stands for either end of a word, and no byte is 0, so that windows of all lengths differ.
+    """
+    lengths = np.array([len(w) + 2 for w in words], int)
+    data = np.maximum(np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8), 1).astype(np.int64)
+    word = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    packed = data.copy()
+    for back in range(1, HISTORY + 1):
+        packed[back:] |= np.where(place[back:] >= back, data[: max(0, len(data) - back)] << 8 * back, 0)
+    return packed[place > 0], word[place > 0]
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+    """The values of ``wanted`` among sorted ``keys``."""
+    if not len(keys):
+        return np.broadcast_to(np.asarray(otherwise, float), wanted.shape)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
 
 
 @dataclass
 class Model:
-    """Log-likelihood ratios: ``seen`` by history and letter, ``unseen`` by history alone, and the curve's parameters."""
+    """Log-likelihood ratios of sorted ``windows``, and of unseen bytes after sorted ``histories``; the curve's parameters."""
 
-    seen: dict[str, float] = field(default_factory=dict)
-    unseen: dict[str, float] = field(default_factory=dict)
+    windows: np.ndarray
+    seen: np.ndarray
+    histories: np.ndarray
+    unseen: np.ndarray
     curve: tuple[float, float] = (0.0, 0.0)
 
-    def word(self, word: str) -> float:
-        """How much likelier the word is in a toxic text than in an ordinary one, as a logarithm."""
-        seen, unseen = self.seen, self.unseen
-        ratio = sum(seen[w] if w in seen else unseen.get(w[:-1], 0.0) for w in letter_windows(word))
-        return math.log(1 - TOXIC_SHARE + TOXIC_SHARE * math.exp(min(ratio, 50.0)))
-
-
-class _WordScores(dict):
-    """Scores of the words met so far; forgets them all when there are too many."""
-
-    def __init__(self, model: Model):
-        super().__init__()
-        self.model = model
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        score = self[word] = self.model.word(word)
-        return score
-
-
-def kneser_ney_ratios(counts: list[tuple[str, int, int]]) -> Model:
-    """The model for rows of (window, count in toxic text, count in ordinary text)."""
-    totals = [defaultdict(int), defaultdict(int)]
-    kinds = [defaultdict(int), defaultdict(int)]
-    for window, *both in counts:
-        for c, n in enumerate(both):
-            if n:
-                totals[c][window[:-1]] += n
-                kinds[c][window[:-1]] += 1
-
-    # Shared orders below: in how many ways a window continues something longer.
-    continued: dict[str, int] = {}
-    level = Counter(window[1:] for window, *_ in counts if len(window) > 1)
-    while level:
-        for w, n in level.items():
-            continued[w] = max(continued.get(w, 0), n)
-        level = Counter(w[1:] for w in level if len(w) > 1)
-    below_total, below_kinds = Counter(), Counter()
-    for w, n in continued.items():
-        below_total[w[:-1]] += n
-        below_kinds[w[:-1]] += 1
-    letters = max(1, below_kinds[""])
-
-    known: dict[str, float] = {}
-
-    def shared(window: str) -> float:
-        if window not in known:
-            history = window[:-1]
-            lower = shared(window[1:]) if history else 1 / letters
-            total = below_total[history]
-            known[window] = (max(continued.get(window, 0) - DISCOUNT, 0) + DISCOUNT * below_kinds[history] * lower) / total if total else lower
-        return known[window]
-
-    def left(c: int, history: str) -> float:
-        """The share of probability that a class leaves to the shared distribution after ``history``."""
-        return DISCOUNT * kinds[c][history] / totals[c][history] if totals[c].get(history) else 1.0
-
-    model = Model()
-    for window, *both in counts:
-        history = window[:-1]
-        lower = shared(window[1:]) if len(window) > 1 else 1 / letters
-        chance = [(max(n - DISCOUNT, 0) / totals[c][history] if n else 0.0) + left(c, history) * lower for c, n in enumerate(both)]
-        model.seen[window] = math.log(chance[0] / chance[1])
-        model.unseen[history] = math.log(left(0, history) / left(1, history))
-    return model
+    def words(self, words: Sequence[str]) -> np.ndarray:
+        """How much likelier each word is in a toxic text than in an ordinary one, as a logarithm."""
+        windows, word = byte_windows([w.encode("utf-8", "replace") for w in words])
+        ratios = _look_up(self.windows, self.seen, windows, _look_up(self.histories, self.unseen, windows >> 8, 0.0))
+        return np.log(1 - TOXIC_SHARE + TOXIC_SHARE * np.exp(np.minimum(np.bincount(word, ratios, len(words)), 50.0)))
+
+
+def _shares(histories: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row: the total of ``counts`` with its history, and how many of them aren't 0. Rows are sorted by history."""
+    place = np.unique(histories, return_inverse=True)[1]
+    return np.bincount(place, counts)[place], np.bincount(place, counts > 0)[place]
+
+
+def kneser_ney_ratios(windows: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Model:
+    """The model for packed windows, sorted, and how often each occurs in toxic and in ordinary text."""
+    length = np.searchsorted(1 << 8 * np.arange(1, HISTORY + 1), windows, side="right") + 1
+    # Shared orders: for each shorter window, how many windows it continues.
+    orders, longer = {}, windows[length == HISTORY + 1]
+    for size in range(HISTORY, 0, -1):
+        ends, ways = np.unique(longer & ((1 << 8 * size) - 1), return_counts=True)
+        longer = np.union1d(ends, windows[length == size])
+        orders[size] = longer, _look_up(ends, ways, longer, 0)
+    letters = max(1, np.count_nonzero(orders[1][1]))
+    lower = np.full(len(windows), 1 / letters)
+    keys, chances = np.zeros(1, np.int64), np.array([1 / letters])
+    for size in range(1, HISTORY + 1):
+        shorter, ways = orders[size]
+        total, kinds = _shares(shorter >> 8, ways)
+        less = _look_up(keys, chances, shorter & ((1 << 8 * (size - 1)) - 1), 1 / letters)
+        chances = np.where(total > 0, (np.maximum(ways - DISCOUNT, 0) + DISCOUNT * kinds * less) / np.maximum(total, 1), less)
+        keys, here = shorter, length == size + 1
+        lower[here] = _look_up(keys, chances, windows[here] & ((1 << 8 * size) - 1), 1 / letters)
+
+    chance, left = [], []
+    for counts in (toxic, ordinary):
+        total, kinds = _shares(windows >> 8, counts)
+        # What a class leaves to the shared distribution after a history; all of it where it knows none.
+        left.append(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))
+        chance.append(np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1) + left[-1] * lower)
+    histories, first = np.unique(windows >> 8, return_index=True)
+    return Model(windows, np.log(chance[0] / chance[1]), histories, np.log(left[0] / left[1])[first])
 
 
 def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -145,20 +139,40 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", name: str = "
 
     @F.pandas_udf("double")
     def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scores = _WordScores(shipped.value)
+        scores: dict[str, float] = {}
         for batch in batches:
-            words = (str(t).lower().split() if t is not None else [] for t in batch)
-            yield pd.Series([sum(map(scores.__getitem__, w)) / max(1, len(w)) for w in words], dtype="float64")
+            out = []
+            for t in batch:
+                words = t.lower().split() if t is not None else []
+                if new := list(set(words).difference(scores)):
+                    if len(scores) >= REMEMBERED:
+                        scores.clear()
+                        new = list(set(words))
+                    scores.update(zip(new, shipped.value.words(new).tolist(), strict=True))
+                out.append(sum(map(scores.__getitem__, words)) / max(1, len(words)))
+            yield pd.Series(out, dtype="float64")
 
     return docs.withColumn(name, evidence(F.col(text)))
 
 
+def count_windows(words: DataFrame) -> DataFrame:
+    """``window`` and its counts, from ``word`` and how often it occurs in ``toxic`` and in ``ordinary`` text."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            windows, word = byte_windows([w.encode("utf-8", "replace") for w in batch["word"]])
+            found, place = np.unique(windows, return_inverse=True)
+            yield pd.DataFrame({"window": found, **{c: np.bincount(place, batch[c].to_numpy()[word], len(found)).astype(int) for c in ("toxic", "ordinary")}})
+
+    return words.mapInPandas(run, WINDOW).groupBy("window").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, most_labelled: int = MOST_LABELLED) -> Model:
     """Learn from the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks.
 
     ``learn_from`` is a condition on ``doc_id``. A quarter of the documents, chosen by a hash, fits the
     curve; the others are counted. At most ``most_labelled`` documents are used, so that their ids can be
-    broadcast and the table of letter windows fits the memory of one process.
+    broadcast and the table of byte windows fits the memory of one process.
     """
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     marked = marked if learn_from is None else marked.where(learn_from)
@@ -167,12 +181,10 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, mo
     marked = marked.orderBy(order, "doc_id").limit(most_labelled).withColumn("for_curve", F.pmod(order, F.lit(4)) == 0)
     texts = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
 
-    marked_word = F.concat(F.lit(" "), "word", F.lit(" "))
-    windows = F.transform(F.sequence(F.lit(2), F.length(marked_word)), lambda end: F.substring(marked_word, F.greatest(end - HISTORY, F.lit(1)), F.least(end, F.lit(HISTORY + 1))))
     words = texts.where("not for_curve").select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
     words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-    counts = words.select(F.explode(windows).alias("window"), "toxic", "ordinary").groupBy("window").agg(F.sum("toxic"), F.sum("ordinary"))
-    model = kneser_ney_ratios(sorted(tuple(row) for row in counts.collect()))
+    counts = count_windows(words).toPandas().sort_values("window")
+    model = kneser_ney_ratios(*(counts[c].to_numpy(np.int64) for c in ("window", "toxic", "ordinary")))
 
     judged = score_texts(texts.where("for_curve"), model).select("evidence", "toxic").toPandas()
     model.curve = fit_curve(judged["evidence"].to_numpy(float), judged["toxic"].to_numpy(float))

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -103,6 +104,35 @@ def test_mix_takes_what_the_weights_say(docs, nothing):
     assert mixed.columns == docs.columns and mixing.mixed_documents(nothing).count() == 0
 
 
+def test_likelihood_ratios_equal_a_plain_kneser_ney_model():
+    dice = random.Random(8)
+    counts = Counter()
+    for _ in range(300):
+        word, toxic = "".join(dice.choices("abcé", k=dice.randint(1, 7))).encode(), dice.random() < 0.4
+        marked = b" " + word + b" "
+        counts.update((marked[max(0, i - toxicity.HISTORY) : i + 1], toxic) for i in range(1, len(marked)))
+    known = {w for w, _ in counts}
+    continued = known | {w[i:] for w in known for i in range(1, len(w))}
+    ways = Counter(w[1:] for w in continued if len(w) > 1)
+
+    def shared(w):
+        if not w:
+            return 1 / sum(len(x) == 1 for x in ways)
+        same = [n for x, n in ways.items() if len(x) == len(w) and x[:-1] == w[:-1]]
+        return (max(ways[w] - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * len(same) * shared(w[1:])) / sum(same) if same else shared(w[1:])
+
+    def chance(w, toxic):
+        same = [n for (x, kind), n in counts.items() if kind == toxic and len(x) == len(w) and x[:-1] == w[:-1]]
+        return (max(counts[w, toxic] - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * len(same) * shared(w[1:])) / sum(same) if same else shared(w[1:])
+
+    packed = sorted((int.from_bytes(w, "big"), w) for w in known)
+    model = toxicity.kneser_ney_ratios(np.array([p for p, _ in packed]), *(np.array([counts[w, kind] for _, w in packed]) for kind in (True, False)))
+    assert np.allclose(model.seen, [math.log(chance(w, True) / chance(w, False)) for _, w in packed])
+    windows, word = toxicity.byte_windows([b"ab", b"", b"abcabc"])
+    assert windows[:3].tolist() == [int.from_bytes(w, "big") for w in (b" a", b" ab", b" ab ")] and word.tolist() == [0] * 3 + [1] + [2] * 7
+    assert windows[-1] == int.from_bytes(b"bcabc ", "big")
+
+
 def test_similar_texts_equal_all_pairs_compared(docs, nothing):
     rows = docs.collect()
     sets = []
@@ -182,6 +212,40 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(docs, nothing):
     assert byte_pairs.encode(nothing, ranks).count() == 0
 
 
+def test_pages_stored_without_their_chunks_keep_their_text():
+    for page in (b"2024\nfirst line", b"2024\r\nfirst line", b"5\napples and pears", b"5\r\napples and pears", b"", b"beef"):
+        assert archive.join_chunks(page) == page
+    assert archive.join_chunks(b"5\r\napple\r\n3;x=y\r\n, p\r\n0\r\n\r\n") == b"apple, p"
+    assert archive.join_chunks(b"5\r\napple\r\n30\r\ncut o") == b"applecut o"
+
+
+def test_unclosed_tags_take_no_longer():
+    start = time.monotonic()
+    for part in ("<!-- a ", "<script x ", "<title ", "<title>", "<", "<p ", "<head><!--", "</script "):
+        page = part * (1_000_000 // len(part))
+        archive.visible_text(page), archive.title_of(page)
+    assert time.monotonic() - start < 8
+    assert archive.visible_text("a<!-- b --><script>c</script >d<SCRIPT>e</script><p>f<!-- g<b>h</b> < i") == "a d\nfh < i"
+
+
+def test_long_words_equal_those_of_the_library():
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    dice = random.Random(5)
+    for letters, length in (("ab", 65), ("aaab", 300), ("etaoinshr", 5000), ("\u4e00\u4e01\u4e8c\u6f22", 10_000), ("-=", 30_000), ("aaaaaaaaab", 2000)):
+        word = "".join(dice.choices(letters, k=length))
+        assert byte_pairs.merge_rare(word.encode(), ranks) == library.encode_ordinary(word)
+
+
+def test_words_are_forgotten_within_their_memory(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 20_000)
+    words = byte_pairs._Words({bytes([i]): i for i in range(256)}, {"a": b"frequent"})
+    assert words["a"] == b"frequent"
+    for i in range(2000):
+        assert words[str(i % 70)] == b"".join(ord(c).to_bytes(4, "little") for c in str(i % 70))
+        assert len(words) + len(words.older) < 100
+
+
 def test_token_files_equal_a_plain_split(spark, scratch):
     dice, want = random.Random(3), []
     for n, name in ((0, "empty"), (50, "a"), (333, "b")):
