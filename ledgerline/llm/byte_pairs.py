@@ -9,13 +9,15 @@ bytes by their pieces, end to end.
 Merging all occurrences of a pair at once equals merging them one by one, leftmost first, because a piece
 made of a merged one always has a higher rank than the merge itself.
 
-Odd input: null and empty texts have no ids. White space and any other characters come back unchanged.
-Repeated rows are encoded alike. An empty table gives an empty result.
+Odd input: null and empty texts have no ids. White space and any other characters come back unchanged. Very
+long words take little longer for each byte than short ones. Repeated rows are encoded alike. A column named like the
+result is replaced. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import os
 import zlib
@@ -31,8 +33,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words merged beforehand, and the texts they are taken from. They save time and change no result.
 FREQUENT, FREQUENT_FROM = 5_000, 2_000
-#: Words that a Python worker remembers at a time.
-REMEMBERED = 1_000_000
+#: Bytes of memory, about, for the words that a Python worker remembers.
+REMEMBERED = 100_000_000
 BUCKETS = 1 << 12
 #: Stand around each piece while it is merged; bytes are the characters below 256.
 OPEN, CLOSE = "\u0101", "\u0102"
@@ -115,35 +117,41 @@ def merge_rare(word: bytes, ranks: dict[bytes, int]) -> list[int]:
             if i < len(pairs):
                 pairs[i] = ranks.get(pieces[i] + pieces[i + 1], none)
         return [ranks[piece] for piece in pieces]
-    while len(pieces) > 1:
-        pairs = [ranks.get(a + b, len(ranks)) for a, b in zip(pieces, pieces[1:])]
-        lowest = min(pairs)
-        if lowest == len(ranks):
-            break
-        merged, i = [], 0
-        while i < len(pieces):
-            if i < len(pairs) and pairs[i] == lowest:
-                merged.append(pieces[i] + pieces[i + 1])
-                i += 2
-            else:
-                merged.append(pieces[i])
-                i += 1
-        pieces = merged
-    return [ranks[piece] for piece in pieces]
+    # Longer words: the pairs wait in a heap, and each piece knows its neighbours.
+    before, after = list(range(-1, len(pieces) - 1)), [*range(1, len(pieces)), -1]
+    waiting = [(rank, i, len(a + b)) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if (rank := ranks.get(a + b)) is not None]
+    heapq.heapify(waiting)
+    while waiting:
+        _, i, length = heapq.heappop(waiting)
+        j = after[i]
+        if not pieces[i] or j < 0 or len(pieces[i]) + len(pieces[j]) != length:
+            continue  # one of the two has been merged since
+        pieces[i], pieces[j] = pieces[i] + pieces[j], b""
+        after[i] = after[j]
+        if after[i] >= 0:
+            before[after[i]] = i
+        for left in (before[i], i):
+            if left >= 0 and after[left] >= 0 and (rank := ranks.get(pair := pieces[left] + pieces[after[left]])) is not None:
+                heapq.heappush(waiting, (rank, left, len(pair)))
+    return [ranks[piece] for piece in pieces if piece]
 
 
 class _Words(dict):
-    """Ids of the words met so far; forgets them all when there are too many."""
+    """Ids of the words met so far. When they take too much memory, those not met again since the last time are forgotten."""
 
     def __init__(self, ranks: dict[bytes, int], frequent: dict[str, bytes]):
         super().__init__(frequent)
-        self.ranks, self.frequent = ranks, frequent
+        self.ranks, self.older, self.size = ranks, {}, 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = np.array(merge_rare(word.encode(), self.ranks), "<u4").tobytes()
+        self.size += 250 + 4 * len(word) + len(ids)  # two objects and their places in the table
+        if self.size > REMEMBERED // 2:
+            self.older, self.size = dict(self), 0
             self.clear()
-            self.update(self.frequent)
-        ids = self[word] = np.array(merge_rare(word.encode(), self.ranks), "<u4").tobytes()
+        self[word] = ids
         return ids
 
 
