@@ -7,7 +7,7 @@ and a conversion record with the text a reader sees. Bodies sent in chunks or co
 Odd input: records of other types, null, and bytes that are no WARC record give nothing. A body that isn't
 valid in its character set is decoded with replacement characters. A body that isn't coded as its headers say
 (many archives store it decoded) is taken as it is, and of a damaged one what can be read. A response without a body gives an
-empty text. Repeated responses give repeated records. An empty table gives an empty result.
+empty text, and tags that don't end are text. Time grows with a page's length, whatever is in it. Repeated responses give repeated records. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 
 RECORD = "record_type string, record_id string, refers_to string, target_uri string, record_date string, content_type string, source_digest string, block_digest string, block string"
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.I)
+_HIDDEN_END = {"!--": re.compile("-->")} | {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "noscript", "template", "head")}
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
+_TITLE, _TITLE_END = re.compile(r"<title[^>]*>", re.I), re.compile("</title", re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 
@@ -43,19 +44,21 @@ def headers(block: bytes) -> list[tuple[str, str]]:
     return [(name.strip().lower(), value.strip()) for name, colon, value in (line.partition(":") for line in lines[1:]) if colon]
 
 
-_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def join_chunks(body: bytes) -> bytes:
-    """The content of a body sent in chunks, each behind its size."""
+    """The content of a body sent in chunks, each behind its size; ``body`` itself if no whole chunk comes first."""
     parts, at = [], 0
     while size := _CHUNK.match(body, at):
-        n = int(size[1], 16)
-        parts.append(body[size.end() : size.end() + n])
-        at = size.end() + n
-        at += 2 if body[at : at + 2] == b"\r\n" else 1
-        if not n:
+        at = size.end() + int(size[1], 16)
+        whole = body[at : at + 2] == b"\r\n" or (at == size.end() and at == len(body))
+        if not whole and not parts:
+            return body
+        parts.append(body[size.end() : at])
+        if not whole or at == size.end():
             break
+        at += 2
     return b"".join(parts) if parts else body
 
 
@@ -103,9 +106,32 @@ def decode(body: bytes, sent: list[tuple[str, str]], field: str) -> bytes:
     return body
 
 
+def without_hidden(html: str) -> str:
+    """``html`` without comments, scripts and the like, in one pass: an end that was sought in vain isn't sought again."""
+    parts, at, start, endless = [], 0, 0, set()
+    while opened := _HIDDEN.search(html, start):
+        kind = (opened[1] or opened[2]).lower()
+        end = None if kind in endless else _HIDDEN_END[kind].search(html, opened.end())
+        start = opened.end()
+        if end:
+            parts += html[at : opened.start()], " "
+            at = start = end.end()
+        else:
+            endless.add(kind)
+    return "".join([*parts, html[at:]])
+
+
+def title_of(html: str) -> str:
+    opened = _TITLE.search(html, 0, html.rfind(">") + 1)
+    closed = _TITLE_END.search(html, opened.end()) if opened else None
+    return " ".join(unescape(html[opened.end() : closed.start()]).split()) if closed else ""
+
+
 def visible_text(html: str) -> str:
     """What a reader sees: no scripts, styles, comments or tags; one line for each block, without empty ones."""
-    text = unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", html))))
+    html = without_hidden(html)
+    last = html.rfind(">") + 1  # behind it there are no tags, however many seem to start
+    text = unescape(_TAG.sub("", _BREAK.sub("\n", html[:last])) + html[last:])
     return "\n".join(line for line in (" ".join(line.split()) for line in text.split("\n")) if line)
 
 
@@ -132,10 +158,10 @@ def derive(record: bytes | None) -> list[tuple]:
     except LookupError:
         page = content.decode("utf-8", "replace")
 
-    title, body_digest = _TITLE.search(page), source.get("warc-payload-digest") or digest(body)
+    body_digest = source.get("warc-payload-digest") or digest(body)
     fields = [
         *((k, v) for k, v in told if k not in _OWN), ("http-status", status), *((f"http-{k}", v) for k, v in sent),
-        ("title", " ".join(unescape(title[1]).split()) if title else ""),
+        ("title", title_of(page)),
     ]
     blocks = (
         ("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields)),
