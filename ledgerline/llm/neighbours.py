@@ -40,7 +40,7 @@ def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.n
     n, rows = len(queries), np.arange(len(queries))[:, None]
     met = np.zeros((n, len(links) + 1), bool)  # the last column stands for no node
     near = np.full((n, width), -1)
-    far = np.full((n, width), np.inf, np.float32)
+    far = np.full((n, width), np.inf)
     near[:, : start.shape[1]] = start
     far[:, : start.shape[1]] = np.where(start < 0, np.inf, distances(queries, points[start]))
     met[rows, start] = True
@@ -133,6 +133,11 @@ def search(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, wi
     return walk(points, layers[0], queries, start, width)[0]
 
 
+def scaled(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """``vectors`` in units of the largest component of ``points``, so that squares of large ones don't overflow."""
+    return vectors / np.abs(points).max()
+
+
 def usable(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector`` of the rows that can be compared."""
     finite = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
@@ -150,7 +155,7 @@ def index(vectors: DataFrame, shard_size: int = SHARD) -> DataFrame:
         place = np.empty_like(mixed)
         place[mixed] = np.arange(len(points))
         points, node = points[mixed], place[node.ravel()]
-        layers = build(points.astype(np.float32))
+        layers = build(scaled(points, points))
         flat = {"ids": rows["vec_id"].to_numpy("<i8"), "nodes": node.astype("<i4"), "points": points.astype("<f8")}
         return pd.DataFrame({"width": [points.shape[1]], "shard": rows["shard"].iloc[0], **{k: [v.tobytes()] for k, v in flat.items()}, "layers": [[x.astype("<i4").tobytes() for x in layers]]})
 
@@ -180,7 +185,7 @@ def nearest(graphs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 first = np.searchsorted(nodes[order], np.arange(len(points) + 1))
                 asked = np.array([q["vec_id"] for q in row.queries])
                 vectors = np.array([q["vector"] for q in row.queries], float)
-                found = search(points.astype(np.float32), layers, vectors.astype(np.float32))
+                found = search(scaled(points, points), layers, scaled(vectors, points))
                 for query, vector, near in zip(asked, vectors, found, strict=True):
                     near = near[near >= 0]
                     score = np.sqrt(((points[near] - vector) ** 2).sum(axis=1))
