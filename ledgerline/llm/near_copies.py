@@ -236,16 +236,21 @@ def _compare_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"kind": kind, "links": linked @ group["copies"].to_numpy(), "lowest": kind[low]})
 
 
+def _bitmap(numbers: DataFrame, name: str) -> np.ndarray:
+    """A bitmap of fixed size, 2 MB, in which each number sets the bit that its last 24 bits name."""
+    bit = F.pmod(F.col(name), F.lit(1 << 24))
+    words = numbers.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).toPandas()
+    bitmap = np.zeros(1 << 19, np.uint32)
+    bitmap[words["word"].to_numpy(int)] = words["bits"].to_numpy("int64").astype(np.uint32)
+    return bitmap
+
+
 def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``kind`` and ``hashes`` (its shingles) for the kinds in ``wanted``, taken from ``texts`` again.
 
-    A bitmap of fixed size, 2 MB, keeps most other texts from being sent between tasks.
+    A bitmap keeps most other texts from being sent between tasks.
     """
-    bit = F.pmod(F.col("kind"), F.lit(1 << 24))
-    words = wanted.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).toPandas()
-    bitmap = np.zeros(1 << 19, np.uint32)
-    bitmap[words["word"].to_numpy(int)] = words["bits"].to_numpy("int64").astype(np.uint32)
-    shipped = texts.sparkSession.sparkContext.broadcast(bitmap)
+    shipped = texts.sparkSession.sparkContext.broadcast(_bitmap(wanted, "kind"))
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits, seen = shipped.value, set()
@@ -278,25 +283,43 @@ def similar_kinds(described: DataFrame, texts: DataFrame, recall: float = TARGET
     return found.groupBy("kind").agg(F.sum("links").alias("links")), found.select(F.col("kind").alias("a"), F.col("lowest").alias("b"))
 
 
-def join_similar(docs: DataFrame, recall: float = TARGET_RECALL, keep: tuple[str, ...] | None = None) -> DataFrame:
-    """``row``, ``item``, ``group`` and ``links``: documents that links connect have the same group.
-
-    ``links`` counts the other documents whose similarity is high enough, copies included.
-    """
+def _grouped(docs: DataFrame, recall: float, keep: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
+    """What ``fingerprint`` returns, and for each ``kind`` its ``links`` and ``group``."""
     described = fingerprint(docs, keep=keep)
     links, stars = similar_kinds(described, docs.select("text"), recall)
     groups = components(stars).withColumnRenamed("node", "kind")
     copies = described.where("kind is not null").groupBy("kind").agg(F.count("*").alias("copies"))
     about = copies.join(links, "kind", "left").join(groups, "kind", "left")
-    about = about.select("kind", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "kind").alias("group"))
+    return described, about.select("kind", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "kind").alias("group"))
+
+
+def join_similar(docs: DataFrame, recall: float = TARGET_RECALL, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """``row``, ``item``, ``group`` and ``links``: documents that links connect have the same group.
+
+    ``links`` counts the other documents whose similarity is high enough, copies included.
+    """
+    described, about = _grouped(docs, recall, keep)
     return described.drop("sketch").join(about, "kind", "left").select("row", "item", "group", F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group, the first of the table, and all documents that are alone."""
-    joined = join_similar(docs)
-    first = joined.where("group is not null").groupBy("group").agg(F.min("item").alias("item"))
-    return joined.join(first, ["group", "item"], "left_semi").unionByName(joined.where("group is null")).select("row.*")
+    described, about = _grouped(docs, TARGET_RECALL)
+    members = described.select("item", "kind").join(about.select("kind", "group"), "kind")
+    first = members.groupBy("group").agg(F.min("item").alias("first"))
+    dropped = _stored(members.join(first, "group").where("item != first").select("item", F.xxhash64("item").alias("hash")))
+
+    # Only rows whose bit is set are looked up; the others stay where they lie, with their texts.
+    shipped = docs.sparkSession.sparkContext.broadcast(_bitmap(dropped, "hash"))
+
+    @F.pandas_udf("boolean")
+    def is_set(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy("int64") % (1 << 24)
+        return pd.Series(shipped.value[at // 32] >> (at % 32).astype(np.uint32) & 1 == 1)
+
+    marked = described.select("row", "item", is_set(F.xxhash64("item")).alias("marked"))
+    sought = marked.where("marked").join(dropped, "item", "left_anti")
+    return marked.where("not marked").unionByName(sought.select(marked.columns)).select("row.*")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
