@@ -37,6 +37,8 @@ END = b""
 ADAPT, ADAPT_WORDS = 0.4, 30.0
 #: Different words that a task counts before it passes the counts on, and bytes that it sorts at a time.
 HELD_WORDS, HELD_BYTES = 500_000, 1 << 22
+#: Places, as a power of two, of the table that finds a context at hand.
+PLACES = 22
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -53,6 +55,18 @@ def windows(found: list[bytes]) -> np.ndarray:
     return out
 
 
+def placed(nodes: np.ndarray) -> np.ndarray:
+    """Where each node belongs in a table of 2 to the power of ``PLACES`` places."""
+    return (nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACES)).astype(np.int64)
+
+
+def place_table(nodes: np.ndarray) -> np.ndarray:
+    """The index of the node at each place; of several, that of the first."""
+    table = np.zeros(1 << PLACES, np.int32)
+    table[placed(nodes)[::-1]] = np.arange(len(nodes), dtype=np.int32)[::-1]
+    return table
+
+
 def _stored(df: DataFrame) -> DataFrame:
     path = work_dir(df.sparkSession, "prediction")
     df.write.parquet(path)
@@ -146,10 +160,10 @@ def score(texts: DataFrame, model: Model, keep: tuple[str, ...]) -> DataFrame:
     context = texts.sparkSession.sparkContext
     top = model.words.orderBy(F.desc("count"), "word").limit(FREQUENT).withColumn("base", model.base(F.col("count")))
     frequent = context.broadcast({bytes(w): (c > 0, base) for w, c, base in top.collect()})
-    near = model.nodes.orderBy(F.desc("count"), "node").limit(FREQUENT_WINDOWS).select("node", "chance").toArrow().sort_by("node")
+    near = model.nodes.orderBy(F.desc("count"), "node").limit(FREQUENT_WINDOWS).select("node", "chance").toArrow()
     at_hand = context.broadcast((near["node"].to_numpy(), near["chance"].to_numpy()))
 
-    def one(text: str | None) -> tuple:
+    def one(text: str | None, table: np.ndarray) -> tuple:
         found, seen, before = tokens(text), {}, []
         for word in found:
             n = seen.get(word, 0)
@@ -165,7 +179,7 @@ def score(texts: DataFrame, model: Model, keep: tuple[str, ...]) -> DataFrame:
                 rare[word] = uses
 
         nodes, (known, chances) = windows(found), at_hand.value
-        place = np.minimum(np.searchsorted(known, nodes), len(known) - 1)
+        place = table[placed(nodes)]
         missing = known[place] != nodes
         # A word goes from its first byte to the white space behind it.
         first = np.cumsum([0, *(len(word) + 1 for word in found[:-1])])
@@ -187,8 +201,9 @@ def score(texts: DataFrame, model: Model, keep: tuple[str, ...]) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rare array<binary>, uses array<int>, lookups array<struct<t: int, share: double, rest: double, spelled: double, node: long>>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = place_table(at_hand.value[0])
         for batch in batches:
-            yield pd.DataFrame([one(t) for t in batch], columns=names)
+            yield pd.DataFrame([one(t, table) for t in batch], columns=names)
 
     rows = _stored(texts.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("item"), describe("text").alias("is")))
     rare = rows.select("item", F.explode(F.arrays_zip(F.col("is.rare").alias("word"), F.col("is.uses").alias("uses"))).alias("r")).select("item", "r.*")
