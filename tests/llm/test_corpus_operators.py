@@ -375,3 +375,27 @@ def test_unlisted_licences_are_unknown(spark, docs):
     table = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, f"Some words before.\n\n{text}\n\nAnd after.") for i, text in enumerate(texts)], "doc_id long, text string"))
     found = sorted((r.row.doc_id, r.family) for r in licences.find_notices(table).collect())
     assert found == [(1000, "unknown"), (1001, "unknown"), (1002, "MIT")]
+
+
+def test_common_notices_are_named(spark, docs):
+    # Made-up files that each hold one usual notice between two ordinary paragraphs.
+    header = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}\nPublic License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    expected = {
+        header.format("Lesser General", "2.1"): "LGPL-2.1", header.format("Affero General", "3"): "AGPL-3.0", header.format("General", "2"): "GPL-2.0",
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "License: GPL-3.0": "GPL-3.0", "License: BSD-3-Clause": "BSD", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "This is free and unencumbered software released into the public domain": "Unlicense",
+        "The code is licensed under the BSD 3-Clause License": "BSD",
+    }
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, f"Some words before.\n\n{text}\n\nAnd after.") for i, text in enumerate(expected)], "doc_id long, text string"))
+    for same in (table, table.repartition(7, "text")):
+        found = licences.find_notices(same).select("row.doc_id", "family").collect()
+        assert sorted(found) == [(1000 + i, family) for i, family in enumerate(expected.values())]
+
+
+def test_every_template_holds_a_marking_word():
+    assert all(re.search(licences.MARKS, template) for _, template in licences.TEMPLATES)
+
+
+def test_tables_without_notices(nothing, docs):
+    assert licences.find_notices(nothing).count() == licences.find_notices(docs).count() == 0
