@@ -188,6 +188,22 @@ def test_training_matches_numpy(spark, shards):
     assert abs(history[-1][2] - right) < 1e-9
 
 
+def test_steps_take_turns_in_few_jobs(spark, monkeypatch):
+    """Packed and plain features give the same steps, in turns of any length, without a job for each step."""
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=4).tolist(), i % 10, "train") for i in range(200)]
+    images = spark.createDataFrame(rows, "number long, features array<double>, label int, split string")
+    found, context = [], spark.sparkContext
+    for turn_rows, table in ((10_000, images), (40, network.pack(images))):
+        monkeypatch.setattr(network, "TURN_ROWS", turn_rows)
+        context.setJobGroup(f"train {turn_rows}", "")
+        found.append(network.train(table, 200, table, (4, 6, 5, 10), epochs=1, batch=4))
+    jobs = len(context.statusTracker().getJobIdsForGroup("train 10000"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < len(found[0][2]) == 50
+    assert found[0][1:] == found[1][1:]
+
+
 def test_scores_accuracy_and_losses_match_numpy(spark, shards):
     folder, _ = shards
     images = plans.digit_prepare(spark, folder).collect()
