@@ -2,8 +2,8 @@
 
 A hidden layer is a weighted sum, normalisation with learned scale and shift, ReLU, and dropout. Normalisation needs
 sums over the whole mini-batch between layers, forwards and backwards. So the rows of a mini-batch, which are few, lie
-together in one task, while the table and an epoch's batches are spread over all. Each step is one small job that
-gives the gradients of every network trained on the same batches; the parameters are updated between steps.
+together in one task, while the table and an epoch's batches are spread over all. The tasks take turns: each makes the
+steps whose rows it holds, for every network trained on the same batches, and hands parameters and optimizer state on.
 
 After each epoch the parameters, running averages and optimizer state are written. A run that was cut short goes on from
 the last of them, and gives what it would have given: dropout masks come from the seed and the step alone.
@@ -16,13 +16,13 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.ml.digits import sample_batches
-from ledgerline.ml.network import Params, load_params, params_table, relu, softmax
+from ledgerline.ml.network import Params, load_params, make_steps, matrix, params_table, relu, softmax
 
 EPSILON = 1e-7
 
@@ -110,50 +110,19 @@ def output(state: Params, x: np.ndarray, dropout: float) -> np.ndarray:
     return softmax(x @ state[f"W{last}"] + state[f"b{last}"])
 
 
-def step_results(drawn: DataFrame, states: dict[str, Params], step: int, dropout: float, seed: int) -> dict[str, tuple[float, Params, Params]]:
-    """``gradients`` of each network for one step's rows, which lie in one partition of ``drawn``."""
-    context = drawn.sparkSession.sparkContext
-    shared = context.broadcast(states)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [batch for batch in batches if len(batch)]
-        if not parts:
-            return
-        rows = pd.concat(parts).sort_values("slot")
-        x, labels = np.stack(rows["features"]), rows["label"].to_numpy(int)
-        for kind, state in shared.value.items():
-            loss, found, seen = gradients(state, x, labels, dropout_masks(state, len(x), dropout, seed, step))
-            values = {"loss": np.array([loss]), **found, **seen}
-            yield pd.DataFrame({"model": kind, "name": list(values), "values": [v.ravel() for v in values.values()]})
-
-    results: dict[str, tuple[float, Params, Params]] = {}
-    rows = drawn.where(F.col("step") == step).select("slot", "features", "label")
-    for row in rows.mapInPandas(run, "model string, name string, values array<double>").toPandas().itertuples(index=False):
-        loss, found, seen = results.get(row.model, (0.0, {}, {}))
-        if row.name == "loss":
-            loss = float(row.values[0])
-        elif row.name.startswith("running"):
-            seen[row.name] = row.values
-        else:
-            found[row.name] = row.values.reshape(states[row.model][row.name].shape)
-        results[row.model] = loss, found, seen
-    shared.destroy()
-    return results
-
-
 def shares_right(images: DataFrame, states: dict[str, Params], dropout: float) -> dict[tuple[str, str], float]:
     """Share of images whose likeliest class is their label, by network and ``split``."""
     shared = images.sparkSession.sparkContext.broadcast(states)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            if len(rows):
-                x = np.stack(rows["features"])
+            if rows.num_rows:
+                x = matrix(rows, "features")
                 for kind, state in shared.value.items():
-                    right = output(state, x, dropout).argmax(axis=1) == rows["label"]
-                    yield pd.DataFrame({"model": kind, "split": rows["split"], "right": right.astype(float)})
+                    right = pc.equal(pa.array(output(state, x, dropout).argmax(axis=1)), rows.column("label")).cast(pa.float64())
+                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(x)), rows.column("split"), right], names=["model", "split", "right"])
 
-    counted = images.select("split", "features", "label").mapInPandas(run, "model string, split string, right double")
+    counted = images.select("split", "features", "label").mapInArrow(run, "model string, split string, right double")
     return {(r["model"], r["split"]): r["share"] for r in counted.groupBy("model", "split").agg(F.avg("right").alias("share")).collect()}
 
 
@@ -167,28 +136,28 @@ def train(numbered: DataFrame, count: int, evaluate: DataFrame, optimizers: Sequ
     """
     spark, steps, history = numbered.sparkSession, int(max(1, count / batch)), []
     states = {o.kind: first_state(layers, seed) for o in optimizers}
+
+    def make(states: dict[str, Params], step: int, x: np.ndarray, labels: np.ndarray) -> dict[str, float]:
+        losses, masks = {}, dropout_masks(next(iter(states.values())), len(x), dropout, seed, step)
+        for optimizer in optimizers:
+            state = states[optimizer.kind]
+            losses[optimizer.kind], found, seen = gradients(state, x, labels, masks)
+            for name, gradient in found.items():
+                optimizer.update(state, name, gradient)
+            for name, value in seen.items():
+                state[name] = 0.9 * state.get(name, value) + 0.1 * value
+            state["step"] = state["step"] + 1
+        return losses
+
     for epoch in range(1, epochs + 1):
         path = f"{folder}/epoch={epoch}"
         try:
             saved = spark.read.parquet(path)
             states = {kind: load_params(saved, kind) for kind in states}
         except AnalysisException:  # not trained yet
-            first, losses = (epoch - 1) * steps, {kind: [] for kind in states}
-            drawn = sample_batches(numbered, count, steps, batch, seed, first_step=first)
-            drawn = drawn.select("step", "slot", "features", "label").repartitionByRange("step").sortWithinPartitions("step").persist()
-            for step in range(first, first + steps):
-                results = step_results(drawn, states, step, dropout, seed)
-                for optimizer in optimizers:
-                    state, (loss, found, seen) = states[optimizer.kind], results[optimizer.kind]
-                    for name, gradient in found.items():
-                        optimizer.update(state, name, gradient)
-                    for name, value in seen.items():
-                        state[name] = 0.9 * state.get(name, value) + 0.1 * value
-                    state["step"] = state["step"] + 1
-                    losses[optimizer.kind].append(loss)
-            drawn.unpersist()
+            states, losses = make_steps(numbered, count, (epoch - 1) * steps, steps, batch, seed, states, make)
             for kind, state in states.items():
-                state["losses"] = np.array(losses[kind])
+                state["losses"] = np.array([losses[step][kind] for step in sorted(losses)])
             reduce(DataFrame.union, [params_table(spark, state, kind) for kind, state in states.items()]).write.mode("overwrite").parquet(path)
         shares = shares_right(evaluate, states, dropout)
         history += [(kind, epoch, float(state["losses"].mean()), shares.get((kind, "train")), shares.get((kind, "test"))) for kind, state in states.items()]

@@ -54,3 +54,17 @@ def test_an_interrupted_run_gives_the_rows_of_an_unbroken_one(spark, scratch):
     whole = run("whole", 4, 1)
     assert len(whole) == 8 and len(run("broken", 2, 5)) == 4
     assert run("broken", 4, 5) == whole  # the same to the last bit, however rows are spread
+
+
+def test_training_does_not_depend_on_how_results_reach_the_session(spark, scratch):
+    draw = np.random.default_rng(2)
+    images = spark.createDataFrame([(i, draw.normal(size=4).tolist(), i % 3, "train") for i in range(20)], "number long, features array<double>, label int, split string")
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before, found = spark.conf.get(setting), []
+    try:
+        for arrow in ("true", "false"):
+            spark.conf.set(setting, arrow)
+            found.append(normalized.train(images, 20, images, OPTIMIZERS, f"{scratch}/{arrow}", (4, 5, 3), 1, batch=10))
+    finally:
+        spark.conf.set(setting, before)
+    assert len(found[0]) == 2 and found[0] == found[1]
