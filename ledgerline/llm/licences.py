@@ -3,13 +3,15 @@
 A notice may run over several lines, so a paragraph is any run of neighbouring lines that a notice could fill;
 of those that overlap, the one most like its template counts. Sparse logistic regression over the words and
 word pairs of known notices tells licence families apart, and all of them from ordinary text. A paragraph is a
-notice if it is less likely to be ordinary than 99 in 100 paragraphs that hold a marking word in documents of the
-corpus without a known notice. Its family is the likeliest of those that a template confirms: the paragraph must
+notice if it is less likely to be ordinary than 99 in 100 of all paragraphs that hold a marking word in documents of
+the corpus without a known notice. Its family is the likeliest of those that a template confirms: the paragraph must
 hold most of the template's terms, all of its names and version numbers, and no word that makes another licence of
 it. Without such a template it is ``unknown``. Further text of a known licence is no notice of its own.
 
-Every template holds a word that marks notices, and paragraphs without one aren't scored. Samples are drawn by the
-hash of the text, so the result doesn't depend on the order or the partitions of the table.
+Every template holds a word that marks notices, and paragraphs without one aren't scored. The classifier learns
+ordinary text from every line of the corpus without such a word; lines with the same terms of known notices are one
+example with their number as its weight. So the result doesn't depend on the order or the partitions of the table,
+but for the last digits of the probabilities.
 
 Odd input: null and empty texts have no notices, and long texts are searched whole. Repeated rows have the same
 notices each. An empty table gives an empty result. The columns of the input travel inside ``row``, so their names
@@ -20,14 +22,17 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import cut_lineage, work_dir
+
 #: Short notices and opening sentences, as their authors ask for them to be used.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -113,7 +118,7 @@ EVERYDAY = (
     "The file permission was changed so that the program can write.", "No one was permitted to use the pool without a guard.",
     "The songs of that century are in the public domain.", "Her photographs entered the public domain last year.",
 )
-#: Ordinary paragraphs that the classifier learns from, and documents whose paragraphs set the limit.
+#: All ordinary lines of the corpus together weigh at most as much as this many, or known notices would hardly count.
 ORDINARY = 2_000
 #: The limit starts from an even chance, which counts as much as this many paragraphs.
 PRIOR = 1_000
@@ -124,21 +129,26 @@ WORD = r"[\p{L}\p{N}]+"
 LONGEST = max(len(re.findall(r"\w+", template)) for _, template in TEMPLATES)
 
 
-def terms(paragraph: Column) -> Column:
-    """The words of a paragraph in lower case, and its pairs of neighbouring words."""
+def terms(paragraph: Column, known: Sequence[str] = ()) -> Column:
+    """The words of a paragraph in lower case, and its pairs of neighbouring words; if given, of ``known`` words only."""
     words = F.regexp_extract_all(F.lower(paragraph), F.lit(WORD), F.lit(0))
-    return F.concat(words, pairs(words))
+    if known:
+        words = F.transform(words, lambda word: F.when(word.isin(*known), word))
+    return F.get(F.transform(F.array(words), lambda found: F.array_compact(F.concat(found, pairs(found)))), F.lit(0))  # finds the words once
 
 
 def pairs(words: Column) -> Column:
-    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
+    """Neighbouring words; null where one is missing, as at the end."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
-def _drawn(texts: DataFrame, name: str, n: int) -> DataFrame:
-    """The ``n`` different texts with the lowest hashes."""
-    hashed = F.xxhash64(name)
-    last = texts.select(hashed.alias("hash")).distinct().orderBy("hash").limit(n).agg(F.max("hash")).first()[0]
-    return texts.select(name).where(hashed <= F.lit(last)).distinct()
+def _once(df: DataFrame) -> DataFrame:
+    """``df``, worked out once. Else its columns would be worked out again in each filter and for each template."""
+    kept = df.persist()
+    try:
+        return cut_lineage(kept)
+    finally:
+        kept.unpersist()
 
 
 def _paragraphs(docs: DataFrame, text: str) -> DataFrame:
@@ -219,35 +229,44 @@ def _further() -> Column:
     return F.greatest(*(F.size(F.array_intersect("terms", terms(F.lit(text)))) for text in FURTHER)) >= LEAST_MATCH * F.size("terms")
 
 
-def fit(docs: DataFrame, text: str = "text") -> tuple[PipelineModel, float]:
-    """The classifier and the least probability of a notice.
-
-    It learns from a bounded sample of ordinary paragraphs, and from everyday sentences with marking words. Equal
-    paragraphs count once for the limit, as notices are repeated, and no known notice may fall below it.
-    """
-    spark, families = docs.sparkSession, _families()
+def _known() -> list[tuple[str, float, float]]:
+    """Notices and everyday sentences with their class and weight."""
     examples = (*TEMPLATES, *((UNKNOWN, notice) for notice in UNLISTED), *(("", sentence) for sentence in EVERYDAY))
-    labelled = [(example, float(families.index(family)), 20.0) for family, example in examples]
-    known = spark.createDataFrame(labelled, "words string, label double, weight double").withColumn("terms", terms(F.col("words")))
-    lines = _drawn(docs, text, ORDINARY).select(F.explode(F.split(text, "\n")).alias("words"))
-    ordinary = _drawn(lines.where((F.length("words") > 20) & ~F.col("words").rlike(MARKS)), "words", ORDINARY)
-    ordinary = ordinary.withColumns({"label": F.lit(0.0), "weight": F.lit(1.0), "terms": terms(F.col("words"))})
+    return [(example, float(_families().index(family)), 20.0) for family, example in examples]
 
+
+def fit(docs: DataFrame, text: str = "text") -> PipelineModel:
+    """The classifier. It learns from known notices, everyday sentences with marking words and all ordinary lines of ``docs``."""
+    spark = docs.sparkSession
+    known = spark.createDataFrame(_known(), "words string, label double, weight double").withColumn("terms", terms(F.col("words")))
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(known.where("label > 0"))
+
+    lines = docs.select(F.explode(F.split(text, "\n")).alias("words")).where((F.length("words") > 20) & ~F.col("words").rlike(MARKS))
+    words = sorted({word for term in vocabulary.vocabulary for word in term.split(" ")})
+    path = work_dir(spark, "licences")
+    vocabulary.transform(lines.select(terms(F.col("words"), words).alias("terms"))).groupBy("features").agg(F.count("*").alias("lines")).write.parquet(path)
+    ordinary = spark.read.parquet(path)
+    share = min(1.0, ORDINARY / (ordinary.agg(F.sum("lines")).first()[0] or 1))
+    ordinary = ordinary.select("features", F.lit(0.0).alias("label"), (F.col("lines") * share).alias("weight"))
+
     regression = LogisticRegression(weightCol="weight", regParam=0.001, elasticNetParam=0.5, family="multinomial", maxIter=60)
-    model = Pipeline(stages=[vocabulary, regression]).fit(known.unionByName(ordinary).repartition(1).sortWithinPartitions("words"))
-
-    notice = (1 - vector_to_array("probability")[0]).alias("notice")
-    marked = _drawn(docs.where(F.col(text).rlike(MARKS)), text, ORDINARY)
-    sample = _paragraphs(marked.withColumn("one", F.lit(1)), text).withColumn("terms", F.array_distinct(terms(F.col("words"))))
-    any_chance = F.array_repeat(F.lit(1.0), len(families))
-    sample = sample.withColumn("known", _further() | _confirmed(any_chance).isNotNull())
-    unnamed = sample.groupBy("item").agg(F.max("known").alias("known"), F.collect_set("words").alias("all")).where("not known")
-    unnamed = unnamed.select(F.explode("all").alias("words")).distinct().withColumn("terms", terms(F.col("words")))
+    return PipelineModel([vocabulary, regression.fit(vocabulary.transform(known).select(ordinary.columns).unionByName(ordinary))])
+
+
+def _least(model: PipelineModel, scored: DataFrame) -> float:
+    """The least probability of a notice.
+
+    Equal paragraphs count once, as notices are repeated, and no known notice may fall below the limit. Probabilities
+    are counted to four decimals, so that their number is bounded.
+    """
+    spark = scored.sparkSession
+    named = scored.where(F.col("further") | F.col("best").isNotNull()).select("item").distinct()
+    unnamed = scored.join(named, "item", "left_anti").groupBy("hash").agg(F.round(F.max("notice"), 4).alias("notice"))
     prior = spark.createDataFrame([(0.5, PRIOR)], "notice double, times long")
-    reached = model.transform(unnamed).select(notice, F.lit(1).cast("long").alias("times")).unionByName(prior).agg(F.expr("percentile(notice, 0.99, times)")).first()[0]
-    lowest = model.transform(known.where("label > 0")).agg(F.min(notice)).first()[0]
-    return model, min(lowest, max(0.5, reached))
+    reached = unnamed.groupBy("notice").agg(F.count("*").alias("times")).unionByName(prior).agg(F.expr("percentile(notice, 0.99, times)")).first()[0]
+    known = spark.createDataFrame(_known(), "words string, label double, weight double").where("label > 0").withColumn("terms", terms(F.col("words")))
+    lowest = model.transform(known).agg(F.min(1 - vector_to_array("probability")[0])).first()[0]
+    return min(lowest, max(0.5, reached))
 
 
 def find_notices(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -255,18 +274,17 @@ def find_notices(docs: DataFrame, text: str = "text") -> DataFrame:
 
     The probability is that of the family, or for unknown notices that of any notice.
     """
-    model, least = fit(docs, text)
-    marked = _paragraphs(docs, text).withColumn("terms", terms(F.col("words")))
-    scored = model.transform(marked).withColumn("chances", vector_to_array("probability")).withColumn("notice", 1 - F.col("chances")[0]).where(F.col("notice") >= least)
-    scored = scored.select("item", "row", "first", "last", "notice", "chances", F.array_distinct("terms").alias("terms"))
-    scored = scored.withColumn("best", _confirmed(F.col("chances")))
-    named = F.col("best").isNotNull()
-    scored = scored.where(named | ~_further())
+    model = fit(docs, text)
+    marked = model.transform(_paragraphs(docs, text).withColumn("terms", terms(F.col("words"))))
+    scored = _once(marked.select("item", "row", "first", "last", F.xxhash64("words").alias("hash"), F.array_distinct("terms").alias("terms"), vector_to_array("probability").alias("chances")))
+    judged = scored.select("item", "row", "first", "last", "hash", (1 - F.col("chances")[0]).alias("notice"), _confirmed(F.col("chances")).alias("best"), _further().alias("further"))
+    judged = _once(judged)
+    judged = judged.where((F.col("notice") >= _least(model, judged)) & (F.col("best").isNotNull() | ~F.col("further")))
     notice = F.struct(
         (-F.coalesce("best.likeness", F.lit(0.0))).alias("order"), (-F.col("notice")).alias("then"), "first", "last",
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("family"), F.coalesce("best.chance", "notice").alias("probability"), "best.match",
     )
-    notices = scored.groupBy("item").agg(F.first("row").alias("row"), F.sort_array(F.collect_list(notice)).alias("found"))
+    notices = judged.groupBy("item").agg(F.first("row").alias("row"), F.sort_array(F.collect_list(notice)).alias("found"))
     return notices.select("row", F.explode(_apart(F.col("found"))).alias("n")).select("row", F.col("n.first").alias("paragraph"), "n.family", "n.probability", "n.match")
 
 

@@ -399,3 +399,16 @@ def test_every_template_holds_a_marking_word():
 
 def test_tables_without_notices(nothing, docs):
     assert licences.find_notices(nothing).count() == licences.find_notices(docs).count() == 0
+
+
+def test_licence_classifier_learns_from_every_line(spark, monkeypatch):
+    # Made-up documents: all lines count, however many there are, and equal ones by their number.
+    table = spark.createDataFrame([(f"apples and pears in basket {i}\nthe use of this file is up to you\nshort",) for i in range(50)], "text string")
+    seen = []
+    monkeypatch.setattr(licences, "ORDINARY", 10)
+    monkeypatch.setattr(licences.LogisticRegression, "fit", lambda self, examples: seen.append(examples) or seen)
+    monkeypatch.setattr(licences, "PipelineModel", lambda stages: stages)
+    licences.fit(table)
+    ordinary = seen[0].where("weight != 20").collect()
+    assert sum(row.weight for row in ordinary) == pytest.approx(10)
+    assert max(row.weight for row in ordinary) == pytest.approx(5)
