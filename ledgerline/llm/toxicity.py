@@ -78,7 +78,8 @@ class Model:
 
 def _shares(histories: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row: the total of ``counts`` with its history, and how many of them aren't 0. Rows are sorted by history."""
-    place = np.unique(histories, return_inverse=True)[1]
+    place = np.zeros(len(histories), np.int32)
+    np.cumsum(histories[1:] != histories[:-1], out=place[1:])
     return np.bincount(place, counts)[place], np.bincount(place, counts > 0)[place]
 
 
@@ -102,14 +103,18 @@ def kneser_ney_ratios(windows: np.ndarray, toxic: np.ndarray, ordinary: np.ndarr
         keys, here = shorter, length == size + 1
         lower[here] = _look_up(keys, chances, windows[here] & ((1 << 8 * size) - 1), 1 / letters)
 
+    del orders, longer, shorter, ways, total, kinds, less, keys, chances, here, length  # the arrays are large
+
+    histories = windows >> 8
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(histories)), bool), histories[1:] != histories[:-1]]))
     chance, left = [], []
     for counts in (toxic, ordinary):
-        total, kinds = _shares(windows >> 8, counts)
+        total, kinds = _shares(histories, counts)
         # What a class leaves to the shared distribution after a history; all of it where it knows none.
-        left.append(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))
-        chance.append(np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1) + left[-1] * lower)
-    histories, first = np.unique(windows >> 8, return_index=True)
-    return Model(windows, np.log(chance[0] / chance[1]), histories, np.log(left[0] / left[1])[first])
+        rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        chance.append(np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1) + rest * lower)
+        left.append(rest[first])
+    return Model(windows, np.log(chance[0] / chance[1]), histories[first], np.log(left[0] / left[1]))
 
 
 def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:

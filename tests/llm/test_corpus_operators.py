@@ -10,6 +10,7 @@ import random
 import re
 import textwrap
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -412,3 +413,14 @@ def test_licence_classifier_learns_from_every_line(spark, monkeypatch):
     ordinary = seen[0].where("weight != 20").collect()
     assert sum(row.weight for row in ordinary) == pytest.approx(10)
     assert max(row.weight for row in ordinary) == pytest.approx(5)
+
+
+def test_toxicity_model_is_made_within_little_memory():
+    dice = random.Random(6)
+    windows = np.unique(toxicity.byte_windows(["".join(dice.choices("etaoinshrdlucmf", k=dice.randint(3, 9))).encode() for _ in range(30_000)])[0])
+    counts = np.arange(len(windows)) % 3 + 1
+    tracemalloc.start()
+    toxicity.kneser_ney_ratios(windows, counts, counts[::-1].copy())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 125 * len(windows)
