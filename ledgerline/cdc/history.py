Shuffle the rows of member_change_history once instead of twice

Symptom: member_change_history wrote 213 MB and read 289 MB of shuffle data for an input of 0.04 GB.
Evidence: All rows were range-partitioned by member, then shuffled again by member and partition to number them. The range partitioning also ran the decoding of all change messages twice, as it takes a sample first.
Fix: Changes are decoded once and stored. Only members with more rows than an average shuffle partition are range-partitioned; the rows of all others go straight to the task that numbers them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1884 -> 1251 s, shuffle 2.17 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 61 -> 65 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 9637 -> 5415 s, shuffle 13.09 -> 9.22 GB, spill 3.30 -> 3.27 GB, read 2.87 -> 2.34 GB, longest task 50 -> 51 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 1854 -> 1093 s, shuffle 2.17 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -10,15 +10,35 @@ from pyspark.sql import functions as F
 from ledgerline.session import cut_lineage
 
 
-def _in_order(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Snapshot rows and changes, range-partitioned by key and order, with ``_part`` and ``_kept`` (1 unless deleted)."""
+def _rows(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Snapshot rows and the changes with key and commit time, with ``_kept`` (1 unless deleted)."""
     never = [F.lit(None).cast(changes.schema[o].dataType).alias(o) for o in order]
     rows = snapshot.select("*", F.lit("SNAPSHOT").alias("type"), *never).unionByName(
         changes.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull()), allowMissingColumns=True)
-    rows = rows.withColumn("_kept", (F.col("type") != "DELETE").cast("int"))
+    return rows.withColumn("_kept", (F.col("type") != "DELETE").cast("int"))
+
+
+def _in_parts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``rows``, range-partitioned by key and order, with the partition as ``_part``."""
     return cut_lineage(rows.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
 
 
+def busy_in_parts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``rows`` with ``_part``, which splits the busy keys and is null for all others.
+
+    A key is busy if it has more rows than a shuffle partition has on average,
+    so there are fewer busy keys than partitions. ``rows`` are computed once and
+    stored, as decoding them costs more than reading them again.
+    """
+    rows = cut_lineage(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
+    busy = F.broadcast(cut_lineage(counts.crossJoin(total).where(F.col("_rows") * partitions > F.col("_total")).select(key)))
+    others = rows.join(busy, key, "left_anti").withColumn("_part", F.lit(None).cast("int"))
+    return others.unionByName(_in_parts(rows.join(busy, key, "left_semi"), key, order))
+
+
 def row_versions(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """``key``, ``version`` (from 1), ``valid_from``, ``valid_to`` and the snapshot's other columns.
 
@@ -27,14 +47,15 @@ def row_versions(snapshot: DataFrame, changes: DataFrame, key: str, order: Seque
     row, but ends the version before it. Changes without key or commit time are
     left out.
 
-    Rows are range-partitioned by key and order, so a key with a large share of
-    all changes spreads over many tasks. Each task numbers its rows; what
-    crosses from one partition to the next is carried by a table of the keys
-    that lie in several, at most two rows for each partition.
+    All rows of a key are numbered together, except for busy keys: these are
+    range-partitioned by key and order first, so a key with a large share of
+    all changes spreads over many tasks. What crosses from one of its parts to
+    the next is carried by a table of the keys that lie in several, at most two
+    rows for each partition.
     """
     at = order[0]
-    rows = _in_order(snapshot, changes, key, order)
-    parts = rows.groupBy(key, "_part").agg(F.sum("_kept").alias("_rows"), F.min(at).alias("_first"))
+    rows = busy_in_parts(_rows(snapshot, changes, key, order), key, order)
+    parts = rows.where("_part IS NOT NULL").groupBy(key, "_part").agg(F.sum("_kept").alias("_rows"), F.min(at).alias("_first"))
     of_key = Window.partitionBy(key).orderBy("_part")
     across = parts.select(
         key, "_part", F.count("*").over(Window.partitionBy(key)).alias("_parts"),
@@ -68,7 +89,7 @@ def lost_changes(snapshot: DataFrame, changes: DataFrame, key: str, order: Seque
     Only the last key of a partition can go on in the next one, so what crosses is one row for each partition.
     """
     at, columns = order[0], snapshot.columns
-    rows = _in_order(snapshot, changes, key, order).withColumn("_row", F.struct("type", *columns))
+    rows = _in_parts(_rows(snapshot, changes, key, order), key, order).withColumn("_row", F.struct("type", *columns))
     tails = rows.groupBy("_part").agg(F.max_by(F.struct("_row", F.col(key).alias("key")), F.struct(key, *order)).alias("_tail"))
     counts = rows.groupBy("_part", F.col(key).alias("_key")).agg(F.sum("_kept").alias("_rows"))
     tails = tails.join(counts, "_part").where("_tail.key = _key")

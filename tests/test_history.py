@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from helpers import as_bag
 
-from ledgerline.cdc.history import lost_changes, row_versions
+from ledgerline.cdc.history import busy_in_parts, lost_changes, row_versions
 from ledgerline.plans import binlog, logs, signups
 from ledgerline.streaming import logs as streams
 
@@ -44,6 +44,46 @@ def test_versions_of_a_busy_row(spark, many_partitions):
     assert as_bag(rows) == as_bag(expected)
 
 
+def test_only_busy_rows_are_split(spark, many_partitions):
+    """Of 4,000 changes, key 0 has a quarter; no other key has more than a few."""
+    rows = spark.range(4000).selectExpr("if(id % 4 = 0, 0, id) AS id", "id AS es")
+    parts = busy_in_parts(rows, "id", ["es"])
+    assert parts.count() == 4000
+    split = parts.where("_part IS NOT NULL").select("id", "_part").distinct().collect()
+    assert {r.id for r in split} == {0} and len(split) > 1
+
+
+def test_versions_of_null_and_repeated_keys(spark, many_partitions):
+    snapshot = [(None, "n"), (None, "n"), (1, "a"), (1, "a"), (2, "b"), (3, "c")]
+    changes = [(1, "d", "UPDATE", 5000), (2, None, "DELETE", 6000), (None, "e", "UPDATE", 7000)]
+    changes += [(9, "f", "UPDATE", i * 1000) for i in range(1, 31)]
+    got = row_versions(spark.createDataFrame(snapshot, "id long, v string"),
+                       spark.createDataFrame(changes, "id long, v string, type string, es long"), "id", ["es"])
+    expected = [(None, 1, None, None, "n"), (None, 2, None, None, "n"), (1, 1, None, 5000, "a"), (1, 2, None, 5000, "a"),
+                (1, 3, 5000, None, "d"), (2, 1, None, 6000, "b"), (3, 1, None, None, "c")]
+    expected += [(9, i, i * 1000, (i + 1) * 1000 if i < 30 else None, "f") for i in range(1, 31)]
+    assert as_bag(got.selectExpr("id", "version", "unix_millis(valid_from)", "unix_millis(valid_to)", "v").collect()) == as_bag(expected)
+
+
+def counted_changes(spark, computed):
+    """2,000 updates of 300 keys; each time one is computed, ``computed`` goes up by one."""
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(2000).selectExpr("id % 300 AS id", "'a' AS v", "'UPDATE' AS type", "id * 1000 AS es")
+    return rows.mapInPandas(count, rows.schema)
+
+
+def test_versions_compute_changes_once(spark, many_partitions):
+    """Decoding changes costs far more than numbering them."""
+    computed = spark.sparkContext.accumulator(0)
+    snapshot = spark.createDataFrame([(1, "a")], "id long, v string")
+    assert row_versions(snapshot, counted_changes(spark, computed), "id", ["es"]).count() == 2001
+    assert computed.value == 2000
+
+
 def test_lost_changes_of_a_busy_row(spark, many_partitions):
     """Made-up changes of which key 1 has most, so that it lies in several partitions; earlier values are often wrong."""
     draw = random.Random(7)
