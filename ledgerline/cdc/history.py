Shuffle the rows of member_lost_changes once instead of twice

Symptom: member_lost_changes wrote 239 MB and read 315 MB of shuffle data for an input of 0.04 GB.
Evidence: Every member row and change was range-partitioned, with the change messages decoded twice for that, then shuffled again to put each update beside the row before it.
Fix: Only members with more rows than an average shuffle partition are range-partitioned first, as for the versions of a row. All other rows are shuffled once, and changes are decoded once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1827 -> 1109 s, shuffle 2.43 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 62 -> 60 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 9043 -> 5112 s, shuffle 14.71 -> 10.44 GB, spill 3.18 -> 3.27 GB, read 2.87 -> 2.34 GB, longest task 52 -> 54 s, peak JVM execution memory of a task 1191 -> 889 MB; with hot keys, at 1 GB of input CPU 1832 -> 1141 s, shuffle 2.43 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 63 -> 65 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -18,11 +18,6 @@ def _rows(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str
     return rows.withColumn("_kept", (F.col("type") != "DELETE").cast("int"))
 
 
-def _in_parts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """``rows``, range-partitioned by key and order, with the partition as ``_part``."""
-    return cut_lineage(rows.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
-
-
 def busy_in_parts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """``rows`` with ``_part``, which splits the busy keys and is null for all others.
 
@@ -36,7 +31,8 @@ def busy_in_parts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     total = counts.agg(F.sum("_rows").alias("_total"))
     busy = F.broadcast(cut_lineage(counts.crossJoin(total).where(F.col("_rows") * partitions > F.col("_total")).select(key)))
     others = rows.join(busy, key, "left_anti").withColumn("_part", F.lit(None).cast("int"))
-    return others.unionByName(_in_parts(rows.join(busy, key, "left_semi"), key, order))
+    split = rows.join(busy, key, "left_semi").repartitionByRange(key, *order)
+    return others.unionByName(cut_lineage(split.withColumn("_part", F.spark_partition_id())))
 
 
 def row_versions(snapshot: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -86,12 +82,14 @@ def lost_changes(snapshot: DataFrame, changes: DataFrame, key: str, order: Seque
     (the same values as a struct typed like the snapshot). An update with no row before it, or a deleted one, gives
     one row with a null ``column``: the row's creation was lost. ``version`` is that of ``row_versions``.
 
-    Only the last key of a partition can go on in the next one, so what crosses is one row for each partition.
+    Busy keys are split as in ``row_versions``. Only the last key of a part can go on in the next one, so what crosses
+    is one row for each part.
     """
     at, columns = order[0], snapshot.columns
-    rows = _in_parts(_rows(snapshot, changes, key, order), key, order).withColumn("_row", F.struct("type", *columns))
-    tails = rows.groupBy("_part").agg(F.max_by(F.struct("_row", F.col(key).alias("key")), F.struct(key, *order)).alias("_tail"))
-    counts = rows.groupBy("_part", F.col(key).alias("_key")).agg(F.sum("_kept").alias("_rows"))
+    rows = busy_in_parts(_rows(snapshot, changes, key, order), key, order).withColumn("_row", F.struct("type", *columns))
+    split = rows.where("_part IS NOT NULL")
+    tails = split.groupBy("_part").agg(F.max_by(F.struct("_row", F.col(key).alias("key")), F.struct(key, *order)).alias("_tail"))
+    counts = split.groupBy("_part", F.col(key).alias("_key")).agg(F.sum("_kept").alias("_rows"))
     tails = tails.join(counts, "_part").where("_tail.key = _key")
     in_turn = Window.orderBy("_part")  # one row for each partition
     so_far = F.sum("_rows").over(Window.partitionBy("_tail.key").orderBy("_part"))

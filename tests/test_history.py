@@ -115,6 +115,28 @@ def test_lost_changes_of_a_busy_row(spark, many_partitions):
     assert as_bag(got.selectExpr("id", "version", "unix_millis(committed_at)", "column", "before").collect()) == as_bag(expected)
 
 
+def test_lost_changes_compute_changes_once(spark, many_partitions):
+    computed = spark.sparkContext.accumulator(0)
+    snapshot = spark.createDataFrame([(1, "a")], "id long, v string")
+    changes = counted_changes(spark, computed).selectExpr("*", "map('v', 'b') AS old", "named_struct('id', id, 'v', 'b') AS earlier")
+    # Key 1 has a row before its first update, the other 299 keys don't.
+    assert lost_changes(snapshot, changes, "id", ["es"]).groupBy("column").count().orderBy("column").collect() == [(None, 299), ("v", 1701)]
+    assert computed.value == 2000
+
+
+def test_lost_changes_of_null_and_repeated_keys(spark, many_partitions):
+    """Key 9 has most changes, made up so that each one's earlier value is wrong."""
+    snapshot = [(None, "n"), (None, "n"), (1, "a"), (1, "a"), (2, "b")]
+    changes = [(1, "d", 5000), (None, "e", 7000), (3, "f", 8000)] + [(9, "g", i * 1000) for i in range(1, 31)]
+    got = lost_changes(
+        spark.createDataFrame(snapshot, "id long, v string"),
+        spark.createDataFrame(changes, "id long, v string, es long").selectExpr(
+            "*", "'UPDATE' AS type", "map('v', 'x') AS old", "named_struct('id', id, 'v', 'x') AS earlier"), "id", ["es"])
+    expected = [(1, 3, 5000, "v", "x"), (3, 1, 8000, None, None), (9, 1, 1000, None, None)]
+    expected += [(9, i, i * 1000, "v", "x") for i in range(2, 31)]
+    assert as_bag(got.selectExpr("id", "version", "unix_millis(committed_at)", "column", "before").collect()) == as_bag(expected)
+
+
 def test_lost_changes_are_versions(spark, sf001):
     lost, history = binlog.member_lost_changes(spark, sf001), binlog.member_change_history(spark, sf001)
     found = lost.select("id", "version", "committed_at").distinct()
