@@ -65,15 +65,19 @@ def test_versions_of_null_and_repeated_keys(spark, many_partitions):
     assert as_bag(got.selectExpr("id", "version", "unix_millis(valid_from)", "unix_millis(valid_to)", "v").collect()) == as_bag(expected)
 
 
-def counted_changes(spark, computed):
-    """2,000 updates of 300 keys; each time one is computed, ``computed`` goes up by one."""
+def counted(rows, computed):
+    """``rows``; each time one is computed, ``computed`` goes up by one."""
     def count(batches):
         for batch in batches:
-            computed.add(len(batch))
+            computed.add(batch.num_rows)
             yield batch
 
-    rows = spark.range(2000).selectExpr("id % 300 AS id", "'a' AS v", "'UPDATE' AS type", "id * 1000 AS es")
-    return rows.mapInPandas(count, rows.schema)
+    return rows.mapInArrow(count, rows.schema)
+
+
+def counted_changes(spark, computed):
+    """2,000 updates of 300 keys."""
+    return counted(spark.range(2000).selectExpr("id % 300 AS id", "'a' AS v", "'UPDATE' AS type", "id * 1000 AS es"), computed)
 
 
 def test_versions_compute_changes_once(spark, many_partitions):
@@ -191,3 +195,11 @@ def test_weekly_retention(spark, sf001):
                 pairs.setdefault((week, monday(datetime(1970, 1, 1) + timedelta(seconds=login))), set()).add(member)
     expected = [(*weeks, len(cohorts[weeks[0]]), len(members)) for weeks, members in pairs.items()]
     assert expected and as_bag(binlog.member_weekly_retention(spark, sf001).collect()) == as_bag(expected)
+
+
+def test_weekly_retention_decodes_changes_once(spark, sf001, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+    snapshot, changes = binlog._snapshot_and_changes(spark, sf001)
+    monkeypatch.setattr(binlog, "_snapshot_and_changes", lambda *_: (snapshot, counted(changes, computed)))
+    assert binlog.member_weekly_retention(spark, sf001).count()
+    assert computed.value == changes.count() > 0
